@@ -68,11 +68,21 @@ def write_json_document(records: DataFrame, order: list[str], path: str,
     return path
 
 
+def read_json_document(spark: SparkSession, path: str,
+                       schema: str = CATALOG_DOCUMENT_SCHEMA) -> DataFrame:
+    """Read merged JSON documents (one row per file) with a declared schema."""
+    return spark.read.schema(T._parse_datatype_string(schema)).option("multiLine", True).json(path)
+
+
+def document_records(doc: DataFrame, array_field: str = "journals") -> DataFrame:
+    """Expand a document's array into catalog records."""
+    rec = doc.select(F.explode(array_field).alias("__r"))
+    return rec.select(F.col("__r.id").alias("catalog_id"),
+                      F.col("__r.issn_l").alias("issn_l"), F.col("__r.issns").alias("issns"))
+
+
 def scan_json_document(spark: SparkSession, path: str,
                        schema: str = CATALOG_DOCUMENT_SCHEMA,
                        array_field: str = "journals") -> DataFrame:
     """Read one merged JSON document and expand its array into records."""
-    doc = spark.read.schema(T._parse_datatype_string(schema)).option("multiLine", True).json(path)
-    rec = doc.select(F.explode(array_field).alias("__r"))
-    return rec.select(F.col("__r.id").alias("catalog_id"),
-                      F.col("__r.issn_l").alias("issn_l"), F.col("__r.issns").alias("issns"))
+    return document_records(read_json_document(spark, path, schema), array_field)
