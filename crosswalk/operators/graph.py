@@ -26,7 +26,7 @@ from crosswalk.session import checkpoint_root
 MAX_ROUNDS = 64
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)  # fail early with a clear message when unset
     return df.checkpoint(eager=True)
 
@@ -63,15 +63,16 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     e = (edges.where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
               .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    e = _cut(e)
+    e = cut_lineage(e)
     for _ in range(MAX_ROUNDS):
-        e = _cut(_small_star(_large_star(e)))
+        e = cut_lineage(_small_star(_large_star(e)))
         if _is_star_forest(e):
             break
     else:
         raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     all_nodes = (nodes.where(F.col("node").isNotNull()).select("node")
+                 .unionByName(e.select(F.col("u").alias("node")))
                  .unionByName(e.select(F.col("v").alias("node"))).distinct())
     return (all_nodes.join(labels, "node", "left")
                      .select("node", F.coalesce("component", "node").alias("component")))
@@ -84,7 +85,7 @@ def walk_to_end(links: DataFrame) -> DataFrame:
     the node where the walk ends and the number of links followed, or NULL
     end and NULL steps when the walk never ends (it runs into a cycle).
     """
-    jump = _cut(links.where(F.col("node").isNotNull())
+    jump = cut_lineage(links.where(F.col("node").isNotNull())
                      .select("node", "nxt", F.lit(1).cast("long").alias("d")))
     n_links = jump.count()
     rounds = 0
@@ -96,7 +97,7 @@ def walk_to_end(links: DataFrame) -> DataFrame:
             break
         nxt = jump.select(F.col("node").alias("nxt"), F.col("nxt").alias("nxt2"), F.col("d").alias("d2"))
         joined = jump.join(nxt, "nxt", "left")
-        jump = _cut(joined.select(
+        jump = cut_lineage(joined.select(
             "node",
             F.coalesce("nxt2", "nxt").alias("nxt"),
             (F.col("d") + F.coalesce("d2", F.lit(0))).alias("d")))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.operators.graph import connected_components, walk_to_end
+from crosswalk.operators.graph import connected_components, cut_lineage, walk_to_end
 from crosswalk.operators.groups import resolve_claims
 from crosswalk.plans.providers import catalog_claims, explode_source_claims, parse_catalog_records
 from crosswalk.sources.tables import Tables
@@ -135,10 +135,10 @@ def _cycle_nodes(links: DataFrame, looping: DataFrame) -> DataFrame:
     and it is not only a tail: repeatedly dropping looping nodes that no
     remaining looping node points to leaves the cycles.
     """
-    current = _cut(links.join(looping, "node", "left_semi"))
+    current = cut_lineage(links.join(looping, "node", "left_semi"))
     while True:
         pointed = current.select(F.col("nxt").alias("node")).distinct()
-        kept = _cut(current.join(pointed, "node", "left_semi"))
+        kept = cut_lineage(current.join(pointed, "node", "left_semi"))
         if kept.count() == current.count():
             return kept.select("node")
         current = kept
