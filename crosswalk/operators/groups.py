@@ -47,3 +47,13 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str],
     ordering = F.struct(*[F.col(c) for c in order])
     picked = F.max_by(F.struct(*[F.col(c) for c in values]), ordering)
     return df.groupBy(*keys).agg(picked.alias("__picked")).select(*keys, "__picked.*")
+
+
+def min_candidates(df: DataFrame, key: str, columns: list[str], out: str = "pick") -> DataFrame:
+    """Per key, the minimum of each candidate column and the first non-NULL minimum.
+
+    Columns are ranked: ``out`` is the minimum of the first column when it has
+    one, else of the second, and so on.  Minimums use binary string order.
+    """
+    mins = [F.min(c).alias(c) for c in columns]
+    return df.groupBy(key).agg(*mins).withColumn(out, F.coalesce(*[F.col(c) for c in columns]))

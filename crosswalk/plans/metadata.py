@@ -22,6 +22,7 @@ from crosswalk.functions.json import (REGISTRY_ISSN_PREFIX, crossref_fields, fir
 from crosswalk.functions.text import (clean_value, contains_ci, normalize_title, prefixed_id,
                                       trim_spaces)
 from crosswalk.operators.checks import require_unique_key
+from crosswalk.operators.filters import delete_matching
 from crosswalk.operators.merge import broadcast_if_small
 from crosswalk.operators.ranking import top_k_with_ties
 from crosswalk.sources.tables import JOURNAL_COLUMNS, Tables
@@ -115,13 +116,17 @@ def resolved(journal: DataFrame, journal_manual: DataFrame) -> DataFrame:
     out = s.select("*", new_title.alias("new_title"), new_publisher.alias("new_publisher"),
                    source.alias("title_source"),
                    F.col("m_publisher").isNotNull().alias("publisher_from_manual"))
-    return out.withColumn("purged", F.coalesce(contains_ci(F.col("new_publisher"), TEST_ACCOUNT),
-                                               F.lit(False)))
+    return out.withColumn("purged", is_test_account(F.col("new_publisher")))
+
+
+def is_test_account(publisher) -> "Column":
+    """True for a Crossref test-account publisher; NULL publishers are never purged."""
+    return F.coalesce(contains_ci(publisher, TEST_ACCOUNT), F.lit(False))
 
 
 def resolve_journal_metadata(journal: DataFrame, journal_manual: DataFrame) -> DataFrame:
     """The journal table with resolved metadata and test-account journals removed."""
-    r = resolved(journal, journal_manual).where(~F.col("purged"))
+    r = delete_matching(resolved(journal, journal_manual), F.col("purged"))
     cols = [F.col("new_title").alias("title") if c == "title" else
             F.col("new_publisher").alias("publisher") if c == "publisher" else F.col(c)
             for c in JOURNAL_COLUMNS]

@@ -12,11 +12,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on.  Time zone pins date/hour bucketing to UTC; AQE
-# coalesces small shuffles, converts joins to broadcast only after measuring
-# the actual shuffle size, and splits skewed join partitions.
+# Settings the jobs rely on.  Time zone pins date/hour bucketing to UTC.
+# Broadcasts happen only for sides of proven size: planner estimates are not
+# trusted (autoBroadcastJoinThreshold -1); AQE converts a join to broadcast
+# after measuring the actual shuffled size, and jobs hint a broadcast only for
+# tables whose row count they have checked.  AQE also coalesces small shuffle
+# partitions and splits skewed join partitions.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
