@@ -17,9 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from crosswalk.operators.ranking import top_k_with_ties
+from crosswalk.operators.sequences import count_changes, later_minimum
 from crosswalk.sources.tables import JOURNAL_COLUMNS, Tables
 
 GROUP = ["issn_l", "source"]
@@ -90,42 +90,41 @@ def fetch_failures(payloads: DataFrame) -> DataFrame:
 def payload_versions(payloads: DataFrame) -> DataFrame:
     """Distinct payload texts and changes between consecutive usable fetches.
 
-    The change count compares SHA-256 digests of consecutive payloads in
-    (fetched_at, fetch_id) order per journal and source; the distinct count
-    compares the texts themselves.
+    Changes are counted on SHA-256 digests of consecutive payloads in
+    (fetched_at, fetch_id) order per journal and source, with the ordered scan
+    split into range segments so the very active journal is spread over many
+    tasks; the distinct count compares the texts themselves.
     """
     ok = payloads.where(usable())
     versions = (ok.select(*GROUP, "payload").groupBy(*GROUP)
                   .agg(F.count_distinct("payload").alias("n_versions")))
     f = distinct_fetches(ok, F.sha2("payload", 256).alias("digest"))
-    w = Window.partitionBy(*GROUP).orderBy("fetched_at", "fetch_id")
-    prev = F.lag("digest").over(w)
-    changed = f.select(*GROUP, "fetched_at",
-                       (prev.isNotNull() & (prev != F.col("digest"))).alias("changed"))
-    g = changed.groupBy(*GROUP).agg(
-        F.count(F.when(F.col("changed"), F.lit(1))).alias("n_changes"),
-        F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
-    return versions.join(g, GROUP).select(*GROUP, "n_versions", "n_changes", "first_at", "last_at")
+    changes = count_changes(f, GROUP, ["fetched_at", "fetch_id"], "digest")
+    span = f.groupBy(*GROUP).agg(F.min("fetched_at").alias("first_at"),
+                                 F.max("fetched_at").alias("last_at"))
+    return (versions.join(changes, GROUP).join(span, GROUP)
+                    .select(*GROUP, "n_versions", "n_changes", "first_at", "last_at"))
 
 
 def late_fetch_rows(payloads: DataFrame, allowance_seconds: int = 24 * 3600) -> DataFrame:
     """Fetches that landed more than ``allowance_seconds`` after they were fetched.
 
     ``superseded``: a usable fetch of the same journal and source with a later
-    fetched_at landed before this one.  The earliest landing among strictly
-    later fetches is a suffix minimum over fetched_at, one window pass.
+    fetched_at landed before this one, i.e. the earliest landing among
+    strictly later usable fetches is earlier than this row's landing.
     """
-    f = distinct_fetches(payloads)
-    micros = F.unix_micros("fetched_at")
-    w = (Window.partitionBy(*GROUP).orderBy(micros)
-               .rangeBetween(1, Window.unboundedFollowing))
-    later_landing = F.min(F.when(F.col("ok"), F.col("landed_at"))).over(w)
-    delay = F.floor((F.unix_micros("landed_at") - micros) / F.lit(1_000_000)).cast("bigint")
-    marked = f.select("fetch_id", *GROUP, "fetched_at", "landed_at",
-                      delay.alias("delay_seconds"),
-                      F.coalesce(later_landing < F.col("landed_at"), F.lit(False)).alias("superseded"),
-                      ((F.unix_micros("landed_at") - micros) > allowance_seconds * 1_000_000).alias("late"))
-    return marked.where("late").drop("late")
+    f = distinct_fetches(payloads).withColumn("__t", F.unix_micros("fetched_at"))
+    delay_us = F.unix_micros("landed_at") - F.col("__t")
+    late = later_minimum(f, GROUP, "__t",
+                         value=F.when(F.col("ok"), F.unix_micros("landed_at")),
+                         wanted=delay_us > allowance_seconds * 1_000_000,
+                         out="__later_landing")
+    return late.select(
+        "fetch_id", *GROUP, "fetched_at", "landed_at",
+        F.floor((F.unix_micros("landed_at") - F.col("__t")) / F.lit(1_000_000)).cast("bigint")
+         .alias("delay_seconds"),
+        F.coalesce(F.col("__later_landing") < F.unix_micros("landed_at"), F.lit(False))
+         .alias("superseded"))
 
 
 def daily_fetch_counts(payloads: DataFrame) -> DataFrame:

@@ -79,3 +79,25 @@ def test_issnl_chain_statuses(spark):
     got = {r["issn"]: (r["root"], r["steps"], r["status"]) for r in issnl_chain_roots(df).collect()}
     assert got == {"A": ("C", 2, "root"), "D": (None, 2, "open"), "G": (None, 1, "null"),
                    "I": (None, 3, "cycle"), "J": (None, 2, "cycle"), "K": (None, 2, "cycle")}
+
+
+def test_sequence_operators_split_a_hot_group(spark):
+    from crosswalk.operators.sequences import count_changes, later_minimum
+    from pyspark.sql import functions as F
+    rng = random.Random(3)
+    rows = []
+    for g, n in (("hot", 400), ("a", 7), ("b", 1), ("c", 30)):
+        for i in range(n):
+            rows.append((g, i, rng.choice("xyz"), rng.randint(0, 1000), rng.random() < 0.3))
+    df = spark.createDataFrame(rows, "g string, t long, v string, land long, flag boolean")
+    got = {r["g"]: r["n_changes"] for r in count_changes(df, ["g"], ["t"], "v", 16).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        seq = [r[2] for r in sorted((r for r in rows if r[0] == g), key=lambda r: r[1])]
+        want[g] = sum(1 for a, b in zip(seq, seq[1:]) if a != b)
+    assert got == want
+    later = later_minimum(df, ["g"], "t", F.col("land"), F.col("flag"), "m", 16).collect()
+    for r in later:
+        cands = [x[3] for x in rows if x[0] == r["g"] and x[1] > r["t"]]
+        assert r["m"] == (min(cands) if cands else None)
+    assert len(later) == sum(1 for r in rows if r[4])
