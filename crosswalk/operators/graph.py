@@ -47,11 +47,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node points to one centre and no centre points anywhere."""
-    multi = edges.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    centres_pointing = edges.select(F.col("v").alias("u")).distinct().join(
-        edges.select("u").distinct(), "u", "left_semi")
-    return multi.limit(1).count() == 0 and centres_pointing.limit(1).count() == 0
+    """True when every node points to one centre and no centre points anywhere.
+
+    One aggregation over the edges seen from both ends: a node is a problem
+    when it has two outgoing edges, or has both outgoing and incoming ones.
+    """
+    ends = (edges.select("u", F.lit(1).alias("out"), F.lit(0).alias("inc"))
+            .unionByName(edges.select(F.col("v").alias("u"), F.lit(0).alias("out"),
+                                      F.lit(1).alias("inc"))))
+    per_node = ends.groupBy("u").agg(F.sum("out").alias("o"), F.max("inc").alias("i"))
+    bad = per_node.where((F.col("o") > 1) | ((F.col("o") > 0) & (F.col("i") > 0)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -71,21 +71,32 @@ def issn_format_anomalies(t: Tables) -> DataFrame:
              .groupBy("origin", "value", "problem").agg(F.count(F.lit(1)).alias("n")))
 
 
-def approx_distinct_issns(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-NULL ISSNs per source (about 1% error)."""
-    def est(df, c, origin):
-        return df.agg(F.approx_count_distinct(c, rsd).cast("double").alias("n_estimate")) \
-                 .select(F.lit(origin).alias("origin"), "n_estimate")
+def issn_sketches(t: Tables, lg_config_k: int = 12) -> DataFrame:
+    """One HyperLogLog sketch of distinct non-NULL ISSNs per source.
+
+    Sketches (DataSketches HLL, about 1.6% relative error at lg_config_k 12)
+    are small binary values that can be stored per run and merged later with
+    ``hll_union_agg`` to count distinct ISSNs over any span of runs.
+    """
+    def sketch(df, c, origin):
+        return df.agg(F.hll_sketch_agg(c, lg_config_k).alias("sketch")) \
+                 .select(F.lit(origin).alias("origin"), "sketch")
     records = parse_catalog_records(t.catalog_pages)
     return _union([
-        est(t.issnl_feed, "issn", "registry"),
-        est(t.inuse_pairs, "issn", "inuse"),
-        est(t.crossref_issn_export, "issn", "crossref_export"),
-        est(explode_source_claims(t.source_journal), "issn", "source"),
-        est(records.select(F.explode("issns").alias("issn")), "issn", "catalog"),
+        sketch(t.issnl_feed, "issn", "registry"),
+        sketch(t.inuse_pairs, "issn", "inuse"),
+        sketch(t.crossref_issn_export, "issn", "crossref_export"),
+        sketch(explode_source_claims(t.source_journal), "issn", "source"),
+        sketch(records.select(F.explode("issns").alias("issn")), "issn", "catalog"),
     ])
 
 
+def approx_distinct_issns(t: Tables) -> DataFrame:
+    """Estimated distinct non-NULL ISSNs per source, from the sketches."""
+    return issn_sketches(t).select(
+        "origin", F.hll_sketch_estimate("sketch").cast("double").alias("n_estimate"))
+
+
 # -- entry points over a folder of tables -----------------------------------
 
 def run_feed_size_checks(spark: SparkSession, base_dir: str) -> DataFrame:

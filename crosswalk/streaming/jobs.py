@@ -22,18 +22,25 @@ def upsert_batches(store: SnapshotStore, table: str, keys: list[str]):
     The new version is the committed one with the batch's keys replaced by
     the batch rows; it is written to a fresh folder and committed under the
     batch id.  Batches carry absolute values (aggregate state), so a replayed
-    batch produces the same table.
+    batch produces the same table.  The handler remembers the version it
+    committed last and reads the commit log only on its first batch (for
+    example after a restart).
     """
+    last: dict[str, str] = {}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = store.read(table)
+        spark = batch.sparkSession
+        path = last.get("path") or store.committed_paths().get(table)
+        current = spark.read.parquet(path) if path else None
         if current is None:
             merged = batch
         else:
             cond = [current[k].eqNullSafe(batch[k]) for k in keys]
             merged = current.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
         run_id = f"batch-{batch_id:08d}-{store.new_run_id()}"
-        path = store.write(table, merged, run_id)
-        store.commit(run_id, {table: path})
+        new_path = store.write(table, merged, run_id)
+        store.commit(run_id, {table: new_path})
+        last["path"] = new_path
     return handle
 
 
