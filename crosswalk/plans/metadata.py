@@ -119,7 +119,7 @@ def resolved(journal: DataFrame, journal_manual: DataFrame) -> DataFrame:
     return out.withColumn("purged", is_test_account(F.col("new_publisher")))
 
 
-def is_test_account(publisher) -> "Column":
+def is_test_account(publisher: Column) -> Column:
     """True for a Crossref test-account publisher; NULL publishers are never purged."""
     return F.coalesce(contains_ci(publisher, TEST_ACCOUNT), F.lit(False))
 

@@ -8,6 +8,7 @@ library never invents a machine-local folder on its own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,8 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the session was configured with.
 
     Reads ``spark.checkpoint.dir`` (or a folder set with
-    ``SparkContext.setCheckpointDir``).  Raises when neither is set: writing
-    intermediate data to a node-local folder would lose it with the node.
+    ``SparkContext.setCheckpointDir``).  On a cluster it raises when neither
+    is set: writing intermediate data to a node-local folder would lose it
+    with the node.  A local-mode session (one machine, as in tests) without a
+    setting gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     found = None
@@ -60,6 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         found = None
     if not found:
         found = sc.getConf().get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="crosswalk-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
