@@ -2,7 +2,7 @@
 
 * Clusters join every ISSN that any source links: the main map, both
   provider maps and the journals' lists.  A cluster's id is its smallest ISSN.
-* Chains follow pointers the reference data should have flattened: main-map
+* Chains follow pointers the registry should have flattened: main-map
   values that map elsewhere, and merge pointers of the second database.
 """
 

@@ -129,7 +129,9 @@ def late_fetch_rows(payloads: DataFrame, allowance_seconds: int = 24 * 3600) ->
 
 def daily_fetch_counts(payloads: DataFrame) -> DataFrame:
     f = distinct_fetches(payloads)
-    return (f.groupBy(F.to_date("fetched_at").alias("day"), "source")
+    # the UTC calendar day, whatever the session's time zone
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)).cast("int"))
+    return (f.groupBy(utc_day.alias("day"), "source")
              .agg(F.count(F.lit(1)).alias("n_fetches"),
                   F.count(F.when(F.col("ok"), F.lit(1))).alias("n_ok"),
                   F.count_distinct("issn_l").alias("n_journals")))
