@@ -86,3 +86,29 @@ def left_enrich(base: DataFrame, lookup: DataFrame, key: str,
     """Attach ``lookup``'s columns to every ``base`` row (unique lookup keys)."""
     side = lookup if not prefix else _prefixed(lookup, key, prefix)
     return base.join(broadcast_if_small(side, lookup_rows), key, "left")
+
+
+def precedence_merge(layers: list[DataFrame], key: str, values: list[str]) -> DataFrame:
+    """Merge keyed layers, later layers winning whole, in one shuffle.
+
+    ``layers`` are in increasing precedence (for example current, feed,
+    manual).  For each key the row of the highest layer that has the key
+    supplies ``values`` -- NULLs included, a present row never falls through.
+    Also returns, per layer i, ``n_<i>`` (the key's row count in that layer)
+    and ``old_<i>`` (a struct of that layer's values, NULL when absent), and
+    ``top`` (the winning layer), so callers can check keys and report
+    provenance from the same aggregate.
+    """
+    tagged = None
+    for i, layer in enumerate(layers):
+        part = layer.select(key, *values, F.lit(i).alias("__layer"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    row = F.struct(*[F.col(v) for v in values])
+    aggs = [F.max_by(row, "__layer").alias("__win"), F.max("__layer").alias("top")]
+    for i in range(len(layers)):
+        here = F.col("__layer") == i
+        aggs.append(F.count(F.when(here, F.lit(1))).alias(f"n_{i}"))
+        aggs.append(F.max(F.when(here, row)).alias(f"old_{i}"))
+    merged = tagged.groupBy(key).agg(*aggs)
+    return merged.select(key, *[F.col("__win")[v].alias(v) for v in values], "top",
+                         *[c for i in range(len(layers)) for c in (f"n_{i}", f"old_{i}")])

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.operators.checks import require_min_rows, require_unique_key
+from crosswalk.operators.checks import DataCheckError, require_min_rows, require_unique_key
+from crosswalk.operators.graph import cut_lineage
 from crosswalk.operators.groups import collect_members
-from crosswalk.operators.merge import apply_overrides, upsert
+from crosswalk.operators.merge import apply_overrides, precedence_merge, upsert
 from crosswalk.plans.common import REGISTRY_MIN_LINES, configured_minimum
 from crosswalk.session import fresh_folder
 from crosswalk.sources.delimited import scan_csv, write_csv
@@ -41,37 +42,47 @@ def refresh_issn_map(current: DataFrame, feed: DataFrame, manual: DataFrame,
                      min_lines: int = REGISTRY_MIN_LINES) -> DataFrame:
     """The refreshed main map: current, upserted with the feed, then the corrections.
 
-    Checks run eagerly, before anything downstream can write: the feed must
-    hold at least ``min_lines - 1`` data rows (the minimum counts the file's
-    header line) and feed and manual keys must be non-NULL and unique.
+    One shuffle: the three inputs are merged by precedence in a single
+    aggregation, which is checkpointed to the shared checkpoint folder; the
+    checks read it (the feed must hold
+    at least ``min_lines - 1`` data rows -- the minimum counts the file's
+    header line -- and feed and manual keys must be non-NULL and unique) and
+    the returned map is projected from it.  Checks run eagerly, before
+    anything downstream can write.
     """
-    feed_check = require_unique_key(feed, KEY, "issnl_feed")
-    require_min_rows(feed_check.n_rows, min_lines - 1, "issnl_feed")
-    n_manual = require_unique_key(manual, KEY, "issnl_manual").n_rows
-    merged = upsert(current.select(KEY, "issn_l"), feed.select(KEY, "issn_l"), KEY, ["issn_l"])
-    return apply_overrides(merged, manual.select(KEY, "issn_l"), KEY, n_manual)
+    merged = precedence_merge([current.select(KEY, "issn_l"), feed.select(KEY, "issn_l"),
+                               manual.select(KEY, "issn_l")], KEY, ["issn_l"])
+    merged = cut_lineage(merged)
+    stats = merged.agg(
+        F.coalesce(F.sum("n_1"), F.lit(0)).alias("feed_rows"),
+        F.count(F.when(F.col("n_1") > 1, 1)).alias("feed_repeats"),
+        F.coalesce(F.sum(F.when(F.col(KEY).isNull(), F.col("n_1"))), F.lit(0)).alias("feed_nulls"),
+        F.count(F.when(F.col("n_2") > 1, 1)).alias("manual_repeats"),
+        F.coalesce(F.sum(F.when(F.col(KEY).isNull(), F.col("n_2"))), F.lit(0)).alias("manual_nulls"),
+    ).first()
+    if stats["feed_repeats"] or stats["feed_nulls"]:
+        raise DataCheckError(f"issnl_feed.issn: {stats['feed_nulls']} NULL key rows and "
+                             f"{stats['feed_repeats']} repeated keys; the load is refused")
+    if stats["manual_repeats"] or stats["manual_nulls"]:
+        raise DataCheckError(f"issnl_manual.issn: {stats['manual_nulls']} NULL key rows and "
+                             f"{stats['manual_repeats']} repeated keys; the load is refused")
+    require_min_rows(int(stats["feed_rows"]), min_lines - 1, "issnl_feed")
+    return merged.select(KEY, "issn_l")
 
 
 def map_with_provenance(current: DataFrame, feed: DataFrame, manual: DataFrame) -> DataFrame:
     """The refreshed map with the old value and where the new value came from.
 
-    One shuffle: the three inputs are tagged by precedence, unioned and
-    aggregated per key.  Columns: issn, in_current, old_issn_l, new_issn_l,
-    origin ('manual', 'feed' or 'current').
+    Columns: issn, in_current, old_issn_l, new_issn_l, origin ('manual',
+    'feed' or 'current').
     """
-    layers = (current.select(KEY, "issn_l", F.lit(0).alias("rank"))
-              .unionByName(feed.select(KEY, "issn_l", F.lit(1).alias("rank")))
-              .unionByName(manual.select(KEY, "issn_l", F.lit(2).alias("rank"))))
-    old = F.max(F.when(F.col("rank") == 0, F.struct(F.col("issn_l").alias("v"))))
-    agg = layers.groupBy(KEY).agg(
-        old.alias("old"),
-        F.max_by("issn_l", "rank").alias("new_issn_l"),
-        F.max("rank").alias("top"))
-    return agg.select(
+    p = precedence_merge([current.select(KEY, "issn_l"), feed.select(KEY, "issn_l"),
+                          manual.select(KEY, "issn_l")], KEY, ["issn_l"])
+    return p.select(
         KEY,
-        F.col("old").isNotNull().alias("in_current"),
-        F.col("old.v").alias("old_issn_l"),
-        "new_issn_l",
+        (F.col("n_0") > 0).alias("in_current"),
+        F.col("old_0.issn_l").alias("old_issn_l"),
+        F.col("issn_l").alias("new_issn_l"),
         F.element_at(F.array(F.lit("current"), F.lit("feed"), F.lit("manual")),
                      F.col("top") + 1).alias("origin"))
 
