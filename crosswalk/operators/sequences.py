@@ -38,23 +38,24 @@ def count_changes(df: DataFrame, keys: list[str], order: list[str], value: str,
                   num_partitions: int | None = None) -> DataFrame:
     """Per group, how many rows differ in ``value`` from the previous row in ``order``.
 
-    ``value`` must not be NULL.  Returns (keys..., n_changes).
+    NULL is a value like any other (NULL after NULL is no change).  Returns
+    (keys..., n_changes).
     """
     seg = range_segments(df.select(*keys, *order, value), keys, order, num_partitions)
+    boxed = F.struct(F.col(value).alias("v"))
     inner = Window.partitionBy(SEG, *keys).orderBy(*order)
-    prev = F.lag(value).over(inner)
-    marked = seg.select(SEG, *keys, *order, value,
-                        (prev.isNotNull() & (prev != F.col(value))).alias("__chg"))
+    prev = F.lag(boxed).over(inner)
+    marked = seg.select(SEG, *keys, *order, boxed.alias("__box"),
+                        (prev.isNotNull() & ~prev["v"].eqNullSafe(F.col(value))).alias("__chg"))
     ordering = F.struct(*[F.col(c) for c in order])
     per_seg = marked.groupBy(SEG, *keys).agg(
         F.count(F.when(F.col("__chg"), F.lit(1))).alias("__inside"),
-        F.min_by(value, ordering).alias("__first"),
-        F.max_by(value, ordering).alias("__last"))
+        F.min_by("__box", ordering).alias("__first"),
+        F.max_by("__box", ordering).alias("__last"))
     across = Window.partitionBy(*keys).orderBy(SEG)
     before = F.lag("__last").over(across)
-    stitched = per_seg.select(*keys, "__inside",
-                              (before.isNotNull() & (before != F.col("__first"))).cast("long")
-                              .alias("__edge"))
+    edge = before.isNotNull() & ~before["v"].eqNullSafe(F.col("__first")["v"])
+    stitched = per_seg.select(*keys, "__inside", edge.cast("long").alias("__edge"))
     return stitched.groupBy(*keys).agg(
         (F.sum("__inside") + F.sum("__edge")).cast("long").alias("n_changes"))
 

@@ -18,8 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosswalk.functions.json import crossref_fields
 from crosswalk.operators.ranking import top_k_with_ties
 from crosswalk.operators.sequences import count_changes, later_minimum
+from crosswalk.plans.metadata import own_nodes
 from crosswalk.sources.tables import JOURNAL_COLUMNS, Tables
 
 GROUP = ["issn_l", "source"]
@@ -194,6 +196,35 @@ def payload_size_quantiles(payloads: DataFrame, accuracy: int = 10_000) -> DataF
                     F.col("q")[2].cast("bigint").alias("p99"))
 
 
+def journal_title_drift(payloads: DataFrame) -> DataFrame:
+    """Journals whose title, read from each successive usable fetch, changed.
+
+    The title of a Crossref fetch is its message.title trimmed of spaces; the
+    title of a registry fetch is the one the registry rule picks from the
+    journal's own nodes.  Per (issn_l, source) with at least one change:
+    usable fetches, distinct non-NULL titles, changes between consecutive
+    fetches in (fetched_at, fetch_id) order (NULL counts as a title), and the
+    oldest and newest fetch's titles.
+    """
+    ok = payloads.where(usable())
+    cr = crossref_fields("payload")["message"]["title"]
+    own = own_nodes(F.col("issn_l"), F.col("payload"))
+    registry_title = F.coalesce(F.array_min(F.transform(own, lambda n: n["main_title"])),
+                                F.array_min(F.transform(own, lambda n: n["name"])))
+    title = F.when(F.col("source") == "crossref", F.btrim(cr, F.lit(" "))).otherwise(registry_title)
+    f = distinct_fetches(ok, title.alias("title"))
+    changes = count_changes(f, GROUP, ["fetched_at", "fetch_id"], "title")
+    order = recency()
+    summary = f.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.count_distinct("title").alias("n_titles"),
+        F.min_by(F.struct("title"), order)["title"].alias("first_title"),
+        F.max_by(F.struct("title"), order)["title"].alias("last_title"))
+    return (summary.join(changes, GROUP).where(F.col("n_changes") > 0)
+                   .select(*GROUP, "n_fetches", "n_titles",
+                           F.col("n_changes").alias("n_title_changes"), "first_title", "last_title"))
+
+
 # -- entry points over a folder of tables -----------------------------------
 
 def _p(spark, base_dir):
@@ -240,3 +271,7 @@ def run_payload_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_payload_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return payload_size_quantiles(_p(spark, base_dir))
+
+
+def run_journal_title_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return journal_title_drift(_p(spark, base_dir))
