@@ -2,6 +2,8 @@
 
 Order: refresh the main map, refresh journal membership from the in-use
 pairs and the new map, attach the newest fetched payloads, resolve metadata.
+Membership and payloads are applied together: one grouping by ISSN-L and one
+join with the journal table, whose rows carry the large stored records.
 Every check runs before the first write.  Each stage's output is recorded in
 the run's stage log, so a run that stopped midway and is started again with
 the same run id reuses its finished stages; the outputs become visible only
@@ -17,9 +19,8 @@ from pyspark.sql import functions as F
 from crosswalk.operators.checks import require_min_rows, require_unique_key
 from crosswalk.plans.common import REGISTRY_MIN_LINES, configured_minimum
 from crosswalk.plans.issn_map import refresh_issn_map
-from crosswalk.plans.members import refresh_journal_members
 from crosswalk.plans.metadata import resolve_journal_metadata
-from crosswalk.plans.payloads import attach_latest_payloads
+from crosswalk.plans.payloads import SOURCE_COLUMNS, usable
 from crosswalk.session import fresh_folder
 from crosswalk.sources.delimited import write_csv
 from crosswalk.sources.snapshots import SnapshotStore
@@ -35,15 +36,79 @@ def check_catalog_inputs(t: Tables, min_lines: int) -> None:
     require_unique_key(t.journal_manual, "issn_l", "journal_manual")
 
 
+def journal_updates(inuse: DataFrame, issn_map: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Everything the refresh changes per ISSN-L, from one grouping.
+
+    In-use pairs, map pairs and usable fetches are tagged, unioned and grouped
+    by ISSN-L once: member lists are collected (NULL ISSNs and repeats kept)
+    and the newest payload per source is a partial ``max_by``, so each task
+    sends at most one payload per journal and source through the shuffle.
+    """
+    s = "string"
+    pairs_use = inuse.where(F.col("issn_l").isNotNull()).select(
+        "issn_l", F.lit(0).alias("kind"), "issn", F.lit(None).cast(s).alias("source"),
+        F.lit(None).cast("struct<fetched_at:timestamp,fetch_id:bigint>").alias("rec"),
+        F.lit(None).cast(s).alias("payload"))
+    pairs_map = issn_map.where(F.col("issn_l").isNotNull()).select(
+        "issn_l", F.lit(1).alias("kind"), "issn", F.lit(None).cast(s).alias("source"),
+        F.lit(None).cast("struct<fetched_at:timestamp,fetch_id:bigint>").alias("rec"),
+        F.lit(None).cast(s).alias("payload"))
+    fetches = payloads.where(usable()).select(
+        "issn_l", F.lit(2).alias("kind"), F.lit(None).cast(s).alias("issn"), "source",
+        F.struct("fetched_at", "fetch_id").alias("rec"), "payload")
+    rows = pairs_use.unionByName(pairs_map).unionByName(fetches)
+    kind = F.col("kind")
+    member = F.struct(F.col("issn").alias("m"))
+    g = rows.groupBy("issn_l").agg(
+        F.collect_list(F.when(kind == 0, member)).alias("u"),
+        F.collect_list(F.when(kind == 1, member)).alias("p"),
+        F.max((kind == 0).cast("int")).alias("nu"),
+        F.max((kind == 1).cast("int")).alias("np"),
+        *[F.max_by("payload", F.when((kind == 2) & (F.col("source") == src), F.col("rec")))
+           .alias("new_" + col) for src, col in SOURCE_COLUMNS.items()])
+    return g.select(
+        "issn_l",
+        F.array_sort(F.transform("u", lambda e: e["m"])).alias("use_list"),
+        F.array_sort(F.transform("p", lambda e: e["m"])).alias("map_list"),
+        (F.col("nu") == 1).alias("in_use"), (F.col("np") == 1).alias("in_map"),
+        *["new_" + col for col in SOURCE_COLUMNS.values()])
+
+
+def refresh_journal_rows(journal: DataFrame, inuse: DataFrame, issn_map: DataFrame,
+                         payloads: DataFrame) -> DataFrame:
+    """Membership and newest payloads applied to the journal table in one join.
+
+    Same rows as ``attach_latest_payloads(refresh_journal_members(...))``:
+    in-use journals are inserted, lists come from the map when it groups the
+    journal, else from the in-use pairs, else stay; stored records are
+    replaced by the newest usable fetch of their source.
+    """
+    upd = journal_updates(inuse, issn_map, payloads)
+    j = journal.withColumn("__present", F.lit(True)).join(upd, "issn_l", "full")
+    present = F.coalesce(F.col("__present"), F.lit(False))
+    in_use = F.coalesce(F.col("in_use"), F.lit(False))
+    issns = (F.when(F.coalesce(F.col("in_map"), F.lit(False)), F.col("map_list"))
+              .when(in_use, F.col("use_list")).otherwise(F.col("issns")))
+    cols = []
+    for c in JOURNAL_COLUMNS:
+        if c == "issns":
+            cols.append(issns.alias(c))
+        elif c in SOURCE_COLUMNS.values():
+            cols.append(F.coalesce(F.col("new_" + c), F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return j.where(present | in_use).select(*cols)
+
+
 def refresh_catalog(current: DataFrame, feed: DataFrame, manual: DataFrame,
                     journal: DataFrame, inuse: DataFrame, payloads: DataFrame,
                     journal_manual: DataFrame,
                     min_lines: int = REGISTRY_MIN_LINES) -> tuple[DataFrame, DataFrame]:
-    """The refreshed (map, journal) as lazy DataFrames; checks run eagerly."""
+    """The refreshed (map, journal) as DataFrames; checks run eagerly."""
+    require_unique_key(journal, "issn_l", "journal")
     new_map = refresh_issn_map(current, feed, manual, min_lines)
-    members = refresh_journal_members(journal, inuse, new_map)
-    with_payloads = attach_latest_payloads(members, payloads)
-    return new_map, resolve_journal_metadata(with_payloads, journal_manual)
+    rows = refresh_journal_rows(journal, inuse, new_map, payloads)
+    return new_map, resolve_journal_metadata(rows, journal_manual)
 
 
 def run_catalog_refresh(spark: SparkSession, base_dir: str, store: SnapshotStore,
@@ -51,24 +116,24 @@ def run_catalog_refresh(spark: SparkSession, base_dir: str, store: SnapshotStore
                         stop_after: str | None = None) -> DataFrame:
     """Run (or resume) a full refresh into ``store`` and return the committed journal table.
 
-    Stages: ``map`` (the refreshed main map), ``members`` (journal lists),
-    ``payloads`` (newest records attached), ``journal`` (metadata resolved).
-    A stage already recorded for ``run_id`` is read back instead of
-    recomputed.  ``stop_after`` ends the run after that stage without
-    committing, which is how an operator pauses a long refresh.
+    Stages: ``map`` (the refreshed main map) and ``journal`` (membership,
+    newest payloads and resolved metadata).  A stage already recorded for
+    ``run_id`` is read back instead of recomputed.  ``stop_after`` ends the
+    run after that stage without committing, which is how an operator pauses
+    a long refresh.
     """
     t = Tables(spark, base_dir)
     if min_lines is None:
         min_lines = configured_minimum(spark, "registry_lines")
     check_catalog_inputs(t, min_lines)
     run_id = run_id or store.new_run_id()
+    done: dict[str, DataFrame] = {}
     stages = [
         ("map", lambda: refresh_issn_map(t.issnl_current, t.issnl_feed, t.issnl_manual, min_lines)),
-        ("members", lambda: refresh_journal_members(t.journal, t.inuse_pairs, done["map"])),
-        ("payloads", lambda: attach_latest_payloads(done["members"], t.journal_payloads)),
-        ("journal", lambda: resolve_journal_metadata(done["payloads"], t.journal_manual)),
+        ("journal", lambda: resolve_journal_metadata(
+            refresh_journal_rows(t.journal, t.inuse_pairs, done["map"], t.journal_payloads),
+            t.journal_manual)),
     ]
-    done: dict[str, DataFrame] = {}
     for name, build in stages:
         done[name] = store.stage(run_id, name, build)
         if name == stop_after:
@@ -125,12 +190,12 @@ def run_journal_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_resume_interrupted_refresh(spark: SparkSession, base_dir: str,
                                    out_root: str | None = None) -> DataFrame:
-    """Stop a refresh after its membership stage, then resume it with the same run id.
+    """Stop a refresh after its map stage, then resume it with the same run id.
 
     The resumed run reuses the finished stages and commits the same tables a
     clean run would; the returned journal table is the committed one.
     """
     store = SnapshotStore(spark, out_root or fresh_folder(spark, "catalog"))
     run_id = store.new_run_id()
-    run_catalog_refresh(spark, base_dir, store, run_id=run_id, stop_after="members")
+    run_catalog_refresh(spark, base_dir, store, run_id=run_id, stop_after="map")
     return run_catalog_refresh(spark, base_dir, store, run_id=run_id)

@@ -55,15 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     with the node.  A local-mode session (one machine, as in tests) without a
     setting gets a fresh temporary folder.
     """
-    sc = spark.sparkContext
-    found = None
     try:
-        found = sc.getCheckpointDir()
-    except Exception:
-        found = None
+        sc = spark.sparkContext
+    except Exception:  # sessions without a SparkContext handle (Spark Connect)
+        sc = None
+    found = None
+    if sc is not None:
+        found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not found:
-        found = sc.getConf().get("spark.checkpoint.dir", None)
-    if not found and sc.master.startswith("local"):
+        found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc is not None and sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="crosswalk-"))
         found = sc.getCheckpointDir()
     if not found:

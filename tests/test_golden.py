@@ -189,3 +189,16 @@ def test_insert_missing_set(spark):
     for bad in ([("C",), ("C",)], [(None,)]):
         with pytest.raises(DataCheckError):
             crossref.sync_crossref_issns(known, spark.createDataFrame(bad, "issn string"))
+
+
+def test_fused_refresh_equals_composition(spark, sf_dir):
+    from crosswalk.plans.catalog import refresh_journal_rows
+    from crosswalk.plans.payloads import attach_latest_payloads
+    from crosswalk.sources.tables import Tables
+    t = Tables(spark, sf_dir)
+    fused = refresh_journal_rows(t.journal, t.inuse_pairs, t.issnl_current, t.journal_payloads)
+    composed = attach_latest_payloads(
+        members.refresh_journal_members(t.journal, t.inuse_pairs, t.issnl_current), t.journal_payloads)
+    a = fused.exceptAll(composed).count()
+    b = composed.exceptAll(fused).count()
+    assert (a, b) == (0, 0)
