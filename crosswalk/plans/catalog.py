@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswalk.operators.checks import require_min_rows, require_unique_key
+from crosswalk.operators.checks import require_unique_key
 from crosswalk.plans.common import REGISTRY_MIN_LINES, configured_minimum
 from crosswalk.plans.issn_map import refresh_issn_map
 from crosswalk.plans.metadata import resolve_journal_metadata
@@ -27,11 +27,13 @@ from crosswalk.sources.snapshots import SnapshotStore
 from crosswalk.sources.tables import JOURNAL_COLUMNS, MAP_SCHEMA, SCHEMAS, Tables
 
 
-def check_catalog_inputs(t: Tables, min_lines: int) -> None:
-    """All checks of the refresh, run before anything is written."""
-    feed = require_unique_key(t.issnl_feed, "issn", "issnl_feed")
-    require_min_rows(feed.n_rows, min_lines - 1, "issnl_feed")
-    require_unique_key(t.issnl_manual, "issn", "issnl_manual")
+def check_catalog_inputs(t: Tables) -> None:
+    """Checks of the journal-side inputs, run before anything is written.
+
+    The registry feed and the manual corrections are checked by the map
+    stage itself (``refresh_issn_map``), from the same aggregation that
+    builds the map and before its output is written.
+    """
     require_unique_key(t.journal, "issn_l", "journal")
     require_unique_key(t.journal_manual, "issn_l", "journal_manual")
 
@@ -125,7 +127,7 @@ def run_catalog_refresh(spark: SparkSession, base_dir: str, store: SnapshotStore
     t = Tables(spark, base_dir)
     if min_lines is None:
         min_lines = configured_minimum(spark, "registry_lines")
-    check_catalog_inputs(t, min_lines)
+    check_catalog_inputs(t)
     run_id = run_id or store.new_run_id()
     done: dict[str, DataFrame] = {}
     stages = [
