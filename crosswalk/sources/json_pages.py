@@ -32,8 +32,8 @@ def page_records(pages: DataFrame, body: str = "body",
 def scan_json_pages(spark: SparkSession, folder: str,
                     glob: str = "page-*.json") -> DataFrame:
     """Read landed page files (one JSON object per file) into catalog records."""
-    text = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-            .text(folder).withColumnRenamed("value", "body"))
+    text = (spark.read.option("pathGlobFilter", glob)
+            .text(folder, wholetext=True).withColumnRenamed("value", "body"))
     return page_records(text)
 
 

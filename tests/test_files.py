@@ -104,3 +104,17 @@ def test_commit_publishes_outputs_together(spark, scratch_dir):
     run2 = store.new_run_id()
     store.write("map", a.withColumn("issn_l", F.lit("B")), run2)
     assert store.read("map").first()["issn_l"] == "A"
+
+
+def test_scan_json_pages_from_landed_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "pages")
+    os.makedirs(folder)
+    bodies = {"page-1.json": '{"pagination": {"pages": 2},\n "results": [{"id": 10, "issn_l": "A", "issns": ["A"]}]}',
+              "page-2.json": '{"pagination": {"pages": 2}, "results": []}',
+              "page-3.json": '{"pagination": {"pages": 2}, "results": null}',
+              "notes.txt": "not a page"}
+    for name, body in bodies.items():
+        _write(os.path.join(folder, name), body)
+    from crosswalk.sources.json_pages import scan_json_pages
+    got = [tuple(r) for r in scan_json_pages(spark, folder).collect()]
+    assert got == [("10", "A", ["A"])]

@@ -58,3 +58,16 @@ def test_top_k_keeps_ties(spark):
     df = spark.createDataFrame([("a", 5), ("b", 5), ("c", 3), ("d", 3), ("e", 1)], "k string, n long")
     got = {r["k"]: r["rank"] for r in top_k_with_ties(df, "n", 3).collect()}
     assert got == {"a": 1, "b": 1, "c": 3, "d": 3}
+
+
+def test_variant_helpers(spark):
+    from crosswalk.functions.json import json_child, json_is_array, json_text, to_json_text
+    df = spark.createDataFrame([('{"a": {"b": [1, "x"]}, "n": null}',)], "doc string")
+    v = F.parse_json("doc")
+    r = df.select(to_json_text(json_child(v, "$.a")).alias("child"),
+                  json_text(v, "$.a.b[1]").alias("text"),
+                  json_text(v, "$.n").alias("null_text"),
+                  json_text(v, "$.missing").alias("missing"),
+                  json_is_array(json_child(v, "$.a.b")).alias("is_array")).first()
+    assert r["child"] == '{"b":[1,"x"]}' and r["text"] == "x"
+    assert r["null_text"] is None and r["missing"] is None and r["is_array"] is True
