@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from crosswalk.functions.json import parse_json_text
 from crosswalk.operators.checks import DataCheckError, require_min_rows, require_unique_key
+from crosswalk.operators.graph import cut_lineage
 from crosswalk.operators.groups import collect_members, resolve_claims
 from crosswalk.operators.merge import upsert
 from crosswalk.plans.common import (CATALOG_MIN_JOURNALS, SOURCE_MIN_PAIRS,
@@ -238,7 +239,9 @@ def run_sync_source_journals(spark: SparkSession, base_dir: str,
                              out_root: str | None = None) -> DataFrame:
     """Rebuild the source map, upsert its lists, commit map and journal together."""
     t = Tables(spark, base_dir)
-    provider_map = sync_source_map(t.source_journal, configured_minimum(spark, "source_pairs"))
+    # settled once, then read by the check, the upsert and the write
+    provider_map = cut_lineage(sync_source_map(t.source_journal,
+                                               configured_minimum(spark, "source_pairs")))
     journal = journals_from_map(t.journal, provider_map, "source map")
     return _commit_provider(spark, "source_issn_to_issnl", provider_map, journal, out_root)
 
@@ -251,7 +254,8 @@ def run_sync_catalog_map(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_sync_catalog_journals(spark: SparkSession, base_dir: str,
                               out_root: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    provider_map = sync_catalog_map(t.catalog_pages, configured_minimum(spark, "catalog_journals"))
+    provider_map = cut_lineage(sync_catalog_map(t.catalog_pages,
+                                                configured_minimum(spark, "catalog_journals")))
     journal = journals_from_map(t.journal, provider_map, "catalog map")
     return _commit_provider(spark, "catalog_issn_to_issnl", provider_map, journal, out_root)
 
