@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Minimum feed sizes below which a feed is taken to be truncated and refused.
 # These are the production values: lines of the registry file (header
@@ -41,3 +41,20 @@ def reference_sql(name: str) -> str:
 def available_reference_sql() -> list[str]:
     folder = resources.files("crosswalk.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def publish(spark: SparkSession, outputs: dict[str, DataFrame], out_root: str | None = None,
+            purpose: str = "catalog") -> dict[str, DataFrame]:
+    """Write each output as a fresh snapshot and commit them all together.
+
+    Nothing is visible until the single commit record lands; a failure before
+    it leaves only unreferenced folders.  Returns the committed snapshots.
+    """
+    from crosswalk.session import fresh_folder
+    from crosswalk.sources.snapshots import SnapshotStore
+    store = SnapshotStore(spark, out_root or fresh_folder(spark, purpose))
+    run_id = store.new_run_id()
+    paths = {name: store.write(name, df, run_id) for name, df in outputs.items()}
+    store.commit(run_id, paths)
+    return {name: spark.read.schema(outputs[name].schema).parquet(path)
+            for name, path in paths.items()}

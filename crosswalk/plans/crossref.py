@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from crosswalk.operators.checks import require_unique_key
 from crosswalk.operators.merge import insert_missing
-from crosswalk.sources.tables import Tables
+from crosswalk.session import fresh_folder
+from crosswalk.sources.snapshots import SnapshotStore
+from crosswalk.sources.tables import ISSN_SET_SCHEMA, Tables
 
 
 def sync_crossref_issns(known: DataFrame, export: DataFrame) -> DataFrame:
@@ -56,9 +58,21 @@ def issn_journal_lookup(known: DataFrame, issn_map: DataFrame, journal: DataFram
 
 # -- entry points over a folder of tables -----------------------------------
 
-def run_sync_crossref_issns(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_sync_crossref_issns(spark: SparkSession, base_dir: str,
+                            out_root: str | None = None) -> DataFrame:
+    """Append the export's unseen ISSNs to the known set as a new committed part.
+
+    Known rows are never rewritten; the set is the known table plus every
+    committed part.
+    """
     t = Tables(spark, base_dir)
-    return sync_crossref_issns(t.crossref_issn, t.crossref_issn_export)
+    require_unique_key(t.crossref_issn_export, "issn", "crossref_issn_export")
+    known = t.crossref_issn.select("issn")
+    unseen = t.crossref_issn_export.select("issn").join(known, "issn", "left_anti")
+    store = SnapshotStore(spark, out_root or fresh_folder(spark, "crossref"))
+    run_id = store.new_run_id()
+    store.commit(run_id, {"crossref_issn": store.append("crossref_issn", unseen, run_id)})
+    return known.unionByName(store.read_parts("crossref_issn", ISSN_SET_SCHEMA))
 
 
 def run_crossref_issns_added(spark: SparkSession, base_dir: str) -> DataFrame:

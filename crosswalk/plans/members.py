@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crosswalk.operators.checks import require_unique_key
 from crosswalk.operators.groups import collect_all, collect_members, sorted_list
+from crosswalk.plans.common import publish
 from crosswalk.sources.tables import JOURNAL_COLUMNS, Tables
 
 KEY = "issn_l"
@@ -137,9 +138,12 @@ def issns_in_several_journals(journal: DataFrame) -> DataFrame:
 
 # -- entry points over a folder of tables -----------------------------------
 
-def run_refresh_journal_members(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_refresh_journal_members(spark: SparkSession, base_dir: str,
+                                out_root: str | None = None) -> DataFrame:
+    """Refresh membership and write the new journal table as a fresh snapshot."""
     t = Tables(spark, base_dir)
-    return refresh_journal_members(t.journal, t.inuse_pairs, t.issnl_current)
+    new = refresh_journal_members(t.journal, t.inuse_pairs, t.issnl_current)
+    return publish(spark, {"journal": new}, out_root)["journal"]
 
 
 def run_inuse_member_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ from crosswalk.functions.text import (clean_value, contains_ci, normalize_title,
 from crosswalk.operators.checks import require_unique_key
 from crosswalk.operators.filters import delete_matching
 from crosswalk.operators.merge import broadcast_if_small
+from crosswalk.operators.graph import cut_lineage
 from crosswalk.operators.ranking import top_k_with_ties
+from crosswalk.plans.common import publish
 from crosswalk.sources.tables import JOURNAL_COLUMNS, Tables
 
 KEY = "issn_l"
@@ -222,12 +224,30 @@ def run_control_char_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return control_char_titles(Tables(spark, base_dir).journal)
 
 
+def run_metadata(spark: SparkSession, base_dir: str,
+                 out_root: str | None = None) -> dict[str, DataFrame]:
+    """The metadata run: the new journal table plus the purged rows as a side output.
+
+    The resolution (JSON extraction, manual join) is computed once and
+    checkpointed; both outputs are written from it and committed together.
+    """
+    r = cut_lineage(resolved(*_jm(spark, base_dir)))
+    kept = r.where(~F.col("purged"))
+    journal = kept.select(*[F.col("new_title").alias("title") if c == "title" else
+                            F.col("new_publisher").alias("publisher") if c == "publisher" else
+                            F.col(c) for c in JOURNAL_COLUMNS])
+    purged = r.where(F.col("purged")).select(
+        KEY, F.col("new_publisher").alias("publisher"),
+        F.col("publisher_from_manual").alias("from_manual"))
+    return publish(spark, {"journal": journal, "purged_journals": purged}, out_root)
+
+
 def run_resolve_journal_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    return resolve_journal_metadata(*_jm(spark, base_dir))
+    return run_metadata(spark, base_dir)["journal"]
 
 
 def run_purge_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return purge_candidates(*_jm(spark, base_dir))
+    return run_metadata(spark, base_dir)["purged_journals"]
 
 
 def run_title_source_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:

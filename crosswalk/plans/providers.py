@@ -23,12 +23,11 @@ from crosswalk.operators.graph import cut_lineage
 from crosswalk.operators.groups import collect_members, resolve_claims
 from crosswalk.operators.merge import upsert
 from crosswalk.plans.common import (CATALOG_MIN_JOURNALS, SOURCE_MIN_PAIRS,
-                                    configured_minimum)
+                                    configured_minimum, publish)
 from crosswalk.session import fresh_folder
 from crosswalk.sources.delimited import scan_csv, write_csv
 from crosswalk.sources.json_pages import (document_records, page_records, read_json_document,
                                          write_json_document)
-from crosswalk.sources.snapshots import SnapshotStore
 from crosswalk.sources.tables import SCHEMAS, Tables
 
 CLAIM_SCHEMA = T.StructType([T.StructField("issn", T.StringType()),
@@ -221,43 +220,41 @@ def run_explode_source_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return explode_source_claims(Tables(spark, base_dir).source_journal)
 
 
-def run_sync_source_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return sync_source_map(t.source_journal, configured_minimum(spark, "source_pairs"))
-
-
-def _commit_provider(spark, name, provider_map, journal_df, out_root):
-    store = SnapshotStore(spark, out_root or fresh_folder(spark, "catalog"))
-    run_id = store.new_run_id()
-    map_path = store.write(name, provider_map, run_id)
-    journal_path = store.write("journal", journal_df, run_id)
-    store.commit(run_id, {name: map_path, "journal": journal_path})
-    return spark.read.schema(SCHEMAS["journal"]).parquet(journal_path)
-
-
-def run_sync_source_journals(spark: SparkSession, base_dir: str,
-                             out_root: str | None = None) -> DataFrame:
+def run_source_sync(spark: SparkSession, base_dir: str,
+                    out_root: str | None = None) -> dict[str, DataFrame]:
     """Rebuild the source map, upsert its lists, commit map and journal together."""
     t = Tables(spark, base_dir)
     # settled once, then read by the check, the upsert and the write
     provider_map = cut_lineage(sync_source_map(t.source_journal,
                                                configured_minimum(spark, "source_pairs")))
     journal = journals_from_map(t.journal, provider_map, "source map")
-    return _commit_provider(spark, "source_issn_to_issnl", provider_map, journal, out_root)
+    return publish(spark, {"source_issn_to_issnl": provider_map, "journal": journal}, out_root)
 
 
-def run_sync_catalog_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return sync_catalog_map(t.catalog_pages, configured_minimum(spark, "catalog_journals"))
+def run_sync_source_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_source_sync(spark, base_dir)["source_issn_to_issnl"]
+
 
+def run_sync_source_journals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_source_sync(spark, base_dir)["journal"]
 
-def run_sync_catalog_journals(spark: SparkSession, base_dir: str,
-                              out_root: str | None = None) -> DataFrame:
+
+def run_catalog_sync(spark: SparkSession, base_dir: str,
+                     out_root: str | None = None) -> dict[str, DataFrame]:
+    """Rebuild the catalog map, upsert its lists, commit map and journal together."""
     t = Tables(spark, base_dir)
     provider_map = cut_lineage(sync_catalog_map(t.catalog_pages,
                                                 configured_minimum(spark, "catalog_journals")))
     journal = journals_from_map(t.journal, provider_map, "catalog map")
-    return _commit_provider(spark, "catalog_issn_to_issnl", provider_map, journal, out_root)
+    return publish(spark, {"catalog_issn_to_issnl": provider_map, "journal": journal}, out_root)
+
+
+def run_sync_catalog_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_catalog_sync(spark, base_dir)["catalog_issn_to_issnl"]
+
+
+def run_sync_catalog_journals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_catalog_sync(spark, base_dir)["journal"]
 
 
 def run_parse_catalog_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from crosswalk.operators.checks import duplicate_keys
 from crosswalk.plans.common import CATALOG_MIN_JOURNALS, REGISTRY_MIN_LINES, SOURCE_MIN_PAIRS
 from crosswalk.plans.providers import explode_source_claims, parse_catalog_records, unmerged
 from crosswalk.functions.json import parse_json_text
+from crosswalk.session import fresh_folder
 from crosswalk.sources.tables import Tables
 
 
@@ -35,6 +36,11 @@ def feed_size_checks(feed: DataFrame, source_journal: DataFrame, pages: DataFram
     ])
 
 
+# Keyed inputs whose loads must reject NULL or repeated keys.
+KEYED_INPUTS = [("issnl_feed", "issn"), ("issnl_manual", "issn"),
+                ("journal_manual", "issn_l"), ("crossref_issn_export", "issn")]
+
+
 def key_violations(feed: DataFrame, manual: DataFrame, journal_manual: DataFrame,
                    export: DataFrame) -> DataFrame:
     """Every NULL or repeated key of the keyed inputs, per table: the quarantine list."""
@@ -104,8 +110,20 @@ def run_feed_size_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_size_checks(t.issnl_feed, t.source_journal, t.catalog_pages)
 
 
-def run_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+def quarantine(df: DataFrame, key: str, folder: str) -> str:
+    """Write the rows of ``df`` whose ``key`` is NULL or repeated to ``folder``."""
+    bad = duplicate_keys(df, key, "").select("key_value")
+    rows = df.join(bad, df[key].eqNullSafe(bad["key_value"]), "left_semi")
+    rows.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def run_key_violations(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Report every NULL or repeated key and set the offending rows aside, per table."""
     t = Tables(spark, base_dir)
+    root = out_root or fresh_folder(spark, "quarantine")
+    for table, key in KEYED_INPUTS:
+        quarantine(getattr(t, table), key, f"{root}/{table}")
     return key_violations(t.issnl_feed, t.issnl_manual, t.journal_manual, t.crossref_issn_export)
 
 

@@ -63,6 +63,14 @@ class SnapshotStore:
         """Publish all ``paths`` of one run together."""
         self._append_log("_commits", run_id, paths)
 
+    def append(self, table: str, df: DataFrame, run_id: str) -> str:
+        """Write ``df`` as a new part of append-only ``table``; visible once committed.
+
+        Earlier parts are never rewritten: readers of an append-only table
+        take every committed part (:meth:`read_parts`).
+        """
+        return self.write(table, df, run_id)
+
     def stage(self, run_id: str, name: str, build) -> DataFrame:
         """Return stage ``name`` of ``run_id``, computing and recording it if absent.
 
@@ -90,6 +98,18 @@ class SnapshotStore:
         latest = log.groupBy("table_name").agg(F.max_by("path", "seq").alias("path"))
         return {r["table_name"]: r["path"] for r in latest.collect()}
 
+    def part_paths(self, table: str) -> list[str]:
+        """Every committed folder of append-only ``table``, oldest first."""
+        log = self._read_log("_commits")
+        if log is None:
+            return []
+        rows = log.where(F.col("table_name") == table).orderBy("seq").select("path").collect()
+        return [r["path"] for r in rows]
+
+    def read_parts(self, table: str, schema) -> DataFrame | None:
+        paths = self.part_paths(table)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else None
+
     def read(self, table: str, schema=None) -> DataFrame | None:
         path = self.committed_paths().get(table)
         if path is None:

@@ -25,6 +25,7 @@ def odd_dir():
 REFUSED = {
     "sync_crossref_issns": "the export holds NULL and repeated ISSNs",
     "sync_source_journals": "some settled claims have a NULL linking ISSN",
+    "sync_source_map": "map and journal commit together, and the journal upsert is refused",
 }
 
 
