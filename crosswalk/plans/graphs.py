@@ -19,25 +19,38 @@ from crosswalk.plans.providers import catalog_claims, explode_source_claims, par
 from crosswalk.sources.tables import Tables
 
 
-def issn_links(main: DataFrame, source_map: DataFrame, catalog_map: DataFrame,
+def issn_pairs(main: DataFrame, source_map: DataFrame, catalog_map: DataFrame,
                journal: DataFrame) -> DataFrame:
-    """Edges (u, v) between ISSNs that some source links."""
+    """Every (u, v) ISSN pair some source states, NULLs included.
+
+    Map rows give (issn, issn_l); journal rows give (member, issn_l) for each
+    listed ISSN and (issn_l, NULL) so that journals without members are nodes.
+    """
     pairs = [m.select(F.col("issn").alias("u"), F.col("issn_l").alias("v"))
              for m in (main, source_map, catalog_map)]
     pairs.append(journal.select(F.explode("issns").alias("u"), F.col("issn_l").alias("v")))
-    return reduce(DataFrame.unionByName, pairs).where(F.col("u").isNotNull() & F.col("v").isNotNull())
+    pairs.append(journal.select(F.col("issn_l").alias("u"), F.lit(None).cast("string").alias("v")))
+    return reduce(DataFrame.unionByName, pairs)
+
+
+def issn_links(main: DataFrame, source_map: DataFrame, catalog_map: DataFrame,
+               journal: DataFrame) -> DataFrame:
+    """Edges (u, v) between ISSNs that some source links."""
+    return issn_pairs(main, source_map, catalog_map, journal).where(
+        F.col("u").isNotNull() & F.col("v").isNotNull())
 
 
 def issn_clusters(main: DataFrame, source_map: DataFrame, catalog_map: DataFrame,
                   journal: DataFrame) -> DataFrame:
-    """Every ISSN with its cluster id (smallest member) and cluster size."""
-    edges = issn_links(main, source_map, catalog_map, journal)
-    nodes = (edges.select(F.col("u").alias("node"))
-             .unionByName(edges.select(F.col("v").alias("node")))
-             .unionByName(main.select(F.col("issn").alias("node")))
-             .unionByName(source_map.select(F.col("issn").alias("node")))
-             .unionByName(catalog_map.select(F.col("issn").alias("node")))
-             .unionByName(journal.select(F.col("issn_l").alias("node")))
+    """Every ISSN with its cluster id (smallest member) and cluster size.
+
+    The pairs of all sources are gathered once (and checkpointed); edges and
+    the node list both come from them.
+    """
+    pairs = cut_lineage(issn_pairs(main, source_map, catalog_map, journal))
+    edges = pairs.where(F.col("u").isNotNull() & F.col("v").isNotNull())
+    nodes = (pairs.select(F.col("u").alias("node"))
+             .unionByName(pairs.select(F.col("v").alias("node")))
              .where(F.col("node").isNotNull()).distinct())
     labels = connected_components(edges, nodes)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
