@@ -69,3 +69,26 @@ def test_crossref_case_variants(spark):
     export = spark.createDataFrame([("1234-567x",), ("B",), ("B",), (None,)], "issn string")
     got = by_key(crossref.crossref_issns_added(known, export), "issn", "upper_known")
     assert got == {"1234-567x": (True,), "B": (False,)}
+
+
+def test_quarantine_matches_report(spark, scratch_dir):
+    import os
+    from crosswalk.plans.quality import KEYED_INPUTS, run_key_violations
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    report = run_key_violations(spark, odd, out_root=scratch_dir)
+    expected = {}
+    for r in report.collect():
+        expected[r["table_name"]] = expected.get(r["table_name"], 0) + r["n"]
+    for table, _ in KEYED_INPUTS:
+        rows = spark.read.parquet(os.path.join(scratch_dir, table)).count()
+        assert rows == expected.get(table, 0), table
+
+
+def test_metadata_outputs_partition_the_journals(spark, sf_dir, scratch_dir):
+    from crosswalk.plans.metadata import run_metadata
+    from crosswalk.sources.tables import Tables
+    out = run_metadata(spark, sf_dir, out_root=scratch_dir)
+    kept = {r["issn_l"] for r in out["journal"].select("issn_l").collect()}
+    purged = {r["issn_l"] for r in out["purged_journals"].select("issn_l").collect()}
+    everything = {r["issn_l"] for r in Tables(spark, sf_dir).journal.select("issn_l").collect()}
+    assert purged and not kept & purged and kept | purged == everything
