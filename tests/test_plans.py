@@ -13,7 +13,9 @@ WRITING = {"refresh_issn_map", "refresh_catalog", "resume_interrupted_refresh",
            "sync_source_journals", "sync_catalog_journals", "export_issn_map_csv",
            "export_source_claims_csv", "catalog_document_records", "issn_clusters",
            "cluster_conflicts", "issnl_chain_roots", "merge_chain_targets",
-           "payload_versions", "late_fetch_rows"}
+           "payload_versions", "late_fetch_rows", "refresh_journal_members",
+           "resolve_journal_metadata", "purge_candidates", "sync_source_map", "sync_catalog_map",
+           "sync_crossref_issns", "key_violations"}
 
 
 def physical_plan(df) -> str:
@@ -34,3 +36,34 @@ def test_payload_text_not_read_when_unused(spark, sf_dir, name):
         r"FileScan parquet [^\[]*\[([^\]]*)\]", plan)
     first_scan = schemas[0]
     assert "payload" not in first_scan, first_scan
+
+
+def _pure_builders():
+    from crosswalk.plans import crossref, members, metadata, providers, quality
+    from crosswalk.sources.tables import Tables
+
+    def build(name, spark, base):
+        t = Tables(spark, base)
+        return {
+            "refresh_journal_members": lambda: members.refresh_journal_members(
+                t.journal, t.inuse_pairs, t.issnl_current),
+            "resolve_journal_metadata": lambda: metadata.resolve_journal_metadata(
+                t.journal, t.journal_manual),
+            "purge_candidates": lambda: metadata.purge_candidates(t.journal, t.journal_manual),
+            "sync_source_map": lambda: providers.sync_source_map(t.source_journal, 1),
+            "sync_catalog_map": lambda: providers.sync_catalog_map(t.catalog_pages, 1),
+            "sync_crossref_issns": lambda: crossref.sync_crossref_issns(
+                t.crossref_issn, t.crossref_issn_export),
+            "key_violations": lambda: quality.key_violations(
+                t.issnl_feed, t.issnl_manual, t.journal_manual, t.crossref_issn_export),
+        }[name]()
+    return build
+
+
+@pytest.mark.parametrize("name", ["refresh_journal_members", "resolve_journal_metadata",
+                                  "purge_candidates", "sync_source_map", "sync_catalog_map",
+                                  "sync_crossref_issns", "key_violations"])
+def test_writing_jobs_plan_without_python_or_cartesian(spark, sf_dir, name):
+    plan = physical_plan(_pure_builders()(name, spark, sf_dir))
+    assert not re.search(r"EvalPython|PythonUDF|InPandas", plan)
+    assert not re.search(r"CartesianProduct|NestedLoopJoin", plan)
