@@ -27,17 +27,6 @@ from crosswalk.sources.snapshots import SnapshotStore
 from crosswalk.sources.tables import JOURNAL_COLUMNS, MAP_SCHEMA, SCHEMAS, Tables
 
 
-def check_catalog_inputs(t: Tables) -> None:
-    """Checks of the journal-side inputs, run before anything is written.
-
-    The registry feed and the manual corrections are checked by the map
-    stage itself (``refresh_issn_map``), from the same aggregation that
-    builds the map and before its output is written.
-    """
-    require_unique_key(t.journal, "issn_l", "journal")
-    require_unique_key(t.journal_manual, "issn_l", "journal_manual")
-
-
 def journal_updates(inuse: DataFrame, issn_map: DataFrame, payloads: DataFrame) -> DataFrame:
     """Everything the refresh changes per ISSN-L, from one grouping.
 
@@ -123,17 +112,29 @@ def run_catalog_refresh(spark: SparkSession, base_dir: str, store: SnapshotStore
     ``run_id`` is read back instead of recomputed.  ``stop_after`` ends the
     run after that stage without committing, which is how an operator pauses
     a long refresh.
+
+    The run starts from the store's last committed map and journal table when
+    there are any (the previous refresh's outputs), else from the folder's
+    ``issnl_current`` and ``journal``.  The journal-side checks run first; the
+    feed and the corrections are checked by the map stage itself, from the
+    aggregation that builds the map and before its output is written.
     """
     t = Tables(spark, base_dir)
     if min_lines is None:
         min_lines = configured_minimum(spark, "registry_lines")
-    check_catalog_inputs(t)
+    committed = store.committed_paths()
+    current = (spark.read.schema(MAP_SCHEMA).parquet(committed["issn_to_issnl"])
+               if "issn_to_issnl" in committed else t.issnl_current)
+    journal = (spark.read.schema(SCHEMAS["journal"]).parquet(committed["journal"])
+               if "journal" in committed else t.journal)
+    require_unique_key(journal, "issn_l", "journal")
+    require_unique_key(t.journal_manual, "issn_l", "journal_manual")
     run_id = run_id or store.new_run_id()
     done: dict[str, DataFrame] = {}
     stages = [
-        ("map", lambda: refresh_issn_map(t.issnl_current, t.issnl_feed, t.issnl_manual, min_lines)),
+        ("map", lambda: refresh_issn_map(current, t.issnl_feed, t.issnl_manual, min_lines)),
         ("journal", lambda: resolve_journal_metadata(
-            refresh_journal_rows(t.journal, t.inuse_pairs, done["map"], t.journal_payloads),
+            refresh_journal_rows(journal, t.inuse_pairs, done["map"], t.journal_payloads),
             t.journal_manual)),
     ]
     for name, build in stages:

@@ -103,3 +103,14 @@ def test_paused_refresh_publishes_nothing(spark, scratch_dir, sf_dir):
     key = F.col("issn_l")
     assert sorted(map(tuple, resumed.orderBy(key).collect())) == sorted(map(tuple, fresh.orderBy(key).collect()))
     assert set(store.committed_paths()) == {"issn_to_issnl", "issn_to_issnl_csv", "journal"}
+
+
+def test_consecutive_refreshes_chain_through_the_store(spark, scratch_dir, sf_dir):
+    store = SnapshotStore(spark, os.path.join(scratch_dir, "store"))
+    run_catalog_refresh(spark, sf_dir, store)
+    first_map = store.committed_paths()["issn_to_issnl"]
+    run_catalog_refresh(spark, sf_dir, store)
+    second_map = store.committed_paths()["issn_to_issnl"]
+    assert first_map != second_map
+    a, b = spark.read.parquet(first_map), spark.read.parquet(second_map)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
