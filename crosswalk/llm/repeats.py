@@ -4,7 +4,7 @@ Every window of ``WINDOW`` words belongs to the shard of its anchor, the
 smallest hash among its ``ANCHOR``-word runs, so equal windows meet in one shard
 whatever document they come from.  Neighbouring windows with one anchor travel
 together as a passage; equal passages are counted before they are shuffled.
-Only where different passages share an anchor are their words gathered: each
+Only where different passages share an anchor, or one repeats itself, are their words gathered: each
 shard indexes them with an FM-index over a wavelet matrix, streams them through
 backward search and marks the windows that occur more than once.
 
@@ -82,7 +82,10 @@ class PassageIndex:
 
 
 def passages(df: DataFrame) -> DataFrame:
-    """Cut (doc_id, text) into runs of windows: (doc_id, at, n, anchor, content)."""
+    """Cut (doc_id, text) into runs of windows: (doc_id, at, n, anchor, content, echoes).
+
+    ``echoes`` is true where a passage may hold one window twice.
+    """
     def rows(batches):
         for batch in batches:
             for first, end, offsets, raw in text_slices(batch.column(1)):
@@ -91,7 +94,11 @@ def passages(df: DataFrame) -> DataFrame:
                 at, text = runs_inside(first_word, WINDOW)
                 if not len(at):
                     continue
-                low = window_hashes(words, ANCHOR)
+                low = grams = window_hashes(words, ANCHOR)
+                again = np.zeros(len(grams) + 1, np.int64)  # runs met again within the windows of a passage
+                for lag in range(1, MOST_WINDOWS):
+                    again[1:-lag] |= grams[lag:] == grams[:-lag]
+                again = np.cumsum(again)
                 span = 1
                 while span < 16:
                     low = np.minimum(low[:-span], low[span:])
@@ -107,9 +114,10 @@ def passages(df: DataFrame) -> DataFrame:
                 content = mix(whole[at[run]] + mix(whole[at[run] + n - 1] + n.astype(np.uint64)))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(text[run] + first)), pa.array(at[run] - first_word[text[run]]), pa.array(n),
-                    pa.array(anchor[run].view(np.int64)), pa.array(content.view(np.int64))],
-                    ["doc_id", "at", "n", "anchor", "content"])
-    return df.mapInArrow(rows, "doc_id long, at long, n long, anchor long, content long")
+                    pa.array(anchor[run].view(np.int64)), pa.array(content.view(np.int64)),
+                    pa.array(again[at[run] + n + WINDOW - ANCHOR] > again[at[run]])],
+                    ["doc_id", "at", "n", "anchor", "content", "echoes"])
+    return df.mapInArrow(rows, "doc_id long, at long, n long, anchor long, content long, echoes boolean")
 
 
 def _cut_words(batches):
@@ -156,8 +164,9 @@ def repeated_windows(df: DataFrame) -> DataFrame:
     docs = df.select("doc_id", "text")
     found = cut_lineage(passages(docs))
     kinds = cut_lineage(found.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "at", "n")).alias("one")))
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "at", "n")).alias("one"),
+        F.max("echoes").alias("echoes")))
+    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("echoes").alias("echoes")).where("kinds > 1 or echoes").select("anchor")
     mixed = kinds.join(several, "anchor")
     wanted = mixed.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("anchor", "content", "copies", "one.at", "one.n")).alias("wanted"))
