@@ -94,9 +94,10 @@ def sign(df: DataFrame) -> DataFrame:
     """(doc_id, words_md5, bands) of a frame of (doc_id, text)."""
     def rows(batches):
         for batch in batches:
-            for first, end, offsets, raw in text_slices(batch.column(1)):
+            for first, end, offsets, raw in text_slices(batch.column(1), 1 << 22):
                 values = signatures(*shingles(raw, offsets), end - first).view(np.uint64)
-                bands = np.stack([mix(window_hashes(row, ROWS)[::ROWS] + np.arange(BANDS, dtype=np.uint64)) for row in values])
+                bands = window_hashes(values.ravel(), ROWS)[::ROWS].reshape(-1, BANDS)
+                bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
                 data = raw.tobytes()
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, end - first),
@@ -149,7 +150,8 @@ def near_copy_classes(df: DataFrame) -> DataFrame:
                  .groupBy("doc_id", F.col("leader.doc_id").alias("other")).agg(F.count(F.lit(1)).alias("n")))
         if tested is not None:
             pairs = pairs.join(tested, (F.least("doc_id", "other") == F.col("v")) & (F.greatest("doc_id", "other") == F.col("u")), "left_anti")
-        best = pairs.groupBy("doc_id").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
+        # most texts join their class through their closest partner; only then are all others compared
+        best = pairs if turn else pairs.groupBy("doc_id").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
         chosen = cut_lineage(best.select(F.greatest("doc_id", "other").alias("u"), F.least("doc_id", "other").alias("v")).distinct())
         if chosen.isEmpty():
             break
