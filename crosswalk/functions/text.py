@@ -11,7 +11,7 @@ CONTROL_CHARS = r"[\x00-\x1F\x7F-\x9F]"
 
 # Well-formed ISSN text: four ASCII digits, a hyphen, three digits and a check
 # character that is a digit or an upper-case X.
-ISSN_PATTERN = r"^[0-9]{4}-[0-9]{3}[0-9X]$"
+ISSN_PATTERN = r"^[0-9]{4}-[0-9]{3}[0-9X]\z"
 
 
 def _c(value) -> Column:

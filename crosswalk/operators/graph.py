@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from crosswalk.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)  # fail early with a clear message when unset
@@ -70,12 +68,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     e = (edges.where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
               .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     e = cut_lineage(e)
-    for _ in range(MAX_ROUNDS):
+    while not _is_star_forest(e):
         e = cut_lineage(_small_star(_large_star(e)))
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     all_nodes = (nodes.where(F.col("node").isNotNull()).select("node")
                  .unionByName(e.select(F.col("u").alias("node")))

@@ -70,12 +70,12 @@ def later_minimum(df: DataFrame, keys: list[str], order: str, value: Column, wan
     """
     base = df.select("*", value.alias("__v"), wanted.alias("__want"))
     seg = range_segments(base, keys, [order], num_partitions)
-    inner = (Window.partitionBy(SEG, *keys).orderBy(order)
-                   .rangeBetween(1, Window.unboundedFollowing))
+    inner = (Window.partitionBy(SEG, *keys).orderBy(F.desc(order))
+                   .rangeBetween(Window.unboundedPreceding, -1))  # grows row by row, so one pass suffices
     local = (seg.select("*", F.min("__v").over(inner).alias("__local"))
                 .where(F.col("__want")))
     tails = seg.groupBy(SEG, *keys).agg(F.min("__v").alias("__segmin"))
-    after = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(*keys).orderBy(F.desc(SEG)).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(SEG, *keys, F.min("__segmin").over(after).alias("__carry"))
     joined = local.join(carry, [SEG, *keys], "left")
     result = F.least(F.col("__local"), F.col("__carry"))

@@ -174,7 +174,7 @@ def journals_without_title(journal: DataFrame, journal_manual: DataFrame) -> Dat
     return r.select(KEY, F.col("api_raw_crossref").isNotNull().alias("has_crossref"),
                     F.col("api_raw_issn").isNotNull().alias("has_registry"),
                     F.coalesce(F.size("own") > 0, F.lit(False)).alias("has_own_node"),
-                    F.size("issns").cast("int").alias("n_issns"))
+                    F.when(F.col("issns").isNotNull(), F.size("issns")).cast("int").alias("n_issns"))
 
 
 def publisher_journal_counts(journal: DataFrame, journal_manual: DataFrame) -> DataFrame:

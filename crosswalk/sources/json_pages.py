@@ -21,9 +21,12 @@ RECORD_COLUMNS = ["catalog_id", "issn_l", "issns"]
 
 def page_records(pages: DataFrame, body: str = "body",
                  keep: list[str] | None = None) -> DataFrame:
-    """One row per element of each page's ``results``; null or [] give none."""
+    """One row per element of each page's ``results``; null or [] give none.
+
+    A body that is not such a page fails the job: skipping it would lose its records.
+    """
     keep = keep or []
-    parsed = pages.select(*keep, parse_json_text(body, CATALOG_PAGE_SCHEMA).alias("__p"))
+    parsed = pages.select(*keep, parse_json_text(body, CATALOG_PAGE_SCHEMA, strict=True).alias("__p"))
     rec = parsed.select(*keep, F.explode("__p.results").alias("__r"))
     return rec.select(*keep, F.col("__r.id").alias("catalog_id"),
                       F.col("__r.issn_l").alias("issn_l"), F.col("__r.issns").alias("issns"))

@@ -81,7 +81,7 @@ def hourly_fetch_counts_stream(log: DataFrame) -> DataFrame:
 
 def catalog_map_stream(pages: DataFrame) -> DataFrame:
     """The catalog map maintained per claimed ISSN from streamed page bodies."""
-    parsed = pages.select(F.explode(parse_json_text("body", CATALOG_PAGE_SCHEMA)["results"]).alias("r"))
+    parsed = pages.select(F.explode(parse_json_text("body", CATALOG_PAGE_SCHEMA, strict=True)["results"]).alias("r"))
     claims = parsed.select(F.explode("r.issns").alias("issn"), F.col("r.issn_l").alias("issn_l"),
                            F.col("r.id").alias("catalog_id"))
     return claims.groupBy("issn").agg(F.max("issn_l").alias("issn_l"),
@@ -100,7 +100,8 @@ def maintain(result: DataFrame, store: SnapshotStore, table: str, keys: list[str
               .foreachBatch(upsert_batches(store, table, keys)))
     writer = writer.trigger(availableNow=True) if once else writer
     _run(writer.start())
-    return store.read(table)
+    kept = store.read(table)
+    return kept if kept is not None else store.spark.createDataFrame([], result.schema)
 
 
 def grow_issn_set(known: DataFrame, export_stream: DataFrame, out_root: str,
