@@ -4,7 +4,8 @@ Each match of the split pattern is encoded separately.  Its bytes are the
 leaves of a segment tree that holds, for every live part, the rank of the pair
 it forms with the next part; the root is the leftmost pair of the lowest rank.
 A merge updates only the leaves of the merged part and its live neighbours, so
-a piece of n bytes takes O(n log n) steps however long it is.
+a piece of n bytes takes O(n log n) steps however long it is.  Short pieces are
+merged many at a time, each in its own row of one array of trees.
 
 NULL texts encode as empty ones; an empty text has no ids.  NULL ids decode to
 no bytes.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -23,6 +25,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosswalk.llm.words import text_slices
+
 # White space as Unicode's White_Space property has it; str.isspace() adds four controls.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 MEMORY_PIECES = 400_000
@@ -41,22 +45,87 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.binary())
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items()
+                       for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+        self.pairs, self.merged = np.array([*pairs, (NO_PAIR, NO_PAIR)], np.int64).T.copy()
         self.seen: dict[str, tuple[int, ...]] = {}
 
-    def encode(self, text: str) -> list[int]:
-        pieces = split_pattern().findall(text)
-        seen = self.seen
-        if len(seen) > MEMORY_PIECES:
-            seen.clear()
-        for piece in set(pieces).difference(seen):
-            seen[piece] = self.encode_piece(piece.encode())
-        return list(chain.from_iterable(map(seen.__getitem__, pieces)))
-
-    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text; pieces not met before are merged together."""
+        if len(self.seen) > MEMORY_PIECES:
+            self.seen.clear()
+        split = [split_pattern().findall(text) for text in texts]
+        by_width: dict[int, list[str]] = {}
+        for piece in set(chain.from_iterable(split)).difference(self.seen):
+            raw = piece.encode()
+            if raw in self.ranks:
+                self.seen[piece] = (self.ranks[raw],)
+            else:
+                by_width.setdefault(1 << (len(raw) - 1).bit_length(), []).append(piece)
+        for width, pieces in by_width.items():
+            # a long piece takes many steps, which pay off for many pieces at once only
+            merge = self.merge_together if width <= 64 else lambda long, _: map(self.merge_alone, long)
+            self.seen.update(zip(pieces, merge([p.encode() for p in pieces], width)))
+        for pieces in split:
+            yield np.fromiter(chain.from_iterable(map(self.seen.__getitem__, pieces)), np.int32)
+
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each two tokens form, NO_PAIR where they form none."""
+        key = left << 32 | right
+        at = np.searchsorted(self.pairs, key)
+        return np.where(self.pairs[at] == key, self.merged[at], NO_PAIR)
+
+    def merge_together(self, pieces: list[bytes], width: int) -> list[tuple[int, ...]]:
+        """Merge pieces of at most ``width`` bytes, one segment tree a row, all by one merge a step."""
+        m = len(pieces)
+        size = np.array([len(p) for p in pieces])
+        raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(m, width)
+        part = self.byte_ids[raw]  # id of the part that starts here
+        place = np.arange(width)
+        after = np.tile(np.arange(1, width + 3), (m, 1))
+        before = np.tile(np.arange(-1, width + 1), (m, 1))
+        tree = np.full((m, 2 * width), NO_PAIR)
+        rank = self.pair_ranks(part[:, :-1], part[:, 1:])
+        tree[:, width:-1] = np.where((rank < NO_PAIR) & (place[1:] < size[:, None]), rank << 8 | place[:-1], NO_PAIR)
+        for k in range(width - 1, 0, -1):
+            tree[:, k] = np.minimum(tree[:, 2 * k], tree[:, 2 * k + 1])
+        row = np.flatnonzero(tree[:, 1] < NO_PAIR)
+        while len(row):
+            low = tree[row, 1]
+            i = low & 0xFF
+            gone = after[row, i]
+            end = after[row, gone]
+            part[row, i] = low >> 8
+            after[row, i] = end
+            before[row, end] = i
+            tree[row, width + gone] = NO_PAIR
+            first = before[row, i]
+            first = np.where(first < 0, gone, first)  # no part before: update the leaf just emptied once more
+            for start, follower, there in ((i, end, end < size[row]), (first, i, first < i)):
+                rank = self.pair_ranks(part[row, start], part[row, np.minimum(follower, width - 1)])
+                tree[row, width + start] = np.where(there & (rank < NO_PAIR), rank << 8 | start, NO_PAIR)
+            k = width + np.stack([gone, i, first])
+            while k[0, 0] > 1:
+                k >>= 1
+                tree[row, k] = np.minimum(tree[row, 2 * k], tree[row, 2 * k + 1])
+            row = row[tree[row, 1] < NO_PAIR]
+        live = np.zeros((m, width), bool)
+        at, rows = np.zeros(m, np.int64), np.arange(m)
+        while len(rows):
+            live[rows, at] = True
+            at = after[rows, at]
+            rows, at = rows[at < size[rows]], at[at < size[rows]]
+        ids = part[live].tolist()
+        ends = np.cumsum(live.sum(1)).tolist()
+        return [tuple(ids[a:b]) for a, b in zip([0, *ends], ends)]
+
+    def merge_alone(self, piece: bytes) -> tuple[int, ...]:
         ranks = self.ranks
-        if piece in ranks:
-            return (ranks[piece],)
         n = len(piece)
         width = 1 << (n - 1).bit_length()
         tree = [NO_PAIR] * (2 * width)
@@ -96,8 +165,13 @@ class Codec:
             i = after[i]
         return tuple(ids)
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        ends = ids.offsets.to_numpy()
+        taken = self.tokens.take(ids.values[ends[0]:ends[-1]])
+        _, offsets, data = taken.buffers()
+        places = np.frombuffer(offsets, np.int32)[taken.offset:][ends - ends[0]] if len(taken) else np.zeros(len(ends), np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(places.tobytes()), data])
 
 
 @lru_cache(maxsize=2)
@@ -126,7 +200,8 @@ def encode_texts(df: DataFrame, ranks, text: str = "text", out: str = "ids") ->
     """Add column ``out``: the token ids of ``text`` as array<int>."""
     def ids_of(texts: pa.Array) -> pa.Array:
         codec = _codec_of(ranks)
-        rows = [np.fromiter(codec.encode(t or ""), np.int32) for t in texts.to_pylist()]
+        rows = [ids for first, end, *_ in text_slices(texts)
+                for ids in codec.encode([t or "" for t in texts.slice(first, end - first).to_pylist()])]
         ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows or [np.zeros(0, np.int32)])))
     return df.withColumn(out, F.arrow_udf(ids_of, "array<int>")(F.col(text)))
@@ -135,8 +210,7 @@ def encode_texts(df: DataFrame, ranks, text: str = "text", out: str = "ids") ->
 def decode_ids(df: DataFrame, ranks, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """Add column ``out``: the bytes that the token ids stand for."""
     def bytes_of(rows: pa.Array) -> pa.Array:
-        codec = _codec_of(ranks)
-        return pa.array([codec.decode(r or ()) for r in rows.to_pylist()], pa.binary())
+        return _codec_of(ranks).decode(rows)
     return df.withColumn(out, F.arrow_udf(bytes_of, "binary")(F.col(ids)))
 
 
