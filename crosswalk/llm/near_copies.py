@@ -7,7 +7,7 @@ point per register is the signature: two texts agree in a register with the
 probability of their weighted Jaccard similarity.  Points are drawn in order of
 time and only up to the time by which all registers are met.
 
-Signatures are banded, each bucket's members are compared with a leader drawn
+Signatures are banded, each bucket's members are compared with leaders drawn
 anew in every round, and a pair counts only if the bags themselves overlap by
 ``SIMILAR``.  Rounds go on while they join classes, so a bucket of any size costs
 a number of comparisons in proportion to its members.
@@ -32,6 +32,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
+LEADERS = 4  # of each bucket and round, after the first round
 BROADCAST_PAIRS = 1_000_000  # two ids each, 16 MB
 
 
@@ -121,48 +122,61 @@ def bag_overlap(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (u, v) whose texts are alike."""
+    """The pairs (u, v, ...) whose texts are alike."""
     small = pairs.count() <= BROADCAST_PAIRS
     hint = F.broadcast if small else (lambda x: x)
-    left = docs.join(hint(pairs), F.col("doc_id") == F.col("u")).select("u", "v", F.col("text").alias("a"))
+    left = docs.join(hint(pairs), F.col("doc_id") == F.col("u")).select(*pairs.columns, F.col("text").alias("a"))
     right = docs.join(hint(pairs.select("v").distinct()), F.col("doc_id") == F.col("v")).select("v", F.col("text").alias("b"))
-    return left.join(right, "v").where(F.arrow_udf(bag_overlap, "double")("a", "b") >= SIMILAR).select("u", "v")
+    return left.join(right, "v").where(F.arrow_udf(bag_overlap, "double")("a", "b") >= SIMILAR).select(*pairs.columns)
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes after joining those that ``links`` (low, high) connect; only the classes linked enter the graph."""
+    linked = links.select(F.col("low").alias("u"), F.col("high").alias("v")).distinct()
+    joined = connected_components(linked, linked.select(F.col("u").alias("node"))).select(
+        F.col("node").alias("component"), F.col("component").alias("into"))
+    return cut_lineage(classes.join(joined, "component", "left").select("node", F.coalesce("into", "component").alias("component")))
 
 
 def near_copy_classes(df: DataFrame) -> DataFrame:
     """(doc_id, class_id): class_id is the smallest doc_id among the text's near copies."""
     docs = df.where("doc_id is not null").select("doc_id", "text")
     signed = cut_lineage(sign(docs))
-    firsts = signed.groupBy("words_md5").agg(F.min("doc_id").alias("first_id"))
-    one = signed.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    buckets = one.dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    # what is joined to a group of any size is written first, so that Spark can split the group
+    firsts = cut_lineage(signed.groupBy("words_md5").agg(F.min(F.struct("doc_id", "bands")).alias("one")).select("words_md5", "one.*"))
+    buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
+    shared = cut_lineage(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"))
     buckets = cut_lineage(buckets.join(shared, "bucket"))
-    nodes = cut_lineage(buckets.select(F.col("doc_id").alias("node")).distinct())
-    classes = nodes.withColumn("component", F.col("node"))
-    links = tested = None
+    classes = buckets.select(F.col("doc_id").alias("node")).distinct().withColumn("component", F.col("node"))
+    tested = None
     for turn in range(1_000_000):
         members = buckets.join(classes, F.col("doc_id") == F.col("node")).select("bucket", "doc_id", "component")
-        leaders = members.groupBy("bucket").agg(
-            F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", "bucket", F.lit(turn))).alias("leader"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        pairs = (members.join(leaders, "bucket").where(F.col("component") != F.col("leader.component"))
-                 .groupBy("doc_id", F.col("leader.doc_id").alias("other")).agg(F.count(F.lit(1)).alias("n")))
+        drawn = [F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", "bucket", F.lit(turn * LEADERS + i)))
+                 for i in range(LEADERS if turn else 1)]
+        leaders = cut_lineage(members.groupBy("bucket").agg(
+            F.array_distinct(F.array(*drawn)).alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").select("bucket", "leaders"))
+        pairs = (members.join(leaders, "bucket").select("doc_id", "component", F.inline("leaders").alias("other", "of"))
+                 .where("component != of")
+                 .groupBy("doc_id", "other").agg(F.count(F.lit(1)).alias("n"), F.min(F.least("component", "of")).alias("low"),
+                                                 F.max(F.greatest("component", "of")).alias("high")))
+        if turn == 0:  # most texts join their class through their closest partner; only then are all others compared
+            pairs = pairs.groupBy("doc_id").agg(F.max(F.struct("n", "other", "low", "high")).alias("best")).select("doc_id", "best.*")
+        chosen = pairs.select(F.greatest("doc_id", "other").alias("u"), F.least("doc_id", "other").alias("v"), "low", "high").distinct()
         if tested is not None:
-            pairs = pairs.join(tested, (F.least("doc_id", "other") == F.col("v")) & (F.greatest("doc_id", "other") == F.col("u")), "left_anti")
-        # most texts join their class through their closest partner; only then are all others compared
-        best = pairs if turn else pairs.groupBy("doc_id").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
-        chosen = cut_lineage(best.select(F.greatest("doc_id", "other").alias("u"), F.least("doc_id", "other").alias("v")).distinct())
+            chosen = chosen.join(tested, ["u", "v"], "left_anti")
+        chosen = cut_lineage(chosen)
         if chosen.isEmpty():
             break
         found = cut_lineage(_verified(docs, chosen))
-        tested = chosen if tested is None else tested.unionByName(chosen)
-        if found.isEmpty() and turn:
+        tested = chosen.select("u", "v") if tested is None else tested.unionByName(chosen.select("u", "v"))
+        if not found.isEmpty():
+            classes = _merged(classes, found)
+        elif turn:
             break
-        links = found if links is None else links.unionByName(found)
-        classes = cut_lineage(connected_components(links, nodes))
-    return (signed.join(firsts, "words_md5").join(classes, F.col("first_id") == F.col("node"), "left")
-            .select("doc_id", F.coalesce("component", "first_id").alias("class_id")))
+    named = cut_lineage(firsts.join(classes, F.col("doc_id") == F.col("node"), "left")
+                        .select("words_md5", F.coalesce("component", "doc_id").alias("class_id")))
+    return signed.join(named, "words_md5").select("doc_id", "class_id")
 
 
 def run_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
