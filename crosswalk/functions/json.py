@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 # as its JSON text; JSON null and absence give NULL.
 CROSSREF_SCHEMA = "struct<message:struct<title:string,publisher:string>>"
 
-# Nodes of a registry JSON-LD record: their @id and the two title fields.
-REGISTRY_SCHEMA = ("struct<`@graph`:array<struct<`@id`:string,"
-                   "mainTitle:variant,name:variant>>>")
+# Nodes of a registry JSON-LD record.  Each is read on its own terms, so one
+# that is no object does not hide the others.
+REGISTRY_SCHEMA = "struct<`@graph`:array<variant>>"
 
 # One page of the journal catalog API.  ``id`` is read as text, so a JSON
 # number 10 becomes '10'.
 CATALOG_RECORD = "struct<id:string,issn_l:string,issns:array<string>>"
 CATALOG_PAGE_SCHEMA = (f"struct<pagination:struct<page:bigint,pages:bigint>,"
                        f"results:array<{CATALOG_RECORD}>>")
-CATALOG_DOCUMENT_SCHEMA = f"struct<journals:array<{CATALOG_RECORD}>>"
+
+# A text that holds one flat JSON array and nothing else.
+_ONE_ARRAY = r'^\s*\[(?:[^"\[\]]|"(?:[^"\\]|\\.)*+")*+\]\s*\z'
 
 # Registry node ids name an ISSN as this prefix followed by the ISSN.
 REGISTRY_ISSN_PREFIX = "resource/ISSN/"
@@ -41,6 +43,17 @@ def parse_json_text(text, schema: str, strict: bool = False) -> Column:
     return F.from_json(_c(text), schema, options)
 
 
+def json_strings(text) -> Column:
+    """The elements of a flat JSON array as text; NULL for NULL.
+
+    Any other text and an array with a null element fail the job.
+    """
+    t = _c(text)
+    items = F.parse_json(t).cast("array<string>")
+    whole = t.isNull() | (t.rlike(_ONE_ARRAY) & ~F.exists(items, lambda i: i.isNull()))
+    return F.when(whole, items).otherwise(F.raise_error(F.concat(F.lit("not a JSON array of texts: "), t)))
+
+
 def json_child(doc, path: str) -> Column:
     """A field of a VARIANT as VARIANT (NULL when missing)."""
     return F.try_variant_get(_c(doc), path, "variant")

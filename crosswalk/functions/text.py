@@ -42,11 +42,6 @@ def clean_value(text) -> Column:
     return strip_control_chars(trim_quotes(text))
 
 
-def matches_ci(text, pattern: str) -> Column:
-    """Unanchored case-insensitive regular-expression match (NULL stays NULL)."""
-    return _c(text).rlike("(?i)" + pattern)
-
-
 def contains_ci(text, needle: str) -> Column:
     """True when ``text`` contains ``needle`` ignoring case; NULL for NULL."""
     return F.lower(_c(text)).contains(needle.lower())
@@ -57,14 +52,11 @@ def prefixed_id(prefix: str, key) -> Column:
     return F.concat(F.lit(prefix), _c(key))
 
 
-def first_non_null(*columns) -> Column:
-    """The first non-NULL value by rank; an empty string counts as a value."""
-    return F.coalesce(*[_c(c) for c in columns])
-
-
 def normalize_title(text) -> Column:
     """Lower case, runs of Unicode white space collapsed to one space, ends trimmed."""
-    collapsed = F.regexp_replace(F.lower(_c(text)), r"(?U)\s+", " ")
+    # the two letters whose lower case depends on their place or takes two characters
+    lower = F.lower(F.translate(_c(text), "\u03a3\u0130", "\u03c3i"))
+    collapsed = F.regexp_replace(lower, r"(?U)\s+", " ")
     return F.regexp_replace(collapsed, r"^ | $", "")
 
 

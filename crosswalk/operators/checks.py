@@ -57,12 +57,6 @@ def require_unique_key(df: DataFrame, key: str, table: str = "input") -> KeyChec
     return check
 
 
-def require_no_nulls(df: DataFrame, column: str, table: str = "input") -> None:
-    """Raise when ``column`` holds a NULL anywhere in ``df``."""
-    if df.where(F.col(column).isNull()).limit(1).count():
-        raise DataCheckError(f"{table}.{column} holds NULL; the load is refused")
-
-
 def require_min_rows(n_rows: int, minimum: int, what: str) -> int:
     """Refuse a truncated feed: ``n_rows`` must be at least ``minimum``."""
     if n_rows < minimum:

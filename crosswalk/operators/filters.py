@@ -23,16 +23,6 @@ def conform(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None
     return df.select(*cols)
 
 
-def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` is not NULL."""
-    return df.where(F.col(key).isNotNull())
-
-
-def drop_merged(df: DataFrame, pointer: str = "merge_into_id") -> DataFrame:
-    """Records not merged into another record; the pointer is not followed."""
-    return df.where(F.col(pointer).isNull())
-
-
 def delete_matching(df: DataFrame, predicate: Column) -> DataFrame:
     """Remove rows where ``predicate`` is true; a NULL predicate keeps the row."""
     return df.where(~F.coalesce(predicate, F.lit(False)))

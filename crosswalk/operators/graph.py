@@ -10,7 +10,8 @@ Connected components use the large-star / small-star alternation of Kiveris
 et al., "Connected Components in MapReduce and Beyond" (SoCC 2014), which
 needs O(log^2 n) rounds whatever the graph's diameter.  A hub node does not
 overload one task: its minimum is a partial aggregate and its edges are joined
-to that one value, a join AQE splits when one key is hot.
+to that one value.  The minima are written first, because AQE splits a hot key
+only in a join whose sides are not aggregates on that key.
 
 Pointer walks use pointer doubling: after round r every node knows where
 2**r steps lead, so a chain of length L resolves in log2(L) rounds.
@@ -31,14 +32,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    low = cut_lineage(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return (both.join(low, "u").where(F.col("v") > F.col("u"))
                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     directed = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = directed.groupBy("u").agg(F.min("v").alias("m"))
+    low = cut_lineage(directed.groupBy("u").agg(F.min("v").alias("m")))
     out = (directed.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
            .unionByName(low.select("u", F.col("m").alias("v"))))
     return out.where(F.col("u") != F.col("v")).distinct()
@@ -81,9 +82,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def walk_to_end(links: DataFrame) -> DataFrame:
     """Follow ``links`` (node -> nxt, one row per node) from every linked node.
 
-    A node without a ``links`` row ends a walk.  Returns (node, end, steps):
-    the node where the walk ends and the number of links followed, or NULL
-    end and NULL steps when the walk never ends (it runs into a cycle).
+    A node without a ``links`` row ends a walk.  Returns (node, end, steps,
+    cycle): the node where the walk ends and the number of links followed.  A
+    walk that never ends has NULL in both, and in ``cycle`` a node of the cycle
+    it runs into; together such walks name every node of their cycles.
     """
     jump = cut_lineage(links.where(F.col("node").isNotNull())
                      .select("node", "nxt", F.lit(1).cast("long").alias("d")))
@@ -107,4 +109,5 @@ def walk_to_end(links: DataFrame) -> DataFrame:
     looping = F.col("__open").isNotNull()
     return out.select("node",
                       F.when(looping, F.lit(None)).otherwise(F.col("nxt")).alias("end"),
-                      F.when(looping, F.lit(None)).otherwise(F.col("d")).alias("steps"))
+                      F.when(looping, F.lit(None)).otherwise(F.col("d")).alias("steps"),
+                      F.when(looping, F.col("nxt")).alias("cycle"))

@@ -37,18 +37,6 @@ def resolve_claims(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return df.groupBy(key).agg(*[F.max(c).alias(c) for c in columns])
 
 
-def latest_by(df: DataFrame, keys: list[str], order: list[str],
-              values: list[str]) -> DataFrame:
-    """Per group, the ``values`` of the row with the greatest ``order`` tuple.
-
-    Built on ``max_by`` over a struct, which merges partial results, so a skewed
-    group needs no single task to hold all its rows.
-    """
-    ordering = F.struct(*[F.col(c) for c in order])
-    picked = F.max_by(F.struct(*[F.col(c) for c in values]), ordering)
-    return df.groupBy(*keys).agg(picked.alias("__picked")).select(*keys, "__picked.*")
-
-
 def min_candidates(df: DataFrame, key: str, columns: list[str], out: str = "pick") -> DataFrame:
     """Per key, the minimum of each candidate column and the first non-NULL minimum.
 

@@ -81,13 +81,6 @@ def insert_missing(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return target.unionByName(new_rows)
 
 
-def left_enrich(base: DataFrame, lookup: DataFrame, key: str,
-                lookup_rows: int | None = None, prefix: str = "") -> DataFrame:
-    """Attach ``lookup``'s columns to every ``base`` row (unique lookup keys)."""
-    side = lookup if not prefix else _prefixed(lookup, key, prefix)
-    return base.join(broadcast_if_small(side, lookup_rows), key, "left")
-
-
 def precedence_merge(layers: list[DataFrame], key: str, values: list[str]) -> DataFrame:
     """Merge keyed layers, later layers winning whole, in one shuffle.
 

@@ -24,7 +24,7 @@ from crosswalk.plans.payloads import SOURCE_COLUMNS, usable
 from crosswalk.session import fresh_folder
 from crosswalk.sources.delimited import write_csv
 from crosswalk.sources.snapshots import SnapshotStore
-from crosswalk.sources.tables import JOURNAL_COLUMNS, MAP_SCHEMA, SCHEMAS, Tables
+from crosswalk.sources.tables import JOURNAL_COLUMNS, MAP_SCHEMA, SCHEMAS, Tables, table_path
 
 
 def journal_updates(inuse: DataFrame, issn_map: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -107,47 +107,43 @@ def run_catalog_refresh(spark: SparkSession, base_dir: str, store: SnapshotStore
                         stop_after: str | None = None) -> DataFrame:
     """Run (or resume) a full refresh into ``store`` and return the committed journal table.
 
-    Stages: ``map`` (the refreshed main map) and ``journal`` (membership,
-    newest payloads and resolved metadata).  A stage already recorded for
-    ``run_id`` is read back instead of recomputed.  ``stop_after`` ends the
-    run after that stage without committing, which is how an operator pauses
-    a long refresh.
+    Stages: ``issn_to_issnl`` (the refreshed main map) and ``journal``
+    (membership, newest payloads and resolved metadata).  A stage already
+    recorded for ``run_id`` is read back instead of recomputed, and the commit
+    publishes the stage folders themselves.  ``stop_after`` ends the run after
+    that stage without committing, which is how an operator pauses a long
+    refresh.
 
     The run starts from the store's last committed map and journal table when
     there are any (the previous refresh's outputs), else from the folder's
-    ``issnl_current`` and ``journal``.  The journal-side checks run first; the
-    feed and the corrections are checked by the map stage itself, from the
-    aggregation that builds the map and before its output is written.
+    ``issnl_current`` and ``journal``; resumed, it keeps to those it started
+    from.  The journal-side checks run first; the feed and the corrections are
+    checked by the map stage itself, before its output is written.
     """
     t = Tables(spark, base_dir)
     if min_lines is None:
         min_lines = configured_minimum(spark, "registry_lines")
-    committed = store.committed_paths()
-    current = (spark.read.schema(MAP_SCHEMA).parquet(committed["issn_to_issnl"])
-               if "issn_to_issnl" in committed else t.issnl_current)
-    journal = (spark.read.schema(SCHEMAS["journal"]).parquet(committed["journal"])
-               if "journal" in committed else t.journal)
+    run_id = run_id or store.new_run_id()
+    start = store.start(run_id, {"issn_to_issnl": table_path(base_dir, "issnl_current"),
+                                 "journal": table_path(base_dir, "journal")})
+    current = spark.read.schema(MAP_SCHEMA).parquet(start["issn_to_issnl"])
+    journal = spark.read.schema(SCHEMAS["journal"]).parquet(start["journal"])
     require_unique_key(journal, "issn_l", "journal")
     require_unique_key(t.journal_manual, "issn_l", "journal_manual")
-    run_id = run_id or store.new_run_id()
     done: dict[str, DataFrame] = {}
     stages = [
-        ("map", lambda: refresh_issn_map(current, t.issnl_feed, t.issnl_manual, min_lines)),
+        ("issn_to_issnl", lambda: refresh_issn_map(current, t.issnl_feed, t.issnl_manual, min_lines)),
         ("journal", lambda: resolve_journal_metadata(
-            refresh_journal_rows(journal, t.inuse_pairs, done["map"], t.journal_payloads),
+            refresh_journal_rows(journal, t.inuse_pairs, done["issn_to_issnl"], t.journal_payloads),
             t.journal_manual)),
     ]
     for name, build in stages:
         done[name] = store.stage(run_id, name, build)
         if name == stop_after:
             return done[name]
-    map_path = store.write("issn_to_issnl", done["map"], run_id)
-    csv_path = write_csv(spark.read.schema(MAP_SCHEMA).parquet(map_path),
-                         f"{store.root}/exports/issn_to_issnl/{run_id}")
-    journal_path = store.write("journal", done["journal"].select(*JOURNAL_COLUMNS), run_id)
-    store.commit(run_id, {"issn_to_issnl": map_path, "issn_to_issnl_csv": csv_path,
-                          "journal": journal_path})
-    return spark.read.schema(SCHEMAS["journal"]).parquet(journal_path)
+    store.commit_stages(run_id, lambda: {"issn_to_issnl_csv": write_csv(
+        done["issn_to_issnl"], f"{store.root}/exports/issn_to_issnl/{store.new_run_id()}")})
+    return done["journal"]
 
 
 def journal_snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -200,5 +196,5 @@ def run_resume_interrupted_refresh(spark: SparkSession, base_dir: str,
     """
     store = SnapshotStore(spark, out_root or fresh_folder(spark, "catalog"))
     run_id = store.new_run_id()
-    run_catalog_refresh(spark, base_dir, store, run_id=run_id, stop_after="map")
+    run_catalog_refresh(spark, base_dir, store, run_id=run_id, stop_after="issn_to_issnl")
     return run_catalog_refresh(spark, base_dir, store, run_id=run_id)

@@ -46,16 +46,19 @@ def available_reference_sql() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def publish(spark: SparkSession, outputs: dict[str, DataFrame], out_root: str | None = None,
-            purpose: str = "catalog") -> dict[str, DataFrame]:
+def open_store(spark: SparkSession, out_root: str | None = None, purpose: str = "catalog") -> SnapshotStore:
+    """The store at ``out_root``, which jobs share; without one, a new store for this run alone."""
+    return SnapshotStore(spark, out_root or fresh_folder(spark, purpose))
+
+
+def publish(store: SnapshotStore, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write each output as a fresh snapshot and commit them all together.
 
     Nothing is visible until the single commit record lands; a failure before
     it leaves only unreferenced folders.  Returns the committed snapshots.
     """
-    store = SnapshotStore(spark, out_root or fresh_folder(spark, purpose))
     run_id = store.new_run_id()
     paths = {name: store.write(name, df, run_id) for name, df in outputs.items()}
     store.commit(run_id, paths)
-    return {name: spark.read.schema(outputs[name].schema).parquet(path)
+    return {name: store.spark.read.schema(outputs[name].schema).parquet(path)
             for name, path in paths.items()}

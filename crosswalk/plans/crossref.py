@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from crosswalk.operators.checks import require_unique_key
 from crosswalk.operators.merge import insert_missing
-from crosswalk.session import fresh_folder
-from crosswalk.sources.snapshots import SnapshotStore
+from crosswalk.plans.common import open_store
 from crosswalk.sources.tables import ISSN_SET_SCHEMA, Tables
 
 
@@ -63,16 +62,18 @@ def run_sync_crossref_issns(spark: SparkSession, base_dir: str,
     """Append the export's unseen ISSNs to the known set as a new committed part.
 
     Known rows are never rewritten; the set is the known table plus every
-    committed part.
+    committed part, so the same export adds nothing the second time.
     """
     t = Tables(spark, base_dir)
     require_unique_key(t.crossref_issn_export, "issn", "crossref_issn_export")
     known = t.crossref_issn.select("issn")
-    unseen = t.crossref_issn_export.select("issn").join(known, "issn", "left_anti")
-    store = SnapshotStore(spark, out_root or fresh_folder(spark, "crossref"))
+    store = open_store(spark, out_root, "crossref")
+    parts = store.read_parts("crossref_issn", ISSN_SET_SCHEMA)
+    seen = known if parts is None else known.unionByName(parts)
+    unseen = t.crossref_issn_export.select("issn").join(seen, "issn", "left_anti")
     run_id = store.new_run_id()
     store.commit(run_id, {"crossref_issn": store.append("crossref_issn", unseen, run_id)})
-    return known.unionByName(store.read_parts("crossref_issn", ISSN_SET_SCHEMA))
+    return insert_missing(known, store.read_parts("crossref_issn", ISSN_SET_SCHEMA), "issn")
 
 
 def run_crossref_issns_added(spark: SparkSession, base_dir: str) -> DataFrame:

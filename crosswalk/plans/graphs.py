@@ -121,11 +121,11 @@ def issnl_chain_roots(issn_map: DataFrame) -> DataFrame:
 
 def _cycle_steps(links: DataFrame, walked: DataFrame) -> DataFrame:
     """For walks that loop: steps until a node repeats (tail length + cycle length)."""
-    looping = walked.where(F.col("steps").isNull()).select("node")
+    looping = walked.where(F.col("steps").isNull()).select("node", "cycle")
     if looping.limit(1).count() == 0:
         return looping.select("node", F.lit(None).cast("long").alias("cycle_steps"))
-    # nodes on a cycle: linked nodes whose walk loops and that are reached again
-    on_cycle = _cycle_nodes(links, looping)
+    # walks that went on long enough stand on every node of their cycles
+    on_cycle = cut_lineage(looping.select(F.col("cycle").alias("node")).distinct())
     labels = connected_components(
         links.join(on_cycle.select(F.col("node")), "node", "left_semi")
              .select(F.col("node").alias("u"), F.col("nxt").alias("v")),
@@ -141,22 +141,6 @@ def _cycle_steps(links: DataFrame, walked: DataFrame) -> DataFrame:
                  .select("node", (F.col("tail") + F.col("cycle_len")).alias("cycle_steps")))
 
 
-def _cycle_nodes(links: DataFrame, looping: DataFrame) -> DataFrame:
-    """Nodes lying on a cycle among the looping walks' nodes.
-
-    A looping node lies on a cycle exactly when some looping node points to it
-    and it is not only a tail: repeatedly dropping looping nodes that no
-    remaining looping node points to leaves the cycles.
-    """
-    current = cut_lineage(links.join(looping, "node", "left_semi"))
-    while True:
-        pointed = current.select(F.col("nxt").alias("node")).distinct()
-        kept = cut_lineage(current.join(pointed, "node", "left_semi"))
-        if kept.count() == current.count():
-            return kept.select("node")
-        current = kept
-
-
 # -- entry points over a folder of tables -----------------------------------
 
 def _maps(t: Tables):

@@ -15,10 +15,9 @@ from crosswalk.operators.checks import DataCheckError, require_min_rows, require
 from crosswalk.operators.graph import cut_lineage
 from crosswalk.operators.groups import collect_members
 from crosswalk.operators.merge import apply_overrides, precedence_merge, upsert
-from crosswalk.plans.common import REGISTRY_MIN_LINES, configured_minimum
+from crosswalk.plans.common import REGISTRY_MIN_LINES, configured_minimum, open_store
 from crosswalk.session import fresh_folder
 from crosswalk.sources.delimited import scan_csv, write_csv
-from crosswalk.sources.snapshots import SnapshotStore
 from crosswalk.sources.tables import MAP_SCHEMA, Tables
 
 KEY = "issn"
@@ -157,11 +156,11 @@ def run_refresh_issn_map(spark: SparkSession, base_dir: str, out_root: str | Non
     All checks run before the first write; on failure nothing is written.
     Returns the committed snapshot.
     """
-    t = Tables(spark, base_dir)
+    store = open_store(spark, out_root)
+    t = Tables(spark, base_dir, store)
     if min_lines is None:
         min_lines = configured_minimum(spark, "registry_lines")
     new_map = refresh_issn_map(t.issnl_current, t.issnl_feed, t.issnl_manual, min_lines)
-    store = SnapshotStore(spark, out_root or fresh_folder(spark, "catalog"))
     run_id = store.new_run_id()
     path = store.write("issn_to_issnl", new_map, run_id)
     snapshot = spark.read.schema(MAP_SCHEMA).parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crosswalk.operators.checks import require_unique_key
 from crosswalk.operators.groups import collect_all, collect_members, sorted_list
-from crosswalk.plans.common import publish
+from crosswalk.plans.common import open_store, publish
 from crosswalk.sources.tables import JOURNAL_COLUMNS, Tables
 
 KEY = "issn_l"
@@ -91,7 +91,8 @@ def unmapped_inuse_issns(inuse: DataFrame, issn_map: DataFrame) -> DataFrame:
     values = (issn_map.where(F.col(KEY).isNotNull()).select(F.col(KEY).alias("v")).distinct()
               .withColumn("__known", F.lit(True)))
     keys = issn_map.select(F.col("issn").alias("k")).distinct().withColumn("__key", F.lit(True))
-    j = (pairs.join(values, pairs[KEY] == values["v"], "left")
+    # a NULL looks itself up under its ISSN, only to spread such rows: whether it is found is never asked
+    j = (pairs.join(values, F.coalesce(pairs[KEY], pairs["issn"]) == values["v"], "left")
               .join(keys, pairs["issn"] == keys["k"], "left"))
     reason = F.when(F.col(KEY).isNull(), "null_issn_l").otherwise("unknown_issn_l")
     return (j.where(F.col(KEY).isNull() | F.col("__known").isNull())
@@ -141,9 +142,10 @@ def issns_in_several_journals(journal: DataFrame) -> DataFrame:
 def run_refresh_journal_members(spark: SparkSession, base_dir: str,
                                 out_root: str | None = None) -> DataFrame:
     """Refresh membership and write the new journal table as a fresh snapshot."""
-    t = Tables(spark, base_dir)
+    store = open_store(spark, out_root)
+    t = Tables(spark, base_dir, store)
     new = refresh_journal_members(t.journal, t.inuse_pairs, t.issnl_current)
-    return publish(spark, {"journal": new}, out_root)["journal"]
+    return publish(store, {"journal": new})["journal"]
 
 
 def run_inuse_member_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from crosswalk.functions.json import (REGISTRY_ISSN_PREFIX, crossref_fields, first_or_scalar,
-                                      registry_nodes)
+                                      json_child, json_text, registry_nodes)
 from crosswalk.functions.text import (clean_value, contains_ci, normalize_title, prefixed_id,
                                       trim_spaces)
 from crosswalk.operators.checks import require_unique_key
@@ -26,7 +26,7 @@ from crosswalk.operators.filters import delete_matching
 from crosswalk.operators.merge import broadcast_if_small
 from crosswalk.operators.graph import cut_lineage
 from crosswalk.operators.ranking import top_k_with_ties
-from crosswalk.plans.common import publish
+from crosswalk.plans.common import open_store, publish
 from crosswalk.sources.tables import JOURNAL_COLUMNS, Tables
 
 KEY = "issn_l"
@@ -40,9 +40,9 @@ def own_nodes(issn_l: Column, api_raw_issn: Column) -> Column:
     own node, NULL when it has no ``@graph`` array.
     """
     own_id = prefixed_id(REGISTRY_ISSN_PREFIX, issn_l)
-    nodes = F.filter(registry_nodes(api_raw_issn), lambda n: n["@id"] == own_id)
-    return F.transform(nodes, lambda n: F.struct(first_or_scalar(n["mainTitle"]).alias("main_title"),
-                                                 first_or_scalar(n["name"]).alias("name")))
+    nodes = F.filter(registry_nodes(api_raw_issn), lambda n: json_text(n, "$['@id']") == own_id)
+    return F.transform(nodes, lambda n: F.struct(first_or_scalar(json_child(n, "$.mainTitle")).alias("main_title"),
+                                                 first_or_scalar(json_child(n, "$.name")).alias("name")))
 
 
 def with_sources(journal: DataFrame) -> DataFrame:
@@ -174,14 +174,14 @@ def journals_without_title(journal: DataFrame, journal_manual: DataFrame) -> Dat
     return r.select(KEY, F.col("api_raw_crossref").isNotNull().alias("has_crossref"),
                     F.col("api_raw_issn").isNotNull().alias("has_registry"),
                     F.coalesce(F.size("own") > 0, F.lit(False)).alias("has_own_node"),
-                    F.when(F.col("issns").isNotNull(), F.size("issns")).cast("int").alias("n_issns"))
+                    F.array_size("issns").cast("int").alias("n_issns"))
 
 
 def publisher_journal_counts(journal: DataFrame, journal_manual: DataFrame) -> DataFrame:
     r = resolve_journal_metadata(journal, journal_manual)
     return r.groupBy("publisher").agg(
         F.count(F.lit(1)).alias("n_journals"),
-        F.sum(F.coalesce(F.size("issns"), F.lit(0))).cast("bigint").alias("n_issns"))
+        F.sum(F.coalesce(F.array_size("issns"), F.lit(0))).cast("bigint").alias("n_issns"))
 
 
 def top_publishers(journal: DataFrame, journal_manual: DataFrame, k: int = 20) -> DataFrame:
@@ -231,7 +231,9 @@ def run_metadata(spark: SparkSession, base_dir: str,
     The resolution (JSON extraction, manual join) is computed once and
     checkpointed; both outputs are written from it and committed together.
     """
-    r = cut_lineage(resolved(*_jm(spark, base_dir)))
+    store = open_store(spark, out_root)
+    t = Tables(spark, base_dir, store)
+    r = cut_lineage(resolved(t.journal, t.journal_manual))
     kept = r.where(~F.col("purged"))
     journal = kept.select(*[F.col("new_title").alias("title") if c == "title" else
                             F.col("new_publisher").alias("publisher") if c == "publisher" else
@@ -239,7 +241,7 @@ def run_metadata(spark: SparkSession, base_dir: str,
     purged = r.where(F.col("purged")).select(
         KEY, F.col("new_publisher").alias("publisher"),
         F.col("publisher_from_manual").alias("from_manual"))
-    return publish(spark, {"journal": journal, "purged_journals": purged}, out_root)
+    return publish(store, {"journal": journal, "purged_journals": purged})
 
 
 def run_resolve_journal_metadata(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ The log is the largest table and arrives with redelivered copies (same
 fetch_id, identical rows), late rows and one very active journal.  The jobs
 follow three rules:
 
-* picking the newest payload uses ``max_by`` with partial aggregation, so a
-  hot journal sends one candidate per task through the shuffle, and copies
-  need no removal (a maximum is unchanged by duplicates);
+* the newest fetch is picked by its time and id alone, so a hot journal sends
+  one narrow candidate per task through the shuffle; only then are the
+  payloads of the fetches picked looked up;
 * counting distinct fetches works on a narrow projection (ids, times,
   status, a payload-present flag, a payload length or digest), deduplicated
   by fetch_id, so payload text is never shuffled just to be counted;
@@ -46,35 +46,24 @@ def distinct_fetches(payloads: DataFrame, *extra: Column) -> DataFrame:
 
 
 def latest_payloads(payloads: DataFrame) -> DataFrame:
-    """Per (issn_l, source) with a usable fetch: the newest one and the usable-fetch count."""
-    ok = payloads.where(usable())
-    newest = ok.groupBy(*GROUP).agg(
-        F.max_by(F.struct("fetch_id", "fetched_at", "payload"), recency()).alias("n"))
-    counts = (ok.select(*GROUP, "fetch_id").groupBy(*GROUP)
-                .agg(F.count_distinct("fetch_id").alias("n_usable")))
-    return (newest.join(counts, GROUP)
-                  .select(*GROUP, "n.fetch_id", "n.fetched_at", "n.payload", "n_usable"))
-
+    """Per (issn_l, source) with a usable fetch: the newest one and the usable-fetch count.
 
-def newest_per_journal(payloads: DataFrame) -> DataFrame:
-    """Per issn_l: the newest usable payload of each source, side by side."""
+    The newest fetch is chosen on narrow columns; only its payload is then looked up.
+    """
     ok = payloads.where(usable())
-    aggs = [F.max_by("payload", F.when(F.col("source") == src, recency())).alias("new_" + col)
-            for src, col in SOURCE_COLUMNS.items()]
-    return ok.groupBy("issn_l").agg(*aggs)
+    newest = ok.groupBy(*GROUP).agg(F.max(recency()).alias("n"), F.count_distinct("fetch_id").alias("n_usable"))
+    newest = newest.select(*GROUP, "n.fetch_id", "n.fetched_at", "n_usable")
+    found = ok.select(*GROUP, "fetch_id", "payload").join(newest.hint("shuffle_hash"), [*GROUP, "fetch_id"])
+    return found.dropDuplicates(GROUP).select(*GROUP, "fetch_id", "fetched_at", "payload", "n_usable")
 
 
 def attach_latest_payloads(journal: DataFrame, payloads: DataFrame) -> DataFrame:
     """Store each journal's newest usable Crossref and registry records in its api_raw columns."""
-    fresh = newest_per_journal(payloads)
-    j = journal.join(fresh, "issn_l", "left")
-    cols = []
-    for c in JOURNAL_COLUMNS:
-        if c in SOURCE_COLUMNS.values():
-            cols.append(F.coalesce(F.col("new_" + c), F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+    for source, column in SOURCE_COLUMNS.items():
+        newest = latest_payloads(payloads.where(F.col("source") == source))
+        journal = (journal.join(newest.select("issn_l", F.col("payload").alias("__newest")), "issn_l", "left")
+                   .withColumn(column, F.coalesce("__newest", column)).drop("__newest"))
+    return journal.select(*JOURNAL_COLUMNS)
 
 
 def fetch_failures(payloads: DataFrame) -> DataFrame:
@@ -92,20 +81,16 @@ def fetch_failures(payloads: DataFrame) -> DataFrame:
 def payload_versions(payloads: DataFrame) -> DataFrame:
     """Distinct payload texts and changes between consecutive usable fetches.
 
-    Changes are counted on SHA-256 digests of consecutive payloads in
-    (fetched_at, fetch_id) order per journal and source, with the ordered scan
-    split into range segments so the very active journal is spread over many
-    tasks; the distinct count compares the texts themselves.
+    Payloads are compared by their SHA-256 digests, taken before anything is
+    shuffled.  Changes follow (fetched_at, fetch_id) order per journal and
+    source, with the ordered scan split into range segments so the very active
+    journal is spread over many tasks.
     """
-    ok = payloads.where(usable())
-    versions = (ok.select(*GROUP, "payload").groupBy(*GROUP)
-                  .agg(F.count_distinct("payload").alias("n_versions")))
-    f = distinct_fetches(ok, F.sha2("payload", 256).alias("digest"))
+    f = distinct_fetches(payloads.where(usable()), F.sha2("payload", 256).alias("digest"))
     changes = count_changes(f, GROUP, ["fetched_at", "fetch_id"], "digest")
-    span = f.groupBy(*GROUP).agg(F.min("fetched_at").alias("first_at"),
-                                 F.max("fetched_at").alias("last_at"))
-    return (versions.join(changes, GROUP).join(span, GROUP)
-                    .select(*GROUP, "n_versions", "n_changes", "first_at", "last_at"))
+    versions = f.groupBy(*GROUP).agg(F.count_distinct("digest").alias("n_versions"),
+                                     F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
+    return versions.join(changes, GROUP).select(*GROUP, "n_versions", "n_changes", "first_at", "last_at")
 
 
 def late_fetch_rows(payloads: DataFrame, allowance_seconds: int = 24 * 3600) -> DataFrame:
@@ -170,18 +155,14 @@ def payload_coverage(journal: DataFrame, payloads: DataFrame) -> DataFrame:
                    F.max((F.col("source") == s).cast("int")).alias("f_" + s)
                    for s in SOURCE_COLUMNS]))
     j = journal.select("issn_l", *SOURCE_COLUMNS.values()).join(fetched, "issn_l", "left")
-    per_source = []
-    for s, col in SOURCE_COLUMNS.items():
-        stored = F.col(col).isNotNull()
-        got = F.coalesce(F.col("f_" + s), F.lit(0)) == 1
-        per_source.append(F.struct(F.lit(s).alias("source"), stored.alias("stored"),
-                                   got.alias("fetched")))
-    rows = j.select(F.explode(F.array(*per_source)).alias("r")).select("r.*")
-    return rows.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_journals"),
-        F.count(F.when(F.col("stored"), 1)).alias("n_stored"),
-        F.count(F.when(F.col("fetched"), 1)).alias("n_fetched"),
-        F.count(F.when(F.col("stored") | F.col("fetched"), 1)).alias("n_either"))
+
+    def counts(source: str, column: str) -> Column:
+        stored, got = F.col(column).isNotNull(), F.coalesce(F.col("f_" + source), F.lit(0)) == 1
+        return F.struct(F.lit(source).alias("source"), F.count(F.lit(1)).alias("n_journals"),
+                        F.count(F.when(stored, 1)).alias("n_stored"), F.count(F.when(got, 1)).alias("n_fetched"),
+                        F.count(F.when(stored | got, 1)).alias("n_either"))
+    # one row whatever the journal table holds, so an empty one still reports both sources
+    return j.agg(F.array(*[counts(s, c) for s, c in SOURCE_COLUMNS.items()]).alias("r")).select(F.inline("r"))
 
 
 def payload_size_quantiles(payloads: DataFrame, accuracy: int = 10_000) -> DataFrame:

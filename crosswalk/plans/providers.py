@@ -17,18 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crosswalk.functions.json import parse_json_text
+from crosswalk.functions.json import json_strings
 from crosswalk.operators.checks import DataCheckError, require_min_rows, require_unique_key
-from crosswalk.operators.graph import cut_lineage
 from crosswalk.operators.groups import collect_members, resolve_claims
 from crosswalk.operators.merge import upsert
 from crosswalk.plans.common import (CATALOG_MIN_JOURNALS, SOURCE_MIN_PAIRS,
-                                    configured_minimum, publish)
+                                    configured_minimum, open_store)
 from crosswalk.session import fresh_folder
 from crosswalk.sources.delimited import scan_csv, write_csv
-from crosswalk.sources.json_pages import (document_records, page_records, read_json_document,
-                                         write_json_document)
-from crosswalk.sources.tables import Tables
+from crosswalk.sources.json_pages import page_records
+from crosswalk.sources.tables import SCHEMAS, Tables, table_path
 
 CLAIM_SCHEMA = T.StructType([T.StructField("issn", T.StringType()),
                              T.StructField("issn_l", T.StringType()),
@@ -48,7 +46,7 @@ def explode_source_claims(source_journal: DataFrame) -> DataFrame:
     ``issns`` is JSON text; invalid JSON fails the job.  The record's own
     ``issn`` column is the claimed ISSN-L, never the listed element.
     """
-    listed = parse_json_text("issns", "array<string>", strict=True)
+    listed = json_strings("issns")
     return unmerged(source_journal).select(
         F.explode(listed).alias("issn"), F.col("issn").alias("issn_l"), "journal_id")
 
@@ -102,7 +100,7 @@ def merged_source_records(source_journal: DataFrame) -> DataFrame:
                                     F.lit(True).alias("t_exists"),
                                     F.col("merge_into_id").isNotNull().alias("t_merged"))
     base = merged.select("journal_id", "merge_into_id").join(targets, "merge_into_id", "left")
-    listed = parse_json_text("issns", "array<string>", strict=True)
+    listed = json_strings("issns")
     elements = merged.select("journal_id", F.explode(listed).alias("issn"))
     kept = explode_source_claims(source_journal).select("issn").distinct()
     lost = (elements.join(kept, "issn", "left_anti")
@@ -203,7 +201,7 @@ def stale_journal_lists(journal: DataFrame, main: DataFrame, source_map: DataFra
     values = (_tagged_maps(main, source_map, catalog_map).where(F.col("issn_l").isNotNull())
               .select("issn_l").distinct())
     return (journal.join(values, "issn_l", "left_anti")
-                   .select("issn_l", F.size("issns").cast("int").alias("n_issns")))
+                   .select("issn_l", F.array_size("issns").cast("int").alias("n_issns")))
 
 
 # -- entry points over a folder of tables -----------------------------------
@@ -220,15 +218,28 @@ def run_explode_source_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return explode_source_claims(Tables(spark, base_dir).source_journal)
 
 
-def run_source_sync(spark: SparkSession, base_dir: str,
-                    out_root: str | None = None) -> dict[str, DataFrame]:
-    """Rebuild the source map, upsert its lists, commit map and journal together."""
-    t = Tables(spark, base_dir)
-    # settled once, then read by the check, the upsert and the write
-    provider_map = cut_lineage(sync_source_map(t.source_journal,
-                                               configured_minimum(spark, "source_pairs")))
-    journal = journals_from_map(t.journal, provider_map, "source map")
-    return publish(spark, {"source_issn_to_issnl": provider_map, "journal": journal}, out_root)
+def _sync(spark: SparkSession, base_dir: str, out_root: str | None, run_id: str | None, table: str,
+          build, stop_after: str | None) -> dict[str, DataFrame]:
+    """Rebuild provider map ``table``, upsert its lists, commit map and journal together.
+
+    Started again with its run id, a stopped sync goes on from the stages it finished.
+    """
+    store = open_store(spark, out_root)
+    run_id = run_id or store.new_run_id()
+    start = store.start(run_id, {"journal": table_path(base_dir, "journal")})
+    journal = spark.read.schema(SCHEMAS["journal"]).parquet(start["journal"])
+    done = {table: store.stage(run_id, table, build)}
+    if stop_after != table:
+        done["journal"] = store.stage(run_id, "journal", lambda: journals_from_map(journal, done[table], table))
+        store.commit_stages(run_id)
+    return done
+
+
+def run_source_sync(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                    run_id: str | None = None, stop_after: str | None = None) -> dict[str, DataFrame]:
+    """Sync the second database's map and the journal lists it supplies."""
+    return _sync(spark, base_dir, out_root, run_id, "source_issn_to_issnl", lambda: sync_source_map(
+        Tables(spark, base_dir).source_journal, configured_minimum(spark, "source_pairs")), stop_after)
 
 
 def run_sync_source_map(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,14 +250,11 @@ def run_sync_source_journals(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_source_sync(spark, base_dir)["journal"]
 
 
-def run_catalog_sync(spark: SparkSession, base_dir: str,
-                     out_root: str | None = None) -> dict[str, DataFrame]:
-    """Rebuild the catalog map, upsert its lists, commit map and journal together."""
-    t = Tables(spark, base_dir)
-    provider_map = cut_lineage(sync_catalog_map(t.catalog_pages,
-                                                configured_minimum(spark, "catalog_journals")))
-    journal = journals_from_map(t.journal, provider_map, "catalog map")
-    return publish(spark, {"catalog_issn_to_issnl": provider_map, "journal": journal}, out_root)
+def run_catalog_sync(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                     run_id: str | None = None, stop_after: str | None = None) -> dict[str, DataFrame]:
+    """Sync the catalog API's map and the journal lists it supplies."""
+    return _sync(spark, base_dir, out_root, run_id, "catalog_issn_to_issnl", lambda: sync_catalog_map(
+        Tables(spark, base_dir).catalog_pages, configured_minimum(spark, "catalog_journals")), stop_after)
 
 
 def run_sync_catalog_map(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -297,27 +305,3 @@ def run_export_source_claims_csv(spark: SparkSession, base_dir: str,
     folder = f"{out_root or fresh_folder(spark, 'export')}/source_claims_csv"
     write_csv(claims, folder, header=False)
     return scan_csv(spark, folder, CLAIM_SCHEMA, header=False, multiline=True)
-
-
-def run_catalog_document_records(spark: SparkSession, base_dir: str,
-                                 out_root: str | None = None,
-                                 min_journals: int | None = None) -> DataFrame:
-    """Merge the pages into one ``{"journals": [...]}`` document, check its size, expand it.
-
-    The document form exists for tools that take the catalog as one file; it
-    is read by a single task, so large catalogs should use the pages directly.
-    """
-    pages = Tables(spark, base_dir).catalog_pages
-    ordered = pages.select("page_no", F.posexplode(
-        parse_json_text("body", "struct<results:array<struct<id:string,issn_l:string,"
-                                "issns:array<string>>>>")["results"]).alias("pos", "r"))
-    ordered = ordered.select("page_no", "pos", F.col("r.id").alias("catalog_id"),
-                             F.col("r.issn_l").alias("issn_l"), F.col("r.issns").alias("issns"))
-    folder = f"{out_root or fresh_folder(spark, 'export')}/catalog_document"
-    write_json_document(ordered, ["page_no", "pos"], folder)
-    doc = read_json_document(spark, folder)
-    if min_journals is None:
-        min_journals = configured_minimum(spark, "catalog_journals")
-    n = doc.agg(F.sum(F.coalesce(F.size("journals"), F.lit(0)))).first()[0] or 0
-    require_min_rows(int(n), min_journals, "catalog document journals")
-    return document_records(doc)

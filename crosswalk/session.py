@@ -2,8 +2,8 @@
 
 Jobs that write intermediate files (snapshots, exports, lineage cuts) write
 them under the folder the cluster names in ``spark.checkpoint.dir``.  That
-folder must be on shared storage (HDFS, object store) on a cluster; the
-library never invents a machine-local folder on its own.
+folder must be on shared storage (HDFS, object store) on a cluster; only a
+session on one machine may do without the setting.
 """
 
 from __future__ import annotations

@@ -2,19 +2,15 @@
 
 The API serves 100 records a page.  Each page body is parsed with a declared
 schema and its ``results`` array is expanded in the same task, so reading the
-catalog is one parallel scan with no shuffle.  The merged single-document
-form ``{"journals": [...]}`` is supported for compatibility, but a single
-JSON document is read by one task; prefer the pages.
+catalog is one parallel scan with no shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from crosswalk.functions.json import (CATALOG_DOCUMENT_SCHEMA, CATALOG_PAGE_SCHEMA,
-                                      parse_json_text)
+from crosswalk.functions.json import CATALOG_PAGE_SCHEMA, parse_json_text
 
 RECORD_COLUMNS = ["catalog_id", "issn_l", "issns"]
 
@@ -38,54 +34,3 @@ def scan_json_pages(spark: SparkSession, folder: str,
     text = (spark.read.option("pathGlobFilter", glob)
             .text(folder, wholetext=True).withColumnRenamed("value", "body"))
     return page_records(text)
-
-
-def write_json_document(records: DataFrame, order: list[str], path: str,
-                        array_field: str = "journals") -> str:
-    """Write records as one JSON document ``{"<array_field>": [...]}``.
-
-    Each record is serialised by ``to_json`` in parallel; the first record in
-    ``order`` is found with a global ``min`` (partial aggregation, no single
-    task holds the records; one key reaches the driver) and every other record gets a leading comma.  The
-    sorted lines are then written as one file, which the single-document
-    format requires: that last step streams the lines through one writer.
-    """
-    spark = records.sparkSession
-    ordering = F.struct(*[F.col(c) for c in order])
-    keyed = records.select(ordering.alias("__o"),
-                           F.to_json(F.struct(F.col("catalog_id").alias("id"), "issn_l",
-                                              "issns")).alias("__j"))
-    first = keyed.agg(F.min("__o").alias("m")).first()["m"]
-    is_first = F.lit(False)
-    if first is not None:
-        is_first = F.col("__o") == F.struct(*[F.lit(first[c]).alias(c) for c in order])
-    lines = keyed.select(F.lit(1).alias("__part"), F.col("__o"),
-                         F.when(is_first, F.col("__j"))
-                          .otherwise(F.concat(F.lit(","), F.col("__j"))).alias("value"))
-    ends = spark.createDataFrame(
-        [(0, '{"%s": [' % array_field), (2, "]}")], "__part int, value string")
-    doc = ends.select("__part", F.lit(None).cast(lines.schema["__o"].dataType).alias("__o"),
-                      "value").unionByName(lines)
-    (doc.orderBy("__part", "__o").select("value").coalesce(1)
-        .write.mode("errorifexists").text(path))
-    return path
-
-
-def read_json_document(spark: SparkSession, path: str,
-                       schema: str = CATALOG_DOCUMENT_SCHEMA) -> DataFrame:
-    """Read merged JSON documents (one row per file) with a declared schema."""
-    return spark.read.schema(T._parse_datatype_string(schema)).option("multiLine", True).json(path)
-
-
-def document_records(doc: DataFrame, array_field: str = "journals") -> DataFrame:
-    """Expand a document's array into catalog records."""
-    rec = doc.select(F.explode(array_field).alias("__r"))
-    return rec.select(F.col("__r.id").alias("catalog_id"),
-                      F.col("__r.issn_l").alias("issn_l"), F.col("__r.issns").alias("issns"))
-
-
-def scan_json_document(spark: SparkSession, path: str,
-                       schema: str = CATALOG_DOCUMENT_SCHEMA,
-                       array_field: str = "journals") -> DataFrame:
-    """Read one merged JSON document and expand its array into records."""
-    return document_records(read_json_document(spark, path, schema), array_field)

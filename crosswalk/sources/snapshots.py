@@ -11,7 +11,8 @@ latest commit; folders of runs that never committed are ignored.
 
 Stage outputs of a run can also be recorded in ``<root>/_stages`` so that a
 run stopped midway resumes from its finished stages instead of recomputing
-them (see :meth:`SnapshotStore.stage`).
+them (see :meth:`SnapshotStore.stage`).  ``<root>/_starts`` keeps which folders
+each such run started from, so a resumed run never mixes two versions.
 """
 
 from __future__ import annotations
@@ -52,6 +53,25 @@ class SnapshotStore:
         (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
              .write.mode("append").json(f"{self.root}/{name}"))
 
+    def recorded(self, name: str, run_id: str) -> dict[str, str]:
+        """The paths that log ``name`` (_starts, _stages or _commits) holds for one run."""
+        log = self._read_log(name)
+        if log is None:
+            return {}
+        return {r["table_name"]: r["path"] for r in log.where(F.col("run_id") == run_id).orderBy("seq").collect()}
+
+    def start(self, run_id: str, initial: dict[str, str]) -> dict[str, str]:
+        """The folders run ``run_id`` works on: the last committed ones, or ``initial`` where there are none.
+
+        They are recorded, so a run started again gets the same ones.
+        """
+        begun = self.recorded("_starts", run_id)
+        if not begun:
+            committed = self.committed_paths()
+            begun = {table: committed.get(table, path) for table, path in initial.items()}
+            self._append_log("_starts", run_id, begun)
+        return begun
+
     # -- writes ------------------------------------------------------------
     def write(self, table: str, df: DataFrame, run_id: str) -> str:
         """Write ``df`` as a new snapshot folder of ``table``; nothing is published yet."""
@@ -63,6 +83,11 @@ class SnapshotStore:
         """Publish all ``paths`` of one run together."""
         self._append_log("_commits", run_id, paths)
 
+    def commit_stages(self, run_id: str, export=dict) -> None:
+        """Publish the stage folders of a run, with the paths that ``export()`` writes; at most once per run."""
+        if not self.recorded("_commits", run_id):
+            self.commit(run_id, self.recorded("_stages", run_id) | export())
+
     def append(self, table: str, df: DataFrame, run_id: str) -> str:
         """Write ``df`` as a new part of append-only ``table``; visible once committed.
 
@@ -78,12 +103,9 @@ class SnapshotStore:
         A finished stage is read back from its recorded folder, which also cuts
         the lineage of everything downstream.
         """
-        log = self._read_log("_stages")
-        if log is not None:
-            hit = (log.where((F.col("run_id") == run_id) & (F.col("table_name") == name))
-                      .select("path").limit(1).collect())
-            if hit:
-                return self.spark.read.parquet(hit[0]["path"])
+        finished = self.recorded("_stages", run_id)
+        if name in finished:
+            return self.spark.read.parquet(finished[name])
         path = f"{self.root}/stages/{run_id}/{name}-{uuid.uuid4().hex[:8]}"
         build().write.mode("errorifexists").parquet(path)
         self._append_log("_stages", run_id, {name: path})

@@ -67,6 +67,10 @@ SCHEMAS: dict[str, T.StructType] = {
 JOURNAL_COLUMNS = [f.name for f in SCHEMAS["journal"].fields]
 
 
+# Tables that jobs rewrite, and the name each has in a snapshot store.
+REWRITTEN = {"issnl_current": "issn_to_issnl", "journal": "journal"}
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -77,13 +81,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).journal``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, d).journal``.
+
+    With a snapshot ``store``, tables that jobs rewrite come from its last commit, where it has them.
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, store=None):
         self.spark = spark
         self.base_dir = base_dir
+        self.committed = store.committed_paths() if store is not None else {}
 
     def __getattr__(self, name: str) -> DataFrame:
+        if REWRITTEN.get(name) in self.committed:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.committed[REWRITTEN[name]])
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)

@@ -11,10 +11,6 @@ from crosswalk.functions.json import parse_json_text, CATALOG_PAGE_SCHEMA
 from crosswalk.sources.snapshots import SnapshotStore
 from crosswalk.sources.tables import SCHEMAS
 
-# Rows may land up to ten days after they were fetched; the margin covers
-# landing times that run a little past that.
-LATE_ALLOWANCE = "11 days"
-
 
 def upsert_batches(store: SnapshotStore, table: str, keys: list[str]):
     """A ``foreachBatch`` handler that merges each batch into ``table`` by ``keys``.
@@ -67,11 +63,11 @@ def latest_payloads_stream(log: DataFrame) -> DataFrame:
 def hourly_fetch_counts_stream(log: DataFrame) -> DataFrame:
     """Fetches and successful fetches per UTC hour of fetched_at and source.
 
-    Copies of a fetch are dropped within the lateness allowance, which also
-    bounds the deduplication state.
+    A fetch counts once and however late it lands: there is no watermark, and
+    the state keeps the id of every fetch counted, spread over the shuffle
+    partitions.
     """
-    once = (log.withWatermark("fetched_at", LATE_ALLOWANCE)
-               .dropDuplicatesWithinWatermark(["fetch_id"]))
+    once = log.dropDuplicates(["fetch_id"])
     ok = (F.col("http_status") == 200) & F.col("payload").isNotNull()
     return (once.groupBy(F.window("fetched_at", "1 hour").alias("w"), "source")
                 .agg(F.count(F.lit(1)).alias("n_fetches"),

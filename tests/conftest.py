@@ -36,6 +36,11 @@ def sf_dir():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_dir():
+    return data_dir("sf0.001")
+
+
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

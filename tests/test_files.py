@@ -1,4 +1,4 @@
-"""Delimited files, JSON documents and snapshot commits (all rows made up for the tests)."""
+"""Delimited files, JSON pages and snapshot commits (all rows made up for the tests)."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ import pytest
 from crosswalk.operators.checks import DataCheckError
 from crosswalk.plans import issn_map
 from crosswalk.sources.delimited import scan_csv, scan_tsv, write_csv
-from crosswalk.sources.json_pages import (document_records, page_records, read_json_document,
-                                          write_json_document)
+from crosswalk.sources.json_pages import page_records
 from crosswalk.sources.snapshots import SnapshotStore
 from crosswalk.sources.tables import MAP_SCHEMA
 
@@ -59,24 +58,14 @@ def test_csv_round_trip(spark, scratch_dir):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(data, key=repr)
 
 
-def test_json_document_round_trip(spark, scratch_dir):
+def test_records_of_served_pages(spark):
     pages = spark.createDataFrame(
         [(1, '{"results": [{"id": 10, "issn_l": "A", "issns": ["A", "\\u2010B"]}]}'),
          (2, '{"results": null}'),
          (3, '{"results": [{"id": "x\\"y", "issn_l": null, "issns": []}, {"id": "z"}]}')],
         "page_no long, body string")
-    ordered = pages.select("page_no", F.posexplode(F.from_json(
-        "body", "struct<results:array<struct<id:string,issn_l:string,issns:array<string>>>>")
-        ["results"]).alias("pos", "r")).select(
-        "page_no", "pos", F.col("r.id").alias("catalog_id"), F.col("r.issn_l").alias("issn_l"),
-        F.col("r.issns").alias("issns"))
-    folder = write_json_document(ordered, ["page_no", "pos"], os.path.join(scratch_dir, "doc"))
-    doc = read_json_document(spark, folder)
-    assert doc.count() == 1
-    back = sorted(map(tuple, document_records(doc).collect()), key=repr)
-    want = sorted(map(tuple, page_records(pages).collect()), key=repr)
-    assert back == want
-    assert ("10", "A", ["A", "‐B"]) in back
+    assert sorted(map(tuple, page_records(pages).collect()), key=repr) == sorted(
+        [("10", "A", ["A", "\u2010B"]), ('x"y', None, []), ("z", None, None)], key=repr)
 
 
 def test_refresh_writes_nothing_on_failure(spark, scratch_dir, tmp_path):

@@ -11,7 +11,7 @@ from tests.test_reference_sql import JOBS
 # Jobs that write files while being built are covered by the other tests.
 WRITING = {"refresh_issn_map", "refresh_catalog", "resume_interrupted_refresh",
            "sync_source_journals", "sync_catalog_journals", "export_issn_map_csv",
-           "export_source_claims_csv", "catalog_document_records", "issn_clusters",
+           "export_source_claims_csv", "issn_clusters",
            "cluster_conflicts", "issnl_chain_roots", "merge_chain_targets",
            "payload_versions", "late_fetch_rows", "refresh_journal_members",
            "resolve_journal_metadata", "purge_candidates", "sync_source_map", "sync_catalog_map",

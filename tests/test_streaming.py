@@ -96,7 +96,7 @@ def test_crossref_set_stream_quarantines_nulls(spark, scratch_dir):
 def test_paused_refresh_publishes_nothing(spark, scratch_dir, sf_dir):
     store = SnapshotStore(spark, os.path.join(scratch_dir, "store"))
     run_id = store.new_run_id()
-    run_catalog_refresh(spark, sf_dir, store, run_id=run_id, stop_after="map")
+    run_catalog_refresh(spark, sf_dir, store, run_id=run_id, stop_after="issn_to_issnl")
     assert store.committed_paths() == {}
     resumed = run_catalog_refresh(spark, sf_dir, store, run_id=run_id)
     fresh = run_catalog_refresh(spark, sf_dir, SnapshotStore(spark, os.path.join(scratch_dir, "s2")))
