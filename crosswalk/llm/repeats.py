@@ -14,8 +14,6 @@ Repeated rows are copies of each other and lose all windows.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
