@@ -1,10 +1,11 @@
 """Licence notices found by their sentences.
 
-A text is cut into sentences, each sentence is normalised (lower case, runs of
-other characters than letters and digits to one space) and looked up among the
-known licence sentences.  A licence is recognised where its rule's sentences
-follow one another, sentences that no licence uses left aside.  Longer rules
-are matched first, and a sentence serves one rule only.
+A text is normalised (lower case, runs of other characters than letters and
+digits to one space), with its sentence ends and line breaks kept.  A known
+licence sentence is found where it starts with a sentence or a line and ends
+with one; it may run over line breaks, not over sentence ends.  A licence is
+recognised where its rule's sentences follow one another, other text left
+aside.  Longer rules are matched first, and a sentence serves one rule only.
 
 NULL and empty texts hold no notice and give no row; repeated rows give
 repeated results.
@@ -50,15 +51,19 @@ RULES = [
     ("BSD", ["bsd-terms"]),
 ]
 
-_SENTENCE_END = r"[.!?;:]+(?=\s|$)|[\r\n]+(?=\s*[\r\n])|(?<=[.!?])[\r\n]+"
+# In lower-cased text a capital S can mark the sentence ends.
+_LINE_BREAK = r"\R[^a-z0-9\r\n]*"
+_SENTENCE_END = r"(?:[.!?;:]+(?=\s|$)|\n(?=\n))[^a-z0-9]*"
 
 
 def _known_sentences(text: Column, sentences: dict[str, str]) -> Column:
     """The text's known sentences as '<id><id>', in order."""
     table = F.create_map(*[F.lit(x) for name, words in sentences.items() for x in (words, name)])
-    plain = F.transform(F.split(F.lower(text), _SENTENCE_END),
-                        lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
-    names = F.filter(F.transform(plain, lambda s: F.try_element_at(table, s)), lambda x: x.isNotNull())
+    longest_first = sorted(sentences.values(), key=len, reverse=True)
+    known = r"(?<![^\nS])(?:" + "|".join(s.replace(" ", r"[ \n]+") for s in longest_first) + r")(?= ?(?:[\nS]|$))"
+    plain = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _LINE_BREAK, "\n")
+    plain = F.regexp_replace(F.regexp_replace(plain, _SENTENCE_END, "S"), r"[^a-z0-9S\n]+", " ")
+    names = F.transform(F.regexp_extract_all(plain, F.lit(known), F.lit(0)), lambda s: table[F.regexp_replace(s, r"[ \n]+", " ")])
     return F.array_join(F.transform(names, lambda x: F.concat(F.lit("<"), x, F.lit(">"))), "")
 
 

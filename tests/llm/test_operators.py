@@ -136,6 +136,15 @@ def test_licence_sentences_in_order(spark):
     assert sorted(map(tuple, out.collect())) == [(1, "Apache-2.0", 1), (5, "MIT", 2)]
 
 
+def test_licence_found_whatever_stands_around_its_lines(spark):
+    # texts made up for this test
+    notice = "Licensed under the Apache License, Version 2.0"
+    rows = [(1, f"| oranon |\n{notice}."), (2, f"keit keit keit\n{notice}\nkeit"), (3, f"thonhare.***\r\n{notice}"),
+            (4, "A tool\nLicensed under the Apache\nLicense, Version 2.0\nmore"), (5, f"not {notice}"), (6, f"{notice} or so")]
+    out = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "licence", "n_notices")
+    assert sorted(map(tuple, out.collect())) == [(i, "Apache-2.0", 1) for i in (1, 2, 3, 4)]
+
+
 def test_main_text_leaves_page_furniture_out():
     page = ("<html><body><nav><a href=x>Menu</a></nav><div class='ad'>Buy, now, this</div><article><h1>A &amp; B</h1><p>First <b>bo</b>ld,"
             " text<p>Second<br>line</article><div id='comments'><p>Nice, really, nice post</div><footer>&copy; me</footer>")
