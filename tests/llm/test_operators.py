@@ -145,6 +145,28 @@ def test_licence_found_whatever_stands_around_its_lines(spark):
     assert sorted(map(tuple, out.collect())) == [(i, "Apache-2.0", 1) for i in (1, 2, 3, 4)]
 
 
+def test_common_licence_texts_and_headers(spark):
+    mit = """MIT License\n\nCopyright (c) 2020 A. Writer\n
+Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n
+The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software."""
+    apache = """# Copyright 2020 A. Writer\n#\n# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.\n# You may obtain a copy of the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0"""
+    gnu = """/* This {0} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {1}General Public
+ * License as published by the Free Software Foundation; either\n * version {2} of the License, or (at your option) any later version. */"""
+    mpl = """// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    texts = {"MIT": mit, "Apache-2.0": apache, "GPL-2.0-or-later": gnu.format("program", "", "2"), "MPL-2.0": mpl,
+             "LGPL-2.1-or-later": gnu.format("library", "Lesser ", "2.1"), "CC-BY-4.0": "This work is licensed under CC BY 4.0.",
+             "GPL-3.0-or-later": gnu.format("program", "", "3").replace("software;", "software:").replace("Foundation;", "Foundation,"),
+             "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+             "AGPL-3.0-or-later": "x = 1  \n# SPDX-License-Identifier: AGPL-3.0-or-later\n", "GPL-2.0-only": "Released under the GPL v2",
+             "LGPL-3.0-or-later": "Licensed under the LGPL v3+"}
+    out = licences.scan_licences(spark.createDataFrame(list(texts.items()), "name string, text string")).select("name", "licence", "n_notices")
+    assert sorted(map(tuple, out.collect())) == sorted((name, name, 1) for name in texts)
+
+
 def test_main_text_leaves_page_furniture_out():
     page = ("<html><body><nav><a href=x>Menu</a></nav><div class='ad'>Buy, now, this</div><article><h1>A &amp; B</h1><p>First <b>bo</b>ld,"
             " text<p>Second<br>line</article><div id='comments'><p>Nice, really, nice post</div><footer>&copy; me</footer>")
