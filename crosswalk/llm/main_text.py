@@ -1,9 +1,12 @@
 """The main text of web pages, found by scoring the page's tree.
 
 Text blocks pass points for their length and commas to the element that holds
-them and, halved, to its parent; links discount an element's points.  The best
-element and those of its siblings that score well are the article.  Menus,
-forms, notices and the like are left out by element and by class name.
+them and, halved at each step, to all elements around it; links discount an
+element's points.  The best element, or the article element around it, is the
+main text, together with what belongs to it among its siblings: elements that
+score well, headings, paragraphs and further sections with few links.  Inside a
+main or section element the siblings of the elements around it count as well.
+Menus, forms, notices and the like are left out by element and by class name.
 
 NULL and empty pages give an empty text.  A page on which no block scores
 gives all its text outside left-out elements.
@@ -24,7 +27,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 LEFT_OUT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-CLOSED_BY_BLOCK = set("p h1 h2 h3 h4 h5 h6".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+CLOSED_BY_BLOCK = HEADINGS | {"p"}
 
 
 class _Page(HTMLParser):
@@ -91,12 +95,13 @@ def main_text(html: str | None) -> str:
     page.end_block()
     parents, tags = page.parents, page.tags
     points, size, linked = ([0.0] * len(tags) for _ in range(3))
+    sentences = {element for element, text, _ in page.blocks if text[-1] in ".!?"}
     for element, text, links in page.blocks:
         holder = parents[element] if tags[element] in CLOSED_BY_BLOCK else element
         worth = 1 + text.count(",") + min(len(text) / 100, 3)
-        points[holder] += worth
-        if parents[holder] >= 0:
-            points[parents[holder]] += worth / 2
+        while holder >= 0:
+            points[holder] += worth
+            holder, worth = parents[holder], worth / 2
         while element >= 0:
             size[element] += len(text)
             linked[element] += links
@@ -104,11 +109,18 @@ def main_text(html: str | None) -> str:
     points = [(p + 25 * (p > 0 and t in ("article", "main"))) * (1 - k / max(n, 1))
               for p, t, k, n in zip(points, tags, linked, size)]
     best = max(range(len(tags)), key=points.__getitem__)
-    kept = {best}
+    around = [best]
+    while parents[around[-1]] >= 0:
+        around.append(parents[around[-1]])
+    kept = {0}
     if points[best] > 0 and best:
-        kept |= {i for i, p in enumerate(parents) if p == parents[best] and points[i] >= max(10, 0.2 * points[best])}
-    else:
-        kept = {0}
+        top = max((i for i, e in enumerate(around) if tags[e] == "article"), default=0)
+        last = max((i for i, e in enumerate(around[:-1]) if "main" == tags[around[i + 1]] or "section" in (tags[e], tags[around[i + 1]])), default=top)
+        kept = {around[top]}
+        for node in around[top:max(top, last) + 1]:
+            kept |= {i for i, p in enumerate(parents) if p == parents[node] and size[i] and (
+                points[i] >= max(10, 0.2 * points[best]) or linked[i] < 0.25 * size[i] and (
+                    tags[i] in HEADINGS or tags[i] == tags[node] == "section" or tags[i] == "p" and (size[i] >= 80 or i in sentences)))}
     inside = [False] * len(tags)
     for i, parent in enumerate(parents):
         inside[i] = i in kept or parent >= 0 and inside[parent]

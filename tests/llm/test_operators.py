@@ -174,6 +174,17 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_main_text_keeps_all_sections_and_the_lead():
+    long, short = "<p>" + "Many words, with commas, stand here. " * 12 + "</p>", "<p>A short section.</p>"
+    links = "<div><p><a href=x>" + "Another, page, to read " * 9 + "</a></p></div>"
+    for page in (f"<article><h1>Title</h1><section><div>{long * 20}</div></section><section><div>{short}</div></section></article>",
+                 f"<article><h1>Title</h1><section>{long * 20}</section><section>{short}</section></article>",
+                 f"<main><h1>Title</h1><section><div>{long * 20}</div></section><section><div>{short}</div></section>{links}</main>",
+                 f"<div><h1>Title</h1><p>A short section.</p><div>{long * 20}</div>{links}</div>"):
+        text = main_text.main_text(f"<html><body>{page}</body></html>")
+        assert text.startswith("Title") and "A short section." in text and text.count("Many words") == 240 and "Another" not in text
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(600, 16)).astype(float)
