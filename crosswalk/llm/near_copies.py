@@ -9,8 +9,10 @@ time and only up to the time by which all registers are met.
 
 Signatures are banded, each bucket's members are compared with leaders drawn
 anew in every round, and a pair counts only if the bags themselves overlap by
-``SIMILAR``.  Rounds go on while they join classes, so a bucket of any size costs
-a number of comparisons in proportion to its members.
+``SIMILAR``.  Rounds go on while they join classes, so members of one class cost
+comparisons in proportion to their number.  In buckets that still hold several
+classes then, every pair across classes is compared, unless the bags' sizes
+alone rule it out.
 
 Texts of the same words are copies, also those without words (NULL among
 them); texts below five words are one shingle.  NULL ids take no part.
@@ -33,6 +35,7 @@ SIMILAR = 0.8
 BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
 LEADERS = 4  # of each bucket and round, after the first round
+SWEEP_PAIRS = 50_000_000  # of bucket members, compared before classes are joined again
 BROADCAST_PAIRS = 1_000_000  # two ids each, 16 MB
 
 
@@ -92,20 +95,22 @@ def signatures(text: np.ndarray, grams: np.ndarray, counts: np.ndarray, n_texts:
 
 
 def sign(df: DataFrame) -> DataFrame:
-    """(doc_id, words_md5, bands) of a frame of (doc_id, text)."""
+    """(doc_id, words_md5, size, bands) of a frame of (doc_id, text); size counts the shingles."""
     def rows(batches):
         for batch in batches:
             for first, end, offsets, raw in text_slices(batch.column(1), 1 << 22):
-                values = signatures(*shingles(raw, offsets), end - first).view(np.uint64)
+                text, grams, counts = shingles(raw, offsets)
+                values = signatures(text, grams, counts, end - first).view(np.uint64)
                 bands = window_hashes(values.ravel(), ROWS)[::ROWS].reshape(-1, BANDS)
                 bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
                 data = raw.tobytes()
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, end - first),
                     pa.array([hashlib.md5(b" ".join(data[a:b].split())).digest() for a, b in zip(offsets[:-1], offsets[1:])]),
+                    pa.array(np.bincount(text, counts, end - first).astype(np.int64)),
                     pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel())],
-                    ["doc_id", "words_md5", "bands"])
-    return df.mapInArrow(rows, "doc_id long, words_md5 binary, bands array<long>")
+                    ["doc_id", "words_md5", "size", "bands"])
+    return df.mapInArrow(rows, "doc_id long, words_md5 binary, size long, bands array<long>")
 
 
 def bag_overlap(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -138,13 +143,35 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     return cut_lineage(classes.join(joined, "component", "left").select("node", F.coalesce("into", "component").alias("component")))
 
 
+def _swept(docs: DataFrame, buckets: DataFrame, classes: DataFrame, tested: DataFrame | None) -> DataFrame:
+    """Classes after comparing all members of different classes that share a bucket."""
+    def members() -> DataFrame:
+        return buckets.join(classes, F.col("doc_id") == F.col("node")).select("bucket", "doc_id", "size", "component")
+    mixed = cut_lineage(members().groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+                        .where("low < high").select("bucket", "n"))
+    buckets = cut_lineage(buckets.join(mixed.select("bucket"), "bucket"))
+    parts = 1 + int(mixed.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0) // (2 * SWEEP_PAIRS)
+    for part in range(parts):
+        one = members()
+        two = one.select("bucket", F.col("doc_id").alias("v"), F.col("size").alias("size_v"), F.col("component").alias("of"))
+        pairs = (one.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part).withColumnRenamed("doc_id", "u").join(two, "bucket")
+                 .where("u > v and component != of").where(F.least("size", "size_v") >= SIMILAR * F.greatest("size", "size_v") - 1e-6)
+                 .select("u", "v", F.least("component", "of").alias("low"), F.greatest("component", "of").alias("high")).distinct())
+        if tested is not None:
+            pairs = pairs.join(tested, ["u", "v"], "left_anti")
+        found = cut_lineage(_verified(docs, cut_lineage(pairs)))
+        if not found.isEmpty():
+            classes = _merged(classes, found)
+    return classes
+
+
 def near_copy_classes(df: DataFrame) -> DataFrame:
     """(doc_id, class_id): class_id is the smallest doc_id among the text's near copies."""
     docs = df.where("doc_id is not null").select("doc_id", "text")
     signed = cut_lineage(sign(docs))
     # what is joined to a group of any size is written first, so that Spark can split the group
-    firsts = cut_lineage(signed.groupBy("words_md5").agg(F.min(F.struct("doc_id", "bands")).alias("one")).select("words_md5", "one.*"))
-    buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
+    firsts = cut_lineage(signed.groupBy("words_md5").agg(F.min(F.struct("doc_id", "size", "bands")).alias("one")).select("words_md5", "one.*"))
+    buckets = firsts.select("doc_id", "size", F.explode("bands").alias("bucket"))
     shared = cut_lineage(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"))
     buckets = cut_lineage(buckets.join(shared, "bucket"))
     classes = buckets.select(F.col("doc_id").alias("node")).distinct().withColumn("component", F.col("node"))
@@ -174,6 +201,7 @@ def near_copy_classes(df: DataFrame) -> DataFrame:
             classes = _merged(classes, found)
         elif turn:
             break
+    classes = _swept(docs, buckets, classes, tested)
     named = cut_lineage(firsts.join(classes, F.col("doc_id") == F.col("node"), "left")
                         .select("words_md5", F.coalesce("component", "doc_id").alias("class_id")))
     return signed.join(named, "words_md5").select("doc_id", "class_id")

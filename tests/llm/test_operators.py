@@ -47,6 +47,30 @@ def test_near_copies_join_one_class(docs):
     assert classes == {i: {1: 0, 3: 2, 6: 5, 7: 5}.get(i, i) for i in range(14)}
 
 
+def test_near_copies_found_in_a_crowd_just_below_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "LEADERS", 1)
+    base, texts = [f"w{i}" for i in range(800)], []
+    for i in range(200):  # any two texts differ in 20 words or so
+        words = list(base)
+        for at in random.Random(i).sample(range(0, 800, 8), 12):
+            words[at] = f"c{i}x{at}"
+        texts.append(words)
+    texts.append(list(texts[123]))
+    for at in range(4, 800, 60):
+        texts[-1][at] = f"d{at}"
+    bags = [set(zip(*(t[k:] for k in range(5)))) for t in texts]
+    parent = list(range(201))
+    for i in range(201):
+        for j in range(i):
+            shared = len(bags[i] & bags[j])
+            if shared >= 0.8 * (len(bags[i]) + len(bags[j]) - shared):
+                low, high = sorted((parent[i], parent[j]))
+                parent = [low if p == high else p for p in parent]
+    assert parent[200] == parent[123] and len(set(parent)) > 100
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert dict(near_copies.near_copy_classes(df).collect()) == dict(enumerate(parent))
+
+
 def test_signatures_estimate_weighted_overlap():
     gram = np.arange(1, 401, dtype=np.uint64)
     count = np.array([1 + i % 4 for i in range(400)])
