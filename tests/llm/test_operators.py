@@ -16,6 +16,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crosswalk.llm import (byte_pairs, digests, licences, main_text, mixing, near_copies, neighbours,
                            repeats, slots, toxicity)
 
@@ -71,6 +72,12 @@ def test_near_copies_found_in_a_crowd_just_below_the_threshold(spark, monkeypatc
     assert dict(near_copies.near_copy_classes(df).collect()) == dict(enumerate(parent))
 
 
+def test_documents_without_an_id_stay(spark):
+    df = spark.createDataFrame([(1, "one"), (2, "one"), (None, "one"), (None, "two")], "doc_id long, text string")
+    kept = [tuple(row) for row in corpus_pipeline.keep_one_copy(spark, df, "").collect()]
+    assert sorted(kept, key=str) == [(1, "one"), (None, "one"), (None, "two")]
+
+
 def test_signatures_estimate_weighted_overlap():
     gram = np.arange(1, 401, dtype=np.uint64)
     count = np.array([1 + i % 4 for i in range(400)])
