@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.operators.checks import require_unique_key
-from crosswalk.plans.common import REGISTRY_MIN_LINES, configured_minimum
+from crosswalk.plans.common import REGISTRY_MIN_LINES
 from crosswalk.plans.issn_map import refresh_issn_map
 from crosswalk.plans.metadata import resolve_journal_metadata
 from crosswalk.plans.payloads import SOURCE_COLUMNS, usable
@@ -103,7 +103,7 @@ def refresh_catalog(current: DataFrame, feed: DataFrame, manual: DataFrame,
 
 
 def run_catalog_refresh(spark: SparkSession, base_dir: str, store: SnapshotStore,
-                        run_id: str | None = None, min_lines: int | None = None,
+                        run_id: str | None = None, min_lines: int = REGISTRY_MIN_LINES,
                         stop_after: str | None = None) -> DataFrame:
     """Run (or resume) a full refresh into ``store`` and return the committed journal table.
 
@@ -116,34 +116,34 @@ def run_catalog_refresh(spark: SparkSession, base_dir: str, store: SnapshotStore
 
     The run starts from the store's last committed map and journal table when
     there are any (the previous refresh's outputs), else from the folder's
-    ``issnl_current`` and ``journal``; resumed, it keeps to those it started
-    from.  The journal-side checks run first; the feed and the corrections are
-    checked by the map stage itself, before its output is written.
+    ``issnl_current`` and ``journal``.  Resumed, it redoes the stages whose
+    table another job has replaced since; a run that has committed is returned
+    as it is.  The journal-side checks run first; the feed and the corrections
+    are checked by the map stage itself, before its output is written.
     """
     t = Tables(spark, base_dir)
-    if min_lines is None:
-        min_lines = configured_minimum(spark, "registry_lines")
     run_id = run_id or store.new_run_id()
-    start = store.start(run_id, {"issn_to_issnl": table_path(base_dir, "issnl_current"),
-                                 "journal": table_path(base_dir, "journal")})
-    current = spark.read.schema(MAP_SCHEMA).parquet(start["issn_to_issnl"])
-    journal = spark.read.schema(SCHEMAS["journal"]).parquet(start["journal"])
+    committed = store.recorded("_commits", run_id)
+    if committed:
+        return spark.read.schema(SCHEMAS["journal"]).parquet(committed["journal"])
+    held = store.committed_paths()
+    map_path = held.get("issn_to_issnl", table_path(base_dir, "issnl_current"))
+    journal_path = held.get("journal", table_path(base_dir, "journal"))
+    current = spark.read.schema(MAP_SCHEMA).parquet(map_path)
+    journal = spark.read.schema(SCHEMAS["journal"]).parquet(journal_path)
     require_unique_key(journal, "issn_l", "journal")
     require_unique_key(t.journal_manual, "issn_l", "journal_manual")
-    done: dict[str, DataFrame] = {}
-    stages = [
-        ("issn_to_issnl", lambda: refresh_issn_map(current, t.issnl_feed, t.issnl_manual, min_lines)),
-        ("journal", lambda: resolve_journal_metadata(
-            refresh_journal_rows(journal, t.inuse_pairs, done["issn_to_issnl"], t.journal_payloads),
-            t.journal_manual)),
-    ]
-    for name, build in stages:
-        done[name] = store.stage(run_id, name, build)
-        if name == stop_after:
-            return done[name]
-    store.commit_stages(run_id, lambda: {"issn_to_issnl_csv": write_csv(
-        done["issn_to_issnl"], f"{store.root}/exports/issn_to_issnl/{store.new_run_id()}")})
-    return done["journal"]
+    new_map = store.stage(run_id, "issn_to_issnl", lambda: refresh_issn_map(
+        current, t.issnl_feed, t.issnl_manual, min_lines), map_path)
+    if stop_after == "issn_to_issnl":
+        return new_map
+    new_journal = store.stage(run_id, "journal", lambda: resolve_journal_metadata(
+        refresh_journal_rows(journal, t.inuse_pairs, new_map, t.journal_payloads), t.journal_manual),
+        f"{journal_path} {map_path}")
+    if stop_after != "journal":
+        store.commit_stages(run_id, lambda: {"issn_to_issnl_csv": write_csv(
+            new_map, f"{store.root}/exports/issn_to_issnl/{store.new_run_id()}")})
+    return new_journal
 
 
 def journal_snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def journal_snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 # -- entry points over a folder of tables -----------------------------------
 
 def run_refresh_catalog(spark: SparkSession, base_dir: str, out_root: str | None = None,
-                        min_lines: int | None = None) -> DataFrame:
+                        min_lines: int = REGISTRY_MIN_LINES) -> DataFrame:
     store = SnapshotStore(spark, out_root or fresh_folder(spark, "catalog"))
     return run_catalog_refresh(spark, base_dir, store, min_lines=min_lines)
 
@@ -188,7 +188,8 @@ def run_journal_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_resume_interrupted_refresh(spark: SparkSession, base_dir: str,
-                                   out_root: str | None = None) -> DataFrame:
+                                   out_root: str | None = None,
+                                   min_lines: int = REGISTRY_MIN_LINES) -> DataFrame:
     """Stop a refresh after its map stage, then resume it with the same run id.
 
     The resumed run reuses the finished stages and commits the same tables a
@@ -196,5 +197,5 @@ def run_resume_interrupted_refresh(spark: SparkSession, base_dir: str,
     """
     store = SnapshotStore(spark, out_root or fresh_folder(spark, "catalog"))
     run_id = store.new_run_id()
-    run_catalog_refresh(spark, base_dir, store, run_id=run_id, stop_after="issn_to_issnl")
-    return run_catalog_refresh(spark, base_dir, store, run_id=run_id)
+    run_catalog_refresh(spark, base_dir, store, run_id, min_lines, stop_after="issn_to_issnl")
+    return run_catalog_refresh(spark, base_dir, store, run_id, min_lines)

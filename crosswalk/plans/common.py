@@ -1,11 +1,15 @@
-"""Helpers shared by the job modules: settings lookup and SQL files."""
+"""Helpers shared by the job modules: minimum sizes, stores, job chains and SQL files."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from crosswalk.operators.checks import DataCheckError
 from crosswalk.session import fresh_folder
 from crosswalk.sources.snapshots import SnapshotStore
 
@@ -17,25 +21,6 @@ REGISTRY_MIN_LINES = 2_000_000
 SOURCE_MIN_PAIRS = 150_000
 CATALOG_MIN_JOURNALS = 90_000
 
-_MINIMUM_KEYS = {
-    "registry_lines": ("crosswalk.minimums.registry_lines", 2),
-    "source_pairs": ("crosswalk.minimums.source_pairs", 1),
-    "catalog_journals": ("crosswalk.minimums.catalog_journals", 1),
-}
-
-
-def configured_minimum(spark: SparkSession, name: str) -> int:
-    """The minimum a folder-level job enforces for feed ``name``.
-
-    Deployments set ``crosswalk.minimums.<name>`` (for example to the
-    production values above).  Unset, the job only refuses an empty feed,
-    because a generic job cannot know how large a given deployment's feeds are.
-    """
-    key, floor = _MINIMUM_KEYS[name]
-    value = spark.conf.get(key, None)
-    return int(value) if value else floor
-
-
 def reference_sql(name: str) -> str:
     """The DuckDB statement that states what query ``name`` returns."""
     return resources.files("crosswalk.plans").joinpath("sql", f"{name}.sql").read_text()
@@ -62,3 +47,19 @@ def publish(store: SnapshotStore, outputs: dict[str, DataFrame]) -> dict[str, Da
     store.commit(run_id, paths)
     return {name: store.spark.read.schema(outputs[name].schema).parquet(path)
             for name, path in paths.items()}
+
+
+def run_jobs(jobs: dict[str, Callable[[], object]]) -> dict[str, Exception]:
+    """Run ``jobs`` in order, each whether or not the ones before it succeeded.
+
+    A job commits everything or nothing, so one that refuses its input or fails
+    leaves the tables as they were.  Returns the failures by job.
+    """
+    failed: dict[str, Exception] = {}
+    for name, job in jobs.items():
+        try:
+            job()
+        except (DataCheckError, PySparkException) as reason:
+            logging.getLogger(__name__).warning("%s failed and changed nothing: %s", name, reason)
+            failed[name] = reason
+    return failed

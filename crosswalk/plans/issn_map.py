@@ -15,7 +15,7 @@ from crosswalk.operators.checks import DataCheckError, require_min_rows, require
 from crosswalk.operators.graph import cut_lineage
 from crosswalk.operators.groups import collect_members
 from crosswalk.operators.merge import apply_overrides, precedence_merge, upsert
-from crosswalk.plans.common import REGISTRY_MIN_LINES, configured_minimum, open_store
+from crosswalk.plans.common import REGISTRY_MIN_LINES, open_store
 from crosswalk.session import fresh_folder
 from crosswalk.sources.delimited import scan_csv, write_csv
 from crosswalk.sources.tables import MAP_SCHEMA, Tables
@@ -150,7 +150,7 @@ def issnl_not_self_mapped(issn_map: DataFrame) -> DataFrame:
 # -- entry points over a folder of tables -----------------------------------
 
 def run_refresh_issn_map(spark: SparkSession, base_dir: str, out_root: str | None = None,
-                         min_lines: int | None = None) -> DataFrame:
+                         min_lines: int = REGISTRY_MIN_LINES) -> DataFrame:
     """Refresh the main map, write it as a fresh snapshot plus a CSV export, commit both.
 
     All checks run before the first write; on failure nothing is written.
@@ -158,8 +158,6 @@ def run_refresh_issn_map(spark: SparkSession, base_dir: str, out_root: str | Non
     """
     store = open_store(spark, out_root)
     t = Tables(spark, base_dir, store)
-    if min_lines is None:
-        min_lines = configured_minimum(spark, "registry_lines")
     new_map = refresh_issn_map(t.issnl_current, t.issnl_feed, t.issnl_manual, min_lines)
     run_id = store.new_run_id()
     path = store.write("issn_to_issnl", new_map, run_id)

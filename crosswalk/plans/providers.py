@@ -21,8 +21,7 @@ from crosswalk.functions.json import json_strings
 from crosswalk.operators.checks import DataCheckError, require_min_rows, require_unique_key
 from crosswalk.operators.groups import collect_members, resolve_claims
 from crosswalk.operators.merge import upsert
-from crosswalk.plans.common import (CATALOG_MIN_JOURNALS, SOURCE_MIN_PAIRS,
-                                    configured_minimum, open_store)
+from crosswalk.plans.common import CATALOG_MIN_JOURNALS, SOURCE_MIN_PAIRS, open_store, run_jobs
 from crosswalk.session import fresh_folder
 from crosswalk.sources.delimited import scan_csv, write_csv
 from crosswalk.sources.json_pages import page_records
@@ -32,6 +31,10 @@ CLAIM_SCHEMA = T.StructType([T.StructField("issn", T.StringType()),
                              T.StructField("issn_l", T.StringType()),
                              T.StructField("journal_id", T.LongType())])
 
+# Names of the provider maps in a snapshot store.
+SOURCE_MAP = "source_issn_to_issnl"
+CATALOG_MAP = "catalog_issn_to_issnl"
+
 
 # -- the second database -----------------------------------------------------
 
@@ -222,47 +225,73 @@ def _sync(spark: SparkSession, base_dir: str, out_root: str | None, run_id: str
           build, stop_after: str | None) -> dict[str, DataFrame]:
     """Rebuild provider map ``table``, upsert its lists, commit map and journal together.
 
-    Started again with its run id, a stopped sync goes on from the stages it finished.
+    Started again with its run id, a stopped sync goes on from the stages it
+    finished; if another job has committed a newer journal table since, the
+    lists are upserted into that one.  A sync that has committed changes
+    nothing more.
     """
     store = open_store(spark, out_root)
     run_id = run_id or store.new_run_id()
-    start = store.start(run_id, {"journal": table_path(base_dir, "journal")})
-    journal = spark.read.schema(SCHEMAS["journal"]).parquet(start["journal"])
+    committed = store.recorded("_commits", run_id)
+    if committed:
+        return {name: spark.read.parquet(path) for name, path in committed.items()}
     done = {table: store.stage(run_id, table, build)}
     if stop_after != table:
-        done["journal"] = store.stage(run_id, "journal", lambda: journals_from_map(journal, done[table], table))
+        path = store.committed_paths().get("journal", table_path(base_dir, "journal"))
+        journal = spark.read.schema(SCHEMAS["journal"]).parquet(path)
+        done["journal"] = store.stage(run_id, "journal", lambda: journals_from_map(journal, done[table], table), path)
         store.commit_stages(run_id)
     return done
 
 
-def run_source_sync(spark: SparkSession, base_dir: str, out_root: str | None = None,
-                    run_id: str | None = None, stop_after: str | None = None) -> dict[str, DataFrame]:
+def run_source_sync(spark: SparkSession, base_dir: str, out_root: str | None = None, run_id: str | None = None,
+                    stop_after: str | None = None, min_pairs: int = SOURCE_MIN_PAIRS) -> dict[str, DataFrame]:
     """Sync the second database's map and the journal lists it supplies."""
-    return _sync(spark, base_dir, out_root, run_id, "source_issn_to_issnl", lambda: sync_source_map(
-        Tables(spark, base_dir).source_journal, configured_minimum(spark, "source_pairs")), stop_after)
+    return _sync(spark, base_dir, out_root, run_id, SOURCE_MAP, lambda: sync_source_map(
+        Tables(spark, base_dir).source_journal, min_pairs), stop_after)
 
 
-def run_sync_source_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_source_sync(spark, base_dir)["source_issn_to_issnl"]
+def run_sync_source_map(spark: SparkSession, base_dir: str, min_pairs: int = SOURCE_MIN_PAIRS) -> DataFrame:
+    return run_source_sync(spark, base_dir, min_pairs=min_pairs)[SOURCE_MAP]
 
 
-def run_sync_source_journals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_source_sync(spark, base_dir)["journal"]
+def run_sync_source_journals(spark: SparkSession, base_dir: str, min_pairs: int = SOURCE_MIN_PAIRS) -> DataFrame:
+    return run_source_sync(spark, base_dir, min_pairs=min_pairs)["journal"]
 
 
-def run_catalog_sync(spark: SparkSession, base_dir: str, out_root: str | None = None,
-                     run_id: str | None = None, stop_after: str | None = None) -> dict[str, DataFrame]:
+def run_catalog_sync(spark: SparkSession, base_dir: str, out_root: str | None = None, run_id: str | None = None,
+                     stop_after: str | None = None, min_journals: int = CATALOG_MIN_JOURNALS) -> dict[str, DataFrame]:
     """Sync the catalog API's map and the journal lists it supplies."""
-    return _sync(spark, base_dir, out_root, run_id, "catalog_issn_to_issnl", lambda: sync_catalog_map(
-        Tables(spark, base_dir).catalog_pages, configured_minimum(spark, "catalog_journals")), stop_after)
+    return _sync(spark, base_dir, out_root, run_id, CATALOG_MAP, lambda: sync_catalog_map(
+        Tables(spark, base_dir).catalog_pages, min_journals), stop_after)
+
+
+def run_sync_catalog_map(spark: SparkSession, base_dir: str, min_journals: int = CATALOG_MIN_JOURNALS) -> DataFrame:
+    return run_catalog_sync(spark, base_dir, min_journals=min_journals)[CATALOG_MAP]
 
 
-def run_sync_catalog_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_catalog_sync(spark, base_dir)["catalog_issn_to_issnl"]
+def run_sync_catalog_journals(spark: SparkSession, base_dir: str, min_journals: int = CATALOG_MIN_JOURNALS) -> DataFrame:
+    return run_catalog_sync(spark, base_dir, min_journals=min_journals)["journal"]
 
 
-def run_sync_catalog_journals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_catalog_sync(spark, base_dir)["journal"]
+def run_resume_provider_syncs(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                              min_pairs: int = SOURCE_MIN_PAIRS, min_journals: int = CATALOG_MIN_JOURNALS) -> DataFrame:
+    """Stop each provider sync after its map is written, and start it again; returns the journal table.
+
+    Nothing a stopped sync has written is visible before its restart commits
+    map and journal table together.  A sync that refuses its input changes
+    neither, and the other one still runs.
+    """
+    store = open_store(spark, out_root)
+    store.adopt({"journal": table_path(base_dir, "journal")})
+
+    def interrupted(sync, provider_map: str, **minimum):
+        run_id = store.new_run_id()
+        sync(spark, base_dir, store.root, run_id, stop_after=provider_map, **minimum)
+        sync(spark, base_dir, store.root, run_id, **minimum)
+    run_jobs({"source sync": lambda: interrupted(run_source_sync, SOURCE_MAP, min_pairs=min_pairs),
+              "catalog sync": lambda: interrupted(run_catalog_sync, CATALOG_MAP, min_journals=min_journals)})
+    return store.read("journal", SCHEMAS["journal"])
 
 
 def run_parse_catalog_records(spark: SparkSession, base_dir: str) -> DataFrame:

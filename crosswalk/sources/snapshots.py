@@ -11,8 +11,11 @@ latest commit; folders of runs that never committed are ignored.
 
 Stage outputs of a run can also be recorded in ``<root>/_stages`` so that a
 run stopped midway resumes from its finished stages instead of recomputing
-them (see :meth:`SnapshotStore.stage`).  ``<root>/_starts`` keeps which folders
-each such run started from, so a resumed run never mixes two versions.
+them (see :meth:`SnapshotStore.stage`).  A stage is recorded with the folders
+it was built on: when another run has committed a newer table in the meantime,
+the stages built on the old one are redone and no change is lost.  Jobs that
+write the same tables of a store run one after another, as no lock keeps two
+commits apart.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_LOG_SCHEMA = "run_id string, seq bigint, table_name string, path string"
+_LOG_SCHEMA = "run_id string, seq bigint, table_name string, path string, base string"
 
 
 class SnapshotStore:
@@ -47,30 +50,29 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
-    def _append_log(self, name: str, run_id: str, paths: dict[str, str]) -> None:
+    def _append_log(self, name: str, run_id: str, paths: dict[str, str], base: str | None = None) -> None:
         seq = time.time_ns()
-        rows = [(run_id, seq, t, p) for t, p in sorted(paths.items())]
+        rows = [(run_id, seq, t, p, base) for t, p in sorted(paths.items())]
         (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
              .write.mode("append").json(f"{self.root}/{name}"))
 
     def recorded(self, name: str, run_id: str) -> dict[str, str]:
-        """The paths that log ``name`` (_starts, _stages or _commits) holds for one run."""
+        """The paths that log ``name`` (_stages or _commits) holds for one run."""
+        return {table: path for table, (path, _) in self._records(name, run_id).items()}
+
+    def _records(self, name: str, run_id: str) -> dict[str, tuple[str, str | None]]:
         log = self._read_log(name)
         if log is None:
             return {}
-        return {r["table_name"]: r["path"] for r in log.where(F.col("run_id") == run_id).orderBy("seq").collect()}
-
-    def start(self, run_id: str, initial: dict[str, str]) -> dict[str, str]:
-        """The folders run ``run_id`` works on: the last committed ones, or ``initial`` where there are none.
+        return {r["table_name"]: (r["path"], r["base"])
+                for r in log.where(F.col("run_id") == run_id).orderBy("seq").collect()}
 
-        They are recorded, so a run started again gets the same ones.
-        """
-        begun = self.recorded("_starts", run_id)
-        if not begun:
-            committed = self.committed_paths()
-            begun = {table: committed.get(table, path) for table, path in initial.items()}
-            self._append_log("_starts", run_id, begun)
-        return begun
+    def adopt(self, paths: dict[str, str]) -> None:
+        """Make existing folders the first version of those tables that the store does not hold yet."""
+        held = self.committed_paths()
+        new = {table: path for table, path in paths.items() if table not in held}
+        if new:
+            self.commit(self.new_run_id(), new)
 
     # -- writes ------------------------------------------------------------
     def write(self, table: str, df: DataFrame, run_id: str) -> str:
@@ -96,19 +98,21 @@ class SnapshotStore:
         """
         return self.write(table, df, run_id)
 
-    def stage(self, run_id: str, name: str, build) -> DataFrame:
+    def stage(self, run_id: str, name: str, build, base: str | None = None) -> DataFrame:
         """Return stage ``name`` of ``run_id``, computing and recording it if absent.
 
-        ``build`` is a zero-argument function returning the stage DataFrame.
+        ``build`` is a zero-argument function returning the stage DataFrame and
+        ``base`` names the folders it builds on; a stage recorded with another
+        base is out of date and computed again.
         A finished stage is read back from its recorded folder, which also cuts
         the lineage of everything downstream.
         """
-        finished = self.recorded("_stages", run_id)
-        if name in finished:
-            return self.spark.read.parquet(finished[name])
+        path, built_on = self._records("_stages", run_id).get(name, (None, None))
+        if path is not None and built_on == base:
+            return self.spark.read.parquet(path)
         path = f"{self.root}/stages/{run_id}/{name}-{uuid.uuid4().hex[:8]}"
         build().write.mode("errorifexists").parquet(path)
-        self._append_log("_stages", run_id, {name: path})
+        self._append_log("_stages", run_id, {name: path}, base)
         return self.spark.read.parquet(path)
 
     # -- reads -------------------------------------------------------------

@@ -96,10 +96,10 @@ def test_crossref_set_stream_quarantines_nulls(spark, scratch_dir):
 def test_paused_refresh_publishes_nothing(spark, scratch_dir, sf_dir):
     store = SnapshotStore(spark, os.path.join(scratch_dir, "store"))
     run_id = store.new_run_id()
-    run_catalog_refresh(spark, sf_dir, store, run_id=run_id, stop_after="issn_to_issnl")
+    run_catalog_refresh(spark, sf_dir, store, run_id=run_id, min_lines=2, stop_after="issn_to_issnl")
     assert store.committed_paths() == {}
-    resumed = run_catalog_refresh(spark, sf_dir, store, run_id=run_id)
-    fresh = run_catalog_refresh(spark, sf_dir, SnapshotStore(spark, os.path.join(scratch_dir, "s2")))
+    resumed = run_catalog_refresh(spark, sf_dir, store, run_id=run_id, min_lines=2)
+    fresh = run_catalog_refresh(spark, sf_dir, SnapshotStore(spark, os.path.join(scratch_dir, "s2")), min_lines=2)
     key = F.col("issn_l")
     assert sorted(map(tuple, resumed.orderBy(key).collect())) == sorted(map(tuple, fresh.orderBy(key).collect()))
     assert set(store.committed_paths()) == {"issn_to_issnl", "issn_to_issnl_csv", "journal"}
@@ -107,9 +107,9 @@ def test_paused_refresh_publishes_nothing(spark, scratch_dir, sf_dir):
 
 def test_consecutive_refreshes_chain_through_the_store(spark, scratch_dir, sf_dir):
     store = SnapshotStore(spark, os.path.join(scratch_dir, "store"))
-    run_catalog_refresh(spark, sf_dir, store)
+    run_catalog_refresh(spark, sf_dir, store, min_lines=2)
     first_map = store.committed_paths()["issn_to_issnl"]
-    run_catalog_refresh(spark, sf_dir, store)
+    run_catalog_refresh(spark, sf_dir, store, min_lines=2)
     second_map = store.committed_paths()["issn_to_issnl"]
     assert first_map != second_map
     a, b = spark.read.parquet(first_map), spark.read.parquet(second_map)
