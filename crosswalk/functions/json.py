@@ -68,6 +68,25 @@ def json_is_array(value) -> Column:
     return F.schema_of_variant(_c(value)).startswith("ARRAY")
 
 
+def one_json_value(text) -> Column:
+    """Text that holds exactly one JSON value, as VARIANT; NULL for any other text.
+
+    The parser stops after the first value, whatever follows it.  What follows
+    cannot close both an array and an object, so the text is read inside each.
+    Objects that repeat a name, numbers of over 1000 digits and very deep
+    nesting give NULL as well.
+    """
+    t = _c(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("\n]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"a":'), t, F.lit("\n}")))
+    alone = in_object.isNotNull() & (F.size(F.try_variant_get(in_array, "$", "array<variant>")) == 1)
+    return F.when(alone, F.try_variant_get(in_array, "$[0]", "variant"))
+
+
+def is_json_object(value) -> Column:
+    return F.coalesce(F.schema_of_variant(_c(value)).startswith("OBJECT"), F.lit(False))
+
+
 def to_json_text(value) -> Column:
     return F.to_json(_c(value))
 

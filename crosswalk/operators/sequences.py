@@ -12,6 +12,8 @@ partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -80,3 +82,47 @@ def later_minimum(df: DataFrame, keys: list[str], order: str, value: Column, wan
     joined = local.join(carry, [SEG, *keys], "left")
     result = F.least(F.col("__local"), F.col("__carry"))
     return joined.select(*df.columns, result.alias(out))
+
+
+def periods(events: DataFrame, keys: list[str], at: str, parts: list[str],
+            values: Callable[[dict[str, Column]], list[Column]], num_partitions: int | None = None) -> DataFrame:
+    """The longest periods in which a group's values stay the same.
+
+    ``events`` has one row per group and instant ``at``; each of ``parts`` (any
+    type) holds what became current then, NULL where nothing did, and stays
+    current until its next non-NULL event.  ``values`` computes the result's
+    value columns from the current parts.  Returns (keys..., valid_from,
+    valid_to, values...); ``valid_to`` is NULL for a group's last period.
+
+    What a group carries over from one segment to the next is one row per
+    segment border, so those rows are broadcast.
+    """
+    seg = range_segments(events.select(*keys, at, *parts), keys, [at], num_partitions)
+    forward = Window.partitionBy(SEG, *keys).orderBy(at)
+    left = seg.groupBy(SEG, *keys).agg(*[F.max_by(p, F.when(F.col(p).isNotNull(), F.col(at))).alias(p) for p in parts])
+    earlier = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carried = left.select(SEG, *keys, F.count(F.lit(1)).over(earlier).alias("__since"),
+                          *[F.last(p, ignorenulls=True).over(earlier).alias("__old_" + p) for p in parts])
+    rows = _at_borders(seg, carried.where("__since > 0"), keys)
+    current = {p: F.coalesce(F.last(p, ignorenulls=True).over(forward), F.col("__old_" + p)) for p in parts}
+    rows = rows.select(SEG, *keys, at, "__since", *["__old_" + p for p in parts], *[c.alias(p) for p, c in current.items()])
+    rows = rows.select(SEG, *keys, at, F.struct(*values({p: F.col(p) for p in parts})).alias("__new"),
+                       F.when(F.col("__since") > 0, F.struct(*values({p: F.col("__old_" + p) for p in parts}))).alias("__carried"))
+    before = F.coalesce(F.lag("__new").over(forward), F.col("__carried"))
+    rows = rows.withColumn("__before", before).withColumn(
+        "__starts", F.col("__before").isNull() | ~F.col("__before").eqNullSafe(F.col("__new")))
+    later = Window.partitionBy(*keys).orderBy(F.desc(SEG)).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = rows.groupBy(SEG, *keys).agg(F.min(F.when(F.col("__starts"), F.col(at))).alias("__first"))
+    followed = firsts.select(SEG, *keys, F.min("__first").over(later).alias("__next"))
+    starts = rows.where("__starts")
+    out = _at_borders(starts, followed.where("__next is not null"), keys)
+    return out.select(*keys, F.col(at).alias("valid_from"),
+                      F.coalesce(F.lead(at).over(forward), F.col("__next")).alias("valid_to"), "__new.*")
+
+
+def _at_borders(rows: DataFrame, carried: DataFrame, keys: list[str]) -> DataFrame:
+    """Add what ``carried`` holds for the groups cut by a segment border, one row a border."""
+    names = [SEG, *keys]
+    side = carried.select(*[F.col(c).alias("__k_" + c) for c in names], *[c for c in carried.columns if c not in names])
+    same = [F.col(c).eqNullSafe(F.col("__k_" + c)) for c in names]
+    return rows.join(F.broadcast(side), same, "left").drop(*["__k_" + c for c in names])

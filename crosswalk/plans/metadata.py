@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from crosswalk.functions.json import (REGISTRY_ISSN_PREFIX, crossref_fields, first_or_scalar,
-                                      json_child, json_text, registry_nodes)
+                                      json_child, json_text, parse_json_text, registry_nodes)
 from crosswalk.functions.text import (clean_value, contains_ci, normalize_title, prefixed_id,
                                       trim_spaces)
 from crosswalk.operators.checks import require_unique_key
@@ -30,6 +30,7 @@ from crosswalk.plans.common import open_store, publish
 from crosswalk.sources.tables import JOURNAL_COLUMNS, Tables
 
 KEY = "issn_l"
+YEARLY_WORKS_SCHEMA = "struct<message:struct<breakdowns:struct<`dois-by-issued-year`:array<array<bigint>>>>>"
 TEST_ACCOUNT = "crossref test"  # publishers containing this text are test records
 
 
@@ -60,6 +61,12 @@ def with_sources(journal: DataFrame) -> DataFrame:
                      F.coalesce(i_main, i_name).alias("i_title"))
 
 
+def registry_title(own: Column) -> Column:
+    """The title that a journal's own registry nodes give: the least mainTitle, else the least name."""
+    return F.coalesce(F.array_min(F.transform(own, lambda n: n["main_title"])),
+                      F.array_min(F.transform(own, lambda n: n["name"])))
+
+
 def crossref_journal_info(journal: DataFrame) -> DataFrame:
     cr = crossref_fields("api_raw_crossref")
     return journal.select(KEY, trim_spaces(cr["message"]["title"]).alias("title"),
@@ -189,6 +196,23 @@ def top_publishers(journal: DataFrame, journal_manual: DataFrame, k: int = 20) -
     return top_k_with_ties(counts.select("publisher", "n_journals"), "n_journals", k)
 
 
+def publisher_yearly_output(journal: DataFrame, journal_manual: DataFrame) -> DataFrame:
+    """Works registered per publisher and year of issue, from the journals' stored Crossref records.
+
+    A record lists [year, number] pairs; a year listed twice adds both numbers
+    and counts its journal once.
+    """
+    pairs = parse_json_text("api_raw_crossref", YEARLY_WORKS_SCHEMA)["message"]["breakdowns"]["dois-by-issued-year"]
+    j = resolve_journal_metadata(journal, journal_manual).select("publisher", pairs.alias("pairs"))
+    years = F.transform("pairs", lambda p: F.get(p, F.lit(0)))
+    each = j.select("publisher", years.alias("years"), F.posexplode("pairs").alias("at", "pair"))
+    year, number = F.get("pair", F.lit(0)), F.get("pair", F.lit(1))
+    first = F.array_position("years", year) == F.col("at") + 1
+    return (each.where(year.isNotNull() & number.isNotNull())
+            .groupBy("publisher", year.cast("int").alias("year"))
+            .agg(F.sum(number).alias("n_dois"), F.sum(first.cast("long")).alias("n_journals")))
+
+
 def title_duplicate_journals(journal: DataFrame, journal_manual: DataFrame) -> DataFrame:
     r = resolve_journal_metadata(journal, journal_manual).where(F.col("title").isNotNull())
     g = (r.select(normalize_title("title").alias("norm_title"), KEY)
@@ -274,3 +298,8 @@ def run_top_publishers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_title_duplicate_journals(spark: SparkSession, base_dir: str) -> DataFrame:
     return title_duplicate_journals(*_jm(spark, base_dir))
+
+
+def run_publisher_yearly_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return publisher_yearly_output(t.journal, t.journal_manual)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from crosswalk.functions.json import crossref_fields
 from crosswalk.operators.ranking import top_k_with_ties
 from crosswalk.operators.sequences import count_changes, later_minimum
+from crosswalk.plans.members import refresh_journal_members
 from crosswalk.plans.metadata import own_nodes
 from crosswalk.sources.tables import JOURNAL_COLUMNS, Tables
 
@@ -78,6 +79,27 @@ def fetch_failures(payloads: DataFrame) -> DataFrame:
                      (~F.col("last.ok")).alias("last_failed")))
 
 
+def metadata_fetch_worklist(journal: DataFrame, inuse: DataFrame, issn_map: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Journals whose Crossref or registry record is missing or whose last fetch failed.
+
+    Journals are those that the membership pass leaves, the newly inserted ones
+    included.  ``missing``: neither a stored record nor a usable fetch;
+    ``retry``: otherwise, when the newest fetch is not usable.
+    """
+    # whether a record is there is all that counts, so its text stays behind
+    light = journal.withColumns({c: F.when(F.col(c).isNotNull(), "") for c in SOURCE_COLUMNS.values()})
+    members = refresh_journal_members(light.withColumns({c: F.lit(None).cast("string") for c in ("title", "publisher")}), inuse, issn_map)
+    wanted = members.select("issn_l", F.explode(F.array(*[
+        F.struct(F.lit(source).alias("source"), F.col(column).isNotNull().alias("stored"))
+        for source, column in SOURCE_COLUMNS.items()])).alias("w")).select("issn_l", "w.*")
+    ok = usable()
+    log = payloads.groupBy(*GROUP).agg(F.max(ok).alias("fetched"), F.max_by(ok, recency()).alias("last_ok"),
+                                       F.max("fetched_at").alias("last_tried_at"))
+    j = wanted.join(log, GROUP, "left")
+    reason = (F.when(~F.col("stored") & ~F.coalesce("fetched", F.lit(False)), "missing").when(~F.col("last_ok"), "retry"))
+    return j.select(*GROUP, reason.alias("reason"), "last_tried_at").where("reason is not null")
+
+
 def payload_versions(payloads: DataFrame) -> DataFrame:
     """Distinct payload texts and changes between consecutive usable fetches.
 
@@ -256,3 +278,8 @@ def run_payload_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_journal_title_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return journal_title_drift(_p(spark, base_dir))
+
+
+def run_metadata_fetch_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metadata_fetch_worklist(t.journal, t.inuse_pairs, t.issnl_current, t.journal_payloads)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from crosswalk.functions.json import json_strings
 from crosswalk.operators.checks import DataCheckError, require_min_rows, require_unique_key
+from crosswalk.operators.graph import cut_lineage
 from crosswalk.operators.groups import collect_members, resolve_claims
 from crosswalk.operators.merge import upsert
 from crosswalk.plans.common import CATALOG_MIN_JOURNALS, SOURCE_MIN_PAIRS, open_store, run_jobs
@@ -207,6 +208,28 @@ def stale_journal_lists(journal: DataFrame, main: DataFrame, source_map: DataFra
                    .select("issn_l", F.array_size("issns").cast("int").alias("n_issns")))
 
 
+def journal_id_crosswalk(journal: DataFrame, source_map: DataFrame, catalog_map: DataFrame) -> DataFrame:
+    """Each journal's ids in both provider databases, through the ISSNs they share.
+
+    ``n_issns`` counts the journal's ISSNs that lead to the id, ``n_journals``
+    the journals linked to it.  The provider maps and the counts are written
+    before they are joined, so that an ISSN or id shared by very many journals
+    is split over tasks.
+    """
+    ids = cut_lineage(
+        source_map.select("issn", F.lit("source").alias("provider"), F.col("journal_id").cast("string").alias("provider_id"),
+                          F.col("issn_l").alias("given"))
+        .unionByName(catalog_map.select("issn", F.lit("catalog").alias("provider"), F.col("catalog_id").alias("provider_id"),
+                                        F.col("issn_l").alias("given"))).where("provider_id is not null"))
+    members = F.array_distinct(F.concat(F.array("issn_l"), F.coalesce("issns", F.array().cast("array<string>"))))
+    listed = journal.select("issn_l", F.explode(members).alias("issn")).where("issn is not null")
+    links = cut_lineage(listed.join(ids, "issn").groupBy("issn_l", "provider", "provider_id").agg(
+        F.count(F.lit(1)).alias("n_issns"), F.max(F.coalesce(F.col("given") == F.col("issn_l"), F.lit(False))).alias("same_issn_l")))
+    journals = cut_lineage(links.groupBy("provider", "provider_id").agg(F.count(F.lit(1)).alias("n_journals")))
+    return links.join(journals, ["provider", "provider_id"]).select(
+        "issn_l", "provider", "provider_id", "n_issns", "same_issn_l", "n_journals")
+
+
 # -- entry points over a folder of tables -----------------------------------
 
 def _maps(spark, base_dir):
@@ -327,6 +350,11 @@ def run_stale_journal_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return stale_journal_lists(Tables(spark, base_dir).journal, *_maps(spark, base_dir))
 
 
+def run_journal_id_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, source_map, catalog_map = _maps(spark, base_dir)
+    return journal_id_crosswalk(Tables(spark, base_dir).journal, source_map, catalog_map)
+
+
 def run_export_source_claims_csv(spark: SparkSession, base_dir: str,
                                  out_root: str | None = None) -> DataFrame:
     """Write the claims as headerless CSV (as the database dump does) and reload them by position."""

@@ -11,7 +11,6 @@ from crosswalk.functions.text import issn_problem
 from crosswalk.operators.checks import duplicate_keys
 from crosswalk.plans.common import CATALOG_MIN_JOURNALS, REGISTRY_MIN_LINES, SOURCE_MIN_PAIRS
 from crosswalk.plans.providers import explode_source_claims, parse_catalog_records, unmerged
-from crosswalk.functions.json import json_strings
 from crosswalk.session import fresh_folder
 from crosswalk.sources.tables import Tables
 
@@ -27,7 +26,7 @@ def feed_size_checks(feed: DataFrame, source_journal: DataFrame, pages: DataFram
             F.lit(feed_name).alias("feed"), F.col("n_rows").cast("bigint").alias("n_rows"),
             F.lit(minimum).cast("bigint").alias("minimum"),
             (F.col("n_rows") >= minimum).alias("passed"))
-    listed = F.coalesce(F.array_size(json_strings("issns")), F.lit(0))
+    listed = F.coalesce(F.json_array_length("issns"), F.lit(0))
     return _union([
         row(feed, "registry", F.count(F.lit(1)) + 1, REGISTRY_MIN_LINES),
         row(unmerged(source_journal), "source", F.coalesce(F.sum(listed), F.lit(0)),

@@ -22,6 +22,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "issnl_current": MAP_SCHEMA,
     "issnl_manual": MAP_SCHEMA,
     "inuse_pairs": MAP_SCHEMA,
+    # the main map as each past run left it
+    "issnl_snapshots": T.StructType([T.StructField("run_at", T.TimestampType()), *MAP_SCHEMA.fields]),
     # ISSNs used by Crossref works: the known set and the newest export
     "crossref_issn": ISSN_SET_SCHEMA,
     "crossref_issn_export": ISSN_SET_SCHEMA,

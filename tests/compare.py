@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["issnl_feed", "issnl_current", "issnl_manual", "inuse_pairs", "crossref_issn",
+TABLES = ["issnl_feed", "issnl_current", "issnl_snapshots", "issnl_manual", "inuse_pairs", "crossref_issn",
           "crossref_issn_export", "source_journal", "catalog_pages", "journal",
           "journal_manual", "journal_payloads"]
 

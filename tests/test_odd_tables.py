@@ -28,6 +28,9 @@ REFUSED = {
     "sync_source_map": "map and journal commit together, and the journal upsert is refused",
 }
 
+# Jobs that go on without the second database's sync, which refuses the odd tables, and the table the next sync starts from.
+GOING_ON = {"run_catalog_cycle": "refreshed", "resume_provider_syncs": "journal"}
+
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_on_odd_tables(spark, name):
@@ -38,7 +41,10 @@ def test_job_on_odd_tables(spark, name):
         return
     df = JOBS[name](spark, base)
     if name in available_reference_sql():
-        assert_same(df, reference_sql(name), base)
+        sql = reference_sql(name)
+        if name in GOING_ON:
+            sql = sql.replace("FROM after_source j", f"FROM {GOING_ON[name]} j")
+        assert_same(df, sql, base)
     else:
         df.collect()
 
