@@ -104,7 +104,8 @@ def refresh_catalog(current: DataFrame, feed: DataFrame, manual: DataFrame,
 
 def run_catalog_refresh(spark: SparkSession, base_dir: str, store: SnapshotStore,
                         run_id: str | None = None, min_lines: int = REGISTRY_MIN_LINES,
-                        stop_after: str | None = None) -> DataFrame:
+                        stop_after: str | None = None, feed: DataFrame | None = None,
+                        inuse: DataFrame | None = None) -> DataFrame:
     """Run (or resume) a full refresh into ``store`` and return the committed journal table.
 
     Stages: ``issn_to_issnl`` (the refreshed main map) and ``journal``
@@ -120,6 +121,8 @@ def run_catalog_refresh(spark: SparkSession, base_dir: str, store: SnapshotStore
     table another job has replaced since; a run that has committed is returned
     as it is.  The journal-side checks run first; the feed and the corrections
     are checked by the map stage itself, before its output is written.
+    ``feed`` and ``inuse`` take the place of the folder's ``issnl_feed`` and
+    ``inuse_pairs``.
     """
     t = Tables(spark, base_dir)
     run_id = run_id or store.new_run_id()
@@ -134,11 +137,11 @@ def run_catalog_refresh(spark: SparkSession, base_dir: str, store: SnapshotStore
     require_unique_key(journal, "issn_l", "journal")
     require_unique_key(t.journal_manual, "issn_l", "journal_manual")
     new_map = store.stage(run_id, "issn_to_issnl", lambda: refresh_issn_map(
-        current, t.issnl_feed, t.issnl_manual, min_lines), map_path)
+        current, t.issnl_feed if feed is None else feed, t.issnl_manual, min_lines), map_path)
     if stop_after == "issn_to_issnl":
         return new_map
     new_journal = store.stage(run_id, "journal", lambda: resolve_journal_metadata(
-        refresh_journal_rows(journal, t.inuse_pairs, new_map, t.journal_payloads), t.journal_manual),
+        refresh_journal_rows(journal, t.inuse_pairs if inuse is None else inuse, new_map, t.journal_payloads), t.journal_manual),
         f"{journal_path} {map_path}")
     if stop_after != "journal":
         store.commit_stages(run_id, lambda: {"issn_to_issnl_csv": write_csv(

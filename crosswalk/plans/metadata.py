@@ -51,7 +51,7 @@ def with_sources(journal: DataFrame) -> DataFrame:
     cr = crossref_fields("api_raw_crossref")
     own = own_nodes(F.col(KEY), F.col("api_raw_issn"))
     df = journal.select(
-        *JOURNAL_COLUMNS,
+        "*",
         trim_spaces(cr["message"]["title"]).alias("c_title"),
         trim_spaces(cr["message"]["publisher"]).alias("c_publisher"),
         own.alias("own"))

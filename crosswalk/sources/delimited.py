@@ -40,14 +40,16 @@ def scan_tsv(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
-             header: bool = True, multiline: bool = False) -> DataFrame:
-    """Read CSV with quotes doubled inside quoted values.
+             header: bool = True, multiline: bool = False, sep: str = ",", glob: str = "*") -> DataFrame:
+    """Read delimited text with quotes doubled inside quoted values.
 
     Columns bind by position to ``schema``.  ``multiline`` allows quoted line
     breaks at the cost of reading each file in one task; leave it off for
     files that cannot contain them.
     """
     return (spark.read.schema(schema)
+            .option("sep", sep)
+            .option("pathGlobFilter", glob)
             .option("header", header)
             .option("quote", '"')
             .option("escape", '"')

@@ -1,43 +1,34 @@
-"""Streaming jobs: newest payloads, hourly fetch counts, the Crossref ISSN set
-and the catalog map, each maintained as a queryable table."""
+"""Streaming jobs: newest payloads, hourly fetch counts, the Crossref ISSN set,
+the catalog map and the journals' metadata, each maintained as a queryable table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from crosswalk.functions.json import parse_json_text, CATALOG_PAGE_SCHEMA
+from crosswalk.operators.checks import require_unique_key
+from crosswalk.operators.filters import delete_matching
+from crosswalk.plans.metadata import is_test_account, resolved
+from crosswalk.plans.payloads import SOURCE_COLUMNS, latest_payloads
+from crosswalk.sources.buckets import BucketedTable
 from crosswalk.sources.snapshots import SnapshotStore
-from crosswalk.sources.tables import SCHEMAS
+from crosswalk.sources.tables import JOURNAL_COLUMNS, SCHEMAS
 
 
-def upsert_batches(store: SnapshotStore, table: str, keys: list[str]):
-    """A ``foreachBatch`` handler that merges each batch into ``table`` by ``keys``.
+def upsert_batches(table: BucketedTable):
+    """A ``foreachBatch`` handler that merges each batch into ``table`` by its keys.
 
-    The new version is the committed one with the batch's keys replaced by
-    the batch rows; it is written to a fresh folder and committed under the
-    batch id.  Batches carry absolute values (aggregate state), so a replayed
-    batch produces the same table.  The handler remembers the version it
-    committed last and reads the commit log only on its first batch (for
-    example after a restart).
+    Batches carry absolute values (aggregate state), so a replayed batch
+    produces the same table.
     """
-    last: dict[str, str] = {}
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        path = last.get("path") or store.committed_paths().get(table)
-        current = spark.read.parquet(path) if path else None
-        if current is None:
-            merged = batch
-        else:
-            cond = [current[k].eqNullSafe(batch[k]) for k in keys]
-            merged = current.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
-        run_id = f"batch-{batch_id:08d}-{store.new_run_id()}"
-        new_path = store.write(table, merged, run_id)
-        store.commit(run_id, {table: new_path})
-        last["path"] = new_path
-    return handle
+    def merge(old: DataFrame, batch: DataFrame) -> DataFrame:
+        same = [old[k].eqNullSafe(batch[k]) for k in table.keys]
+        return old.join(batch.select(*table.keys), same, "left_anti").unionByName(batch)
+
+    return lambda batch, batch_id: table.update(batch, merge)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -91,13 +82,71 @@ def maintain(result: DataFrame, store: SnapshotStore, table: str, keys: list[str
     With ``once`` the query processes everything available and stops;
     otherwise it keeps running.  Returns the committed table.
     """
-    writer = (result.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_batches(store, table, keys)))
-    writer = writer.trigger(availableNow=True) if once else writer
-    _run(writer.start())
-    kept = store.read(table)
-    return kept if kept is not None else store.spark.createDataFrame([], result.schema)
+    kept = BucketedTable(store, table, keys, result.schema)
+    _process(result.writeStream.outputMode("update").foreachBatch(upsert_batches(kept)), checkpoint, once)
+    return kept.read()
+
+
+def _process(writer, checkpoint: str, once: bool) -> None:
+    writer = writer.option("checkpointLocation", checkpoint)
+    _run((writer.trigger(availableNow=True) if once else writer).start())
+
+
+SEEN = {source: f"{source}_seen" for source in SOURCE_COLUMNS}
+
+
+def journal_metadata_table(store: SnapshotStore) -> BucketedTable:
+    """All journals with their resolved values and, per source, the fetch their record is from."""
+    seen = "struct<fetched_at:timestamp,fetch_id:bigint>"
+    schema = StructType(SCHEMAS["journal"].fields + StructType.fromDDL(", ".join(f"{c} {seen}" for c in SEEN.values())).fields)
+    return BucketedTable(store, "journal_metadata", ["issn_l"], schema)
+
+
+def current_journals(store: SnapshotStore) -> DataFrame:
+    """The journal table as of the last batch, without test accounts."""
+    journals = journal_metadata_table(store).read().select(*JOURNAL_COLUMNS)
+    return delete_matching(journals, is_test_account(F.col("publisher")))
+
+
+def _with_newer_records(journals: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Put in the fetched records that are newer than those the journals have from fetches."""
+    found = fetches.groupBy("issn_l").agg(*[
+        F.max(F.when(F.col("source") == source, F.struct("fetched_at", "fetch_id", "payload"))).alias("new_" + source) for source in SEEN])
+    joined = journals.join(found, "issn_l", "left")
+    for source, seen in SEEN.items():
+        new, column = F.col("new_" + source), SOURCE_COLUMNS[source]
+        when = F.struct(new["fetched_at"].alias("fetched_at"), new["fetch_id"].alias("fetch_id"))
+        newer = new.isNotNull() & (F.col(seen).isNull() | (when > F.col(seen)))
+        joined = joined.withColumns({column: F.when(newer, new["payload"]).otherwise(F.col(column)),
+                                     seen: F.when(newer, when).otherwise(F.col(seen))})
+    return joined.select(*journals.columns)
+
+
+def keep_journal_metadata(journal: DataFrame, journal_manual: DataFrame, log: DataFrame, store: SnapshotStore,
+                          checkpoint: str, once: bool = True) -> DataFrame:
+    """Keep titles and publishers current while metadata fetches arrive as the stream ``log``.
+
+    The store starts from ``journal``.  A batch is folded into the journals it
+    has usable fetches for; a late, repeated or replayed row changes nothing,
+    since a record only gives way to one fetched later.  Journals of test
+    accounts stay in the store and are left out on reading, so that one comes
+    back whole when its publisher changes.  Returns :func:`current_journals`.
+    """
+    table = journal_metadata_table(store)
+
+    def settled(journals: DataFrame) -> DataFrame:
+        r = resolved(journals, journal_manual)
+        new = {"title": F.col("new_title"), "publisher": F.col("new_publisher")}
+        return r.select(*[new.get(c, F.col(c)).alias(c) for c in table.schema.names])
+    if table.is_new:
+        require_unique_key(journal, "issn_l", "journal")
+        unseen = {seen: F.lit(None).cast(table.schema[seen].dataType) for seen in SEEN.values()}
+        table.update(settled(journal.withColumns(unseen)), lambda none, rows: rows)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        table.update(latest_payloads(batch), lambda journals, fetches: settled(_with_newer_records(journals, fetches)))
+    _process(log.writeStream.foreachBatch(fold), checkpoint, once)
+    return current_journals(store)
 
 
 def grow_issn_set(known: DataFrame, export_stream: DataFrame, out_root: str,

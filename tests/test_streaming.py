@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crosswalk.plans.catalog import run_catalog_refresh
 from crosswalk.plans.payloads import latest_payloads
+from crosswalk.sources.buckets import BucketedTable
 from crosswalk.sources.snapshots import SnapshotStore
 from crosswalk.sources.tables import SCHEMAS
 from crosswalk.streaming import jobs
@@ -114,3 +115,40 @@ def test_consecutive_refreshes_chain_through_the_store(spark, scratch_dir, sf_di
     assert first_map != second_map
     a, b = spark.read.parquet(first_map), spark.read.parquet(second_map)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _record(publisher):
+    return '{"message": {"title": "T", "publisher": "%s"}}' % publisher
+
+
+def test_journal_metadata_stream_brings_a_purged_journal_back_whole(spark, scratch_dir):
+    old = _record("Stored")
+    journal = spark.createDataFrame([("A", ["A", "a"], None, None, old, None), ("B", None, "x", "y", None, None),
+                                     ("C", [], None, None, old, None)], SCHEMAS["journal"])
+    manual = spark.createDataFrame([("C", "By hand", None)], SCHEMAS["journal_manual"])
+    batches = [[fetch(1, "A", "crossref", 1, 1, payload=_record("Crossref Test Account")), fetch(2, "?", "crossref", 1, 1, payload=old)],
+               [fetch(3, "A", "crossref", 3, 3, payload=_record("Press"))],
+               [fetch(4, "A", "crossref", 2, 9, payload=_record("Late")), fetch(3, "A", "crossref", 3, 3, payload=_record("Press"))]]
+    store = SnapshotStore(spark, os.path.join(scratch_dir, "tables"))
+    landing, seen = os.path.join(scratch_dir, "landing"), []
+    for i, rows in enumerate(batches):
+        _land(spark, rows, os.path.join(landing, f"b{i}"))
+        log = spark.readStream.schema(SCHEMAS["journal_payloads"]).option("recursiveFileLookup", True).parquet(landing)
+        jobs.keep_journal_metadata(journal, manual, log, store, os.path.join(scratch_dir, "checkpoint"))
+        seen.append(sorted(map(tuple, jobs.current_journals(store).collect())))
+    rest = [("B", None, None, None, None, None), ("C", [], "By hand", "Stored", old, None)]
+    whole = ("A", ["A", "a"], "T", "Press", _record("Press"), None)
+    assert seen == [rest, [whole, *rest], [whole, *rest]]
+
+
+def test_a_batch_with_one_key_rewrites_one_bucket(spark, scratch_dir):
+    store = SnapshotStore(spark, os.path.join(scratch_dir, "tables"))
+    table = BucketedTable(store, "t", ["k"], spark.range(0).selectExpr("id as k", "id as v").schema, 16)
+    handle = jobs.upsert_batches(table)
+    handle(spark.range(200).selectExpr("id as k", "0L as v"), 0)
+    before = store.committed_paths()
+    handle(spark.range(1).selectExpr("7L as k", "1L as v"), 1)
+    after = store.committed_paths()
+    assert len(before) == 16 and sum(after[name] != path for name, path in before.items()) == 1
+    again = BucketedTable(store, "t", ["k"], table.schema)  # keeps the number of buckets it began with
+    assert again.buckets == 16 and dict(again.read().collect()) == {**dict.fromkeys(range(200), 0), 7: 1}
