@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from crosswalk.llm.words import mix, text_slices, word_hashes, word_spans
 
 BUCKETS = 1 << 20
+_LAYOUT = pa.schema([("place", pa.int64()), ("y", pa.float64()), ("features", pa.list_(pa.int32()))])
 MAX_TRAINING_TEXTS = 20_000
 THRESHOLD = 0.3
 
@@ -46,17 +47,26 @@ def text_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
         yield first, end, (np.concatenate(hits) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate(owners)
 
 
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as its distinct features."""
+    for batch in batches:
+        for first, end, hits, owner in text_features(batch.column("text")):
+            pairs = np.unique(owner * BUCKETS + hits)
+            offsets = np.searchsorted(pairs, np.arange(end - first + 1) * BUCKETS).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("place").slice(first, end - first), batch.column("y").slice(first, end - first),
+                 pa.ListArray.from_arrays(offsets, (pairs % BUCKETS).astype(np.int32))], ["place", "y", "features"])
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "label", passes: int = 5,
           alpha: float = 1.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.0) -> tuple[np.ndarray, np.ndarray, float]:
-    """FTRL-proximal weights as (buckets, weights, bias) from at most MAX_TRAINING_TEXTS rows."""
+    """FTRL-proximal weights as (buckets, weights, bias) from a bounded number of labelled texts.
+
+    The texts are turned into features where they are; one task learns from
+    these, in an order that only depends on the texts.
+    """
     def fit(batches):
-        examples = []
-        for batch in batches:
-            labels = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, end, hits, owner in text_features(batch.column(0)):
-                order = np.argsort(owner, kind="stable")
-                for i, own in enumerate(np.split(hits[order], np.searchsorted(owner[order], np.arange(1, end - first)))):
-                    examples.append((np.append(np.unique(own), BUCKETS).astype(np.int32), labels[first + i]))
+        table = pa.Table.from_batches(batches, _LAYOUT).sort_by([("place", "ascending"), ("y", "ascending")]).combine_chunks()
         z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
         limit = np.full(BUCKETS + 1, l1)
         limit[BUCKETS] = 0.0  # the bias is not regularised
@@ -64,21 +74,24 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", passes:
         def weights(at):
             short = np.abs(z[at]) <= limit[at]
             return np.where(short, 0.0, -(z[at] - np.sign(z[at]) * limit[at]) / ((beta + np.sqrt(n[at])) / alpha + l2))
-
-        for _ in range(passes):
-            for at, y in examples:
-                w = weights(at)
-                g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - y
-                z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
-                n[at] += g * g
+        if len(table):
+            labels, lists = table["y"].to_numpy(), table["features"].combine_chunks()
+            features, ends = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+            for _ in range(passes):
+                for i, y in enumerate(labels):
+                    at = np.append(features[ends[i]:ends[i + 1]], BUCKETS)
+                    w = weights(at)
+                    g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - y
+                    z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
+                    n[at] += g * g
         w = weights(np.arange(BUCKETS + 1))
         kept = np.flatnonzero(w)
         yield pa.RecordBatch.from_pydict({"at": pa.array(kept, pa.int64()), "w": pa.array(w[kept])})
 
-    sample = (labelled.where(F.col(label).isNotNull())
-              .select(F.col(text).alias("text"), F.col(label).cast("double").alias("y"))
-              .orderBy(F.xxhash64("text"), "y").limit(MAX_TRAINING_TEXTS))
-    rows = sample.coalesce(1).mapInArrow(fit, "at long, w double").toPandas()
+    texts = labelled.where(F.col(label).isNotNull()).select(
+        F.xxhash64(text).alias("place"), F.col(label).cast("double").alias("y"), F.col(text).alias("text"))
+    examples = texts.mapInArrow(_examples, "place long, y double, features array<int>")
+    rows = examples.repartition(1).mapInArrow(fit, "at long, w double").toPandas()
     bias = rows.w[rows["at"] == BUCKETS].sum()
     rows = rows[rows["at"] < BUCKETS]
     return rows["at"].to_numpy(), rows.w.to_numpy(), float(bias)
@@ -107,8 +120,10 @@ def held_out() -> F.Column:
 
 
 def train_on_labels(spark: SparkSession, docs: DataFrame, base_dir: str) -> tuple[np.ndarray, np.ndarray, float]:
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    return train(docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    """Learn from the documents whose ids have the smallest hashes; only their texts are read from then on."""
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out() & F.col("toxic").isNotNull())
+    chosen = labels.select("doc_id", F.col("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(MAX_TRAINING_TEXTS)
+    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def run_toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
