@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswalk.llm.vectors import matrix
+from crosswalk.operators.graph import cut_lineage
 
 COMPONENTS = 16
 PASSES = 3
@@ -66,7 +67,7 @@ def fit(vectors: DataFrame, components: int = COMPONENTS) -> Whitening:
     Directions in which the vectors do not vary have no component, so there may
     be fewer than ``components``, and none for fewer than two vectors.
     """
-    vectors = vectors.select("vector")
+    vectors = cut_lineage(vectors.select("vector"))  # read once a pass
     n = vectors.count()
     if n == 0:
         none = np.zeros(0)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from crosswalk.llm import vector_links, whitening
+from pyspark.sql import functions as F
+
+from crosswalk.llm import neighbours, vector_links, whitening
 
 NAN = float("nan")
 
@@ -74,3 +76,23 @@ def test_vectors_that_do_not_vary_have_no_components(spark, rows):
     model = whitening.fit(df)
     assert len(model.variances) == 0
     assert [r.whitened for r in whitening.whiten(df, model).collect()] == [[]] * len(rows)
+
+
+@pytest.mark.parametrize("rows,partitions", [(900, 64), (4, 8), (1, 8), (0, 8)])
+def test_nearest_vectors_whatever_the_partitions(spark, rows, partitions):
+    x = np.random.default_rng(rows).normal(size=(rows, 32))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = {}
+    for q in range(0, rows, 20):
+        near = unit @ unit[q]
+        near[q] = -2
+        want |= {(q, n + 1): i for n, i in enumerate(np.argsort(-near)[:min(5, rows - 1)])}
+    assert set(got) == set(want)
+    assert sum(got[k] == i for k, i in want.items()) >= 0.95 * len(want)
