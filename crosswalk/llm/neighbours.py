@@ -27,8 +27,8 @@ DEGREE = 20         # neighbours a node keeps
 RETURNED = 20       # of those that hold it as a neighbour, the closest take part in a descent
 BLOCK = 256
 LINES = 4
-SETTLED = 0.02      # descents end when fewer of the links are new
-BEAM = 160          # nodes a walk keeps
+SETTLED = 0.15      # descents end when fewer of the links are new
+BEAM = 120          # nodes a walk keeps
 
 
 def _cosine(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -113,7 +113,8 @@ def build_graph(vectors: DataFrame) -> DataFrame:
         known = graph.select("node", "other", F.lit(False).alias("known"))
         graph = cut_lineage(_closest(found, DEGREE).join(known, ["node", "other"], "left")
                             .select("node", "other", "score", F.col("known").isNull().alias("fresh")))
-        if graph.where("fresh").count() <= SETTLED * graph.count():
+        share = graph.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0
+        if share <= SETTLED:
             return graph.drop("fresh")
 
 
