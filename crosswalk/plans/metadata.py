@@ -31,6 +31,7 @@ from crosswalk.sources.tables import JOURNAL_COLUMNS, Tables
 
 KEY = "issn_l"
 YEARLY_WORKS_SCHEMA = "struct<message:struct<breakdowns:struct<`dois-by-issued-year`:array<array<bigint>>>>>"
+ISSN_TYPE_SCHEMA = "struct<message:struct<`issn-type`:array<struct<value:string,type:string>>>>"
 TEST_ACCOUNT = "crossref test"  # publishers containing this text are test records
 
 
@@ -213,6 +214,28 @@ def publisher_yearly_output(journal: DataFrame, journal_manual: DataFrame) -> Da
             .agg(F.sum(number).alias("n_dois"), F.sum(first.cast("long")).alias("n_journals")))
 
 
+def issn_media_types(journal: DataFrame) -> DataFrame:
+    """Whether each ISSN is of the print or the electronic edition, by the stored records of either source.
+
+    ``mixed`` where the evidence disagrees.  Other media and records without
+    evidence say nothing.
+    """
+    listed = parse_json_text("api_raw_crossref", ISSN_TYPE_SCHEMA)["message"]["issn-type"]
+    crossref = (journal.select(F.explode(listed).alias("i")).where(F.col("i.type").isin("print", "electronic"))
+                .select(F.col("i.value").alias("issn"), F.lit("crossref").alias("source"), F.col("i.type").alias("medium")))
+    nodes = journal.select(F.explode(registry_nodes("api_raw_issn")).alias("n")).select(
+        json_text("n", "$['@id']").alias("id"), json_text("n", "$.format").alias("format"))
+    medium = F.when(F.col("format") == "vocabularies/medium#Print", "print").when(F.col("format") == "vocabularies/medium#Online", "electronic")
+    issn = F.regexp_extract("id", f"^{REGISTRY_ISSN_PREFIX}([^#]+)\\z", 1)
+    registry = nodes.select(issn.alias("issn"), F.lit("registry").alias("source"), medium.alias("medium")).where("issn != ''")
+
+    def agreed(value: Column) -> Column:
+        return F.when(F.min(value) == F.max(value), F.min(value)).when(F.min(value).isNotNull(), "mixed")
+    evidence = crossref.unionByName(registry).where("issn is not null and medium is not null")
+    by_source = [agreed(F.when(F.col("source") == s, F.col("medium"))).alias(f"{s}_medium") for s in ("crossref", "registry")]
+    return evidence.groupBy("issn").agg(*by_source, agreed(F.col("medium")).alias("medium"))
+
+
 def title_duplicate_journals(journal: DataFrame, journal_manual: DataFrame) -> DataFrame:
     r = resolve_journal_metadata(journal, journal_manual).where(F.col("title").isNotNull())
     g = (r.select(normalize_title("title").alias("norm_title"), KEY)
@@ -303,3 +326,7 @@ def run_title_duplicate_journals(spark: SparkSession, base_dir: str) -> DataFram
 def run_publisher_yearly_output(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return publisher_yearly_output(t.journal, t.journal_manual)
+
+
+def run_issn_media_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    return issn_media_types(Tables(spark, base_dir).journal)

@@ -21,8 +21,10 @@ from crosswalk.functions.json import json_strings
 from crosswalk.operators.checks import DataCheckError, require_min_rows, require_unique_key
 from crosswalk.operators.graph import cut_lineage
 from crosswalk.operators.groups import collect_members, resolve_claims
-from crosswalk.operators.merge import upsert
-from crosswalk.plans.common import CATALOG_MIN_JOURNALS, SOURCE_MIN_PAIRS, open_store, run_jobs
+from crosswalk.operators.merge import broadcast_if_small, upsert
+from crosswalk.plans.common import (CATALOG_MIN_JOURNALS, REGISTRY_MIN_LINES, SOURCE_MIN_PAIRS, open_store,
+                                    publish, run_jobs)
+from crosswalk.plans.issn_map import refresh_issn_map
 from crosswalk.session import fresh_folder
 from crosswalk.sources.delimited import scan_csv, write_csv
 from crosswalk.sources.json_pages import page_records
@@ -208,6 +210,24 @@ def stale_journal_lists(journal: DataFrame, main: DataFrame, source_map: DataFra
                    .select("issn_l", F.array_size("issns").cast("int").alias("n_issns")))
 
 
+def settle_maps(main: DataFrame, source_map: DataFrame, catalog_map: DataFrame, manual: DataFrame) -> DataFrame:
+    """One map from three: a manual correction, else the ISSN-L that most maps give (issn, issn_l, n_votes, n_for).
+
+    Between equally many votes the main map's value wins, else the greatest.
+    """
+    n_manual = require_unique_key(manual, "issn", "issnl_manual").n_rows
+    t = _tagged_maps(main, source_map, catalog_map)
+    given = t.groupBy("issn").agg(*[F.max(F.when(F.col("m") == m, F.col("issn_l"))).alias(m) for m in ("main", "source", "catalog")])
+    by_hand = manual.select("issn", F.struct("issn_l").alias("by_hand"))
+    j = given.join(broadcast_if_small(by_hand, n_manual), "issn", "left")
+    votes = F.array("main", "source", "catalog")
+    elected = (F.when(F.col("source") == F.col("catalog"), F.col("source"))
+               .otherwise(F.coalesce("main", F.greatest("source", "catalog"))))
+    settled = j.withColumn("issn_l", F.when(F.col("by_hand").isNotNull(), F.col("by_hand.issn_l")).otherwise(elected))
+    return settled.select("issn", "issn_l", F.size(F.filter(votes, lambda v: v.isNotNull())).alias("n_votes"),
+                          F.size(F.filter(votes, lambda v: F.coalesce(v == F.col("issn_l"), F.lit(False)))).alias("n_for"))
+
+
 def journal_id_crosswalk(journal: DataFrame, source_map: DataFrame, catalog_map: DataFrame) -> DataFrame:
     """Each journal's ids in both provider databases, through the ISSNs they share.
 
@@ -350,6 +370,20 @@ def run_stale_journal_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return stale_journal_lists(Tables(spark, base_dir).journal, *_maps(spark, base_dir))
 
 
+def run_settle_provider_maps(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                             min_lines: int = REGISTRY_MIN_LINES) -> DataFrame:
+    """Settle the refreshed main map and both provider maps, and set the journals' lists from the result.
+
+    The settled map and the journal table are committed together.
+    """
+    store = open_store(spark, out_root)
+    t = Tables(spark, base_dir, store)
+    main = refresh_issn_map(t.issnl_current, t.issnl_feed, t.issnl_manual, min_lines)
+    settled = cut_lineage(settle_maps(main, *_maps(spark, base_dir)[1:], t.issnl_manual))
+    journal = journals_from_map(t.journal, settled.where("issn_l is not null"), "settled map")
+    return publish(store, {"settled_issn_to_issnl": settled, "journal": journal})["settled_issn_to_issnl"]
+
+
 def run_journal_id_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     _, source_map, catalog_map = _maps(spark, base_dir)
     return journal_id_crosswalk(Tables(spark, base_dir).journal, source_map, catalog_map)

@@ -9,7 +9,7 @@ import random
 import pytest
 
 from crosswalk.operators.sequences import periods
-from crosswalk.plans import history
+from crosswalk.plans import history, releases
 from crosswalk.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 10, 1)
@@ -77,3 +77,29 @@ def test_reassignments_skip_absences_and_count_returning_values(spark):
     got = sorted((r.issn, week[r.run_at], week[r.previous_run_at], r.old_issn_l, r.new_issn_l, r.change_no)
                  for r in history.issnl_reassignment_history(df).collect())
     assert got == [("A", 2, 1, "x", "y", 1), ("A", 3, 2, "y", None, 2), ("A", 5, 4, None, "x", 3), ("B", 5, 3, "x", "y", 1)]
+
+
+def test_releases_know_only_what_had_landed(spark):
+    """Fetch n lands n % 3 days after it was made; runs follow one another by a day."""
+    day = [T0 + dt.timedelta(days=i) for i in range(5)]
+    maps = [(day[i], issn, "A") for i in range(5) for issn in ("b", "a")] + [(day[2], "b", "A"), (day[4], "c", None), (day[4], "d", "D")]
+    log = [fetch(1, 0, "issn", registry("Registry")), fetch(2, 1, "crossref", crossref("Late")), fetch(3, 30, "crossref", crossref("x", "CrossRef Test 2")),
+           fetch(6, 60, "crossref", crossref("New")), fetch(4, 50, "crossref", crossref("Older"))]
+    df = releases.past_releases(spark.createDataFrame(maps, SCHEMAS["issnl_snapshots"]), spark.createDataFrame(log * 2, SCHEMAS["journal_payloads"]))
+    got = sorted((day.index(r.run_at), r.issn_l, r.issns, r.title, r.publisher) for r in df.collect())
+    ab = ["a", "b"]
+    assert got == [(0, "A", ab, None, None), (1, "A", ab, "Registry" if log[0][4] <= day[1] else None, None), (3, "A", ab, "New", "P"),
+                   (4, "A", ab, "New", "P"), (4, "D", ["d"], None, None)]
+
+
+def test_undone_run_keeps_what_changed_since(spark):
+    runs = [{"a": "1", "b": "1", "c": None, "gone": "1"}, {"a": "2", "b": "2", "c": "2", "new": "2"}, {"a": "2", "b": "3", "c": "2", "new": "2", "x": "3"}]
+    rows = [(T0 + dt.timedelta(weeks=i), issn, v) for i, run in enumerate(runs) for issn, v in run.items()]
+    df = spark.createDataFrame(rows + rows[:3], SCHEMAS["issnl_snapshots"])
+
+    def undo(at=None):
+        return {r.issn: (r.issn_l, r.reverted) for r in releases.without_run(df, at).collect()}
+    assert undo() == {"a": ("1", True), "b": ("3", False), "c": (None, True), "gone": ("1", True), "x": ("3", False)}
+    assert undo(rows[-1][0]) == {k: (v, v != runs[2].get(k)) for k, v in runs[1].items()}
+    for unknown in (T0, T0 + dt.timedelta(hours=1)):
+        assert undo(unknown) == {k: (v, False) for k, v in runs[2].items()}

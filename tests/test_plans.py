@@ -9,7 +9,7 @@ import pytest
 from tests.test_reference_sql import JOBS
 
 # Jobs that write files while being built are covered by the other tests.
-WRITING = {"refresh_issn_map", "refresh_catalog", "resume_interrupted_refresh", "run_catalog_cycle", "quarantine_bad_documents", "journal_metadata_history", "journal_id_crosswalk", "metadata_fetch_worklist", "resume_provider_syncs",
+WRITING = {"refresh_issn_map", "refresh_catalog", "resume_interrupted_refresh", "run_catalog_cycle", "settle_provider_maps", "undo_map_run", "quarantine_bad_documents", "journal_metadata_history", "journal_id_crosswalk", "metadata_fetch_worklist", "resume_provider_syncs",
            "sync_source_journals", "sync_catalog_journals", "export_issn_map_csv",
            "export_source_claims_csv", "issn_clusters",
            "cluster_conflicts", "issnl_chain_roots", "merge_chain_targets",
