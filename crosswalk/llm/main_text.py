@@ -15,6 +15,7 @@ gives all its text outside left-out elements.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -42,6 +43,8 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[int, str, int]] = []
         self.pieces: list[str] = []
         self.linked = self.in_link = 0
+        self.opened = Counter({"html": 1})
+        self.hidden: list[int | str] = []  # depth, tag and open tags of that name of an inline advert or the like
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -50,8 +53,13 @@ class _Page(HTMLParser):
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         if tag in INLINE:
             self.in_link += tag == "a"
+            if self.hidden and tag == self.hidden[1]:
+                self.hidden[2] += 1
+            elif not self.hidden and tag not in VOID and LEFT_OUT_NAMES.search(names):
+                self.hidden = [len(self.open), tag, 1]
             return
         self.end_block()
         if tag in VOID:
@@ -61,29 +69,35 @@ class _Page(HTMLParser):
         self.parents.append(self.open[-1])
         self.tags.append(tag)
         self.open.append(len(self.tags) - 1)
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        inside = any(self.tags[i] in ("article", "main") for i in self.open[:-1])
+        inside = self.opened["article"] + self.opened["main"] > 0
+        self.opened[tag] += 1
         if not self.left_out and (tag in LEFT_OUT or tag == "header" and not inside
                                   or tag not in ("article", "main", "body") and LEFT_OUT_NAMES.search(names)):
             self.left_out = len(self.open) - 1
 
     def close_one(self) -> None:
-        self.open.pop()
+        self.opened[self.tags[self.open.pop()]] -= 1
+        if self.hidden and self.hidden[0] > len(self.open):
+            self.hidden = []  # its element ended without an end tag
         if self.left_out >= len(self.open):
             self.left_out = 0
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.in_link = max(0, self.in_link - (tag == "a"))
+            if self.hidden and tag == self.hidden[1]:
+                self.hidden[2] -= 1
+                if not self.hidden[2]:
+                    self.hidden = []
             return
         self.end_block()
-        if any(self.tags[i] == tag for i in self.open[1:]):
+        if self.opened[tag] > (tag == "html"):
             while self.tags[self.open[-1]] != tag:
                 self.close_one()
             self.close_one()
 
     def handle_data(self, data: str) -> None:
-        if not self.left_out:
+        if not self.left_out and not self.hidden:
             self.pieces.append(data)
             self.linked += len(data) if self.in_link else 0
 
@@ -99,13 +113,13 @@ def main_text(html: str | None) -> str:
     for element, text, links in page.blocks:
         holder = parents[element] if tags[element] in CLOSED_BY_BLOCK else element
         worth = 1 + text.count(",") + min(len(text) / 100, 3)
-        while holder >= 0:
-            points[holder] += worth
-            holder, worth = parents[holder], worth / 2
-        while element >= 0:
-            size[element] += len(text)
-            linked[element] += links
-            element = parents[element]
+        points[holder] += worth
+        size[element] += len(text)
+        linked[element] += links
+    for i in range(len(tags) - 1, 0, -1):  # elements follow their parents
+        points[parents[i]] += points[i] / 2
+        size[parents[i]] += size[i]
+        linked[parents[i]] += linked[i]
     points = [(p + 25 * (p > 0 and t in ("article", "main"))) * (1 - k / max(n, 1))
               for p, t, k, n in zip(points, tags, linked, size)]
     best = max(range(len(tags)), key=points.__getitem__)

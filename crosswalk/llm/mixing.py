@@ -82,8 +82,20 @@ def _shards(copies: DataFrame, splits: int, seed: int) -> DataFrame:
             .groupBy("source", "block").agg(F.array_sort(F.collect_list("shard")).alias("shards")))
 
 
-def mix_sources(df: DataFrame, weights: tuple[int, ...] = (1, 2, 3), splits: int = SPLITS, seed: int = 7) -> DataFrame:
-    """Add each document's ``size``, ``source_size``, ``target`` and ``shards``, one entry per time it is taken."""
+def mix_sources(df: DataFrame, **options) -> DataFrame:
+    """Add each document's ``size``, ``source_size``, ``target`` and ``shards``, one entry per time it is taken.
+
+    Columns that have one of these names already are replaced.
+    """
+    planned = _with_plan(df, **options)
+    return planned.drop(*_ADDED).withColumnsRenamed({"__" + name: name for name in _ADDED})
+
+
+_ADDED = ("size", "source_size", "target", "shards")
+
+
+def _with_plan(df: DataFrame, weights: tuple[int, ...] = (1, 2, 3), splits: int = SPLITS, seed: int = 7) -> DataFrame:
+    """``df`` with the columns of the mix under names of their own."""
     own = df.columns
     sized = df.withColumns({"__size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
                             "__block": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")})
@@ -93,17 +105,17 @@ def mix_sources(df: DataFrame, weights: tuple[int, ...] = (1, 2, 3), splits: int
     shards = _shards(copies, splits, seed).withColumnsRenamed({"source": "__s", "block": "__b"})
     same = F.col("source").eqNullSafe(F.col("__s")) & (F.col("block") == F.col("__b"))
     plan = cut_lineage(copies.join(shards, same, "left").select(
-        F.col("source").alias("__source"), F.col("block").alias("__of"), "source_size", "target",
-        F.coalesce("shards", F.array().cast("array<int>")).alias("shards")))
+        F.col("source").alias("__source"), F.col("block").alias("__of"), F.col("source_size").alias("__source_size"),
+        F.col("target").alias("__target"), F.coalesce("shards", F.array().cast("array<int>")).alias("__shards")))
     if plan.count() <= 200_000:  # rows of some 50 bytes; more sources than that are joined by shuffling
         plan = F.broadcast(plan)
     found = sized.join(plan, sized.source.eqNullSafe(plan["__source"]) & (sized["__block"] == plan["__of"]))
-    return found.select(*[sized[c] for c in own], sized["__size"].alias("size"), "source_size", "target", "shards")
+    return found.select(*own, *["__" + name for name in _ADDED])
 
 
 def mixed_documents(df: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, in random order inside its shard."""
-    taken = mix_sources(df, **options).select(*df.columns, F.posexplode("shards").alias("__copy", "__shard"))
+    taken = _with_plan(df, **options).select(*df.columns, F.posexplode("__shards").alias("__copy", "__shard"))
     order = F.xxhash64("doc_id", "__copy")
     return taken.repartition("__shard", F.pmod(order, F.lit(64))).sortWithinPartitions("__shard", order).select(*df.columns)
 

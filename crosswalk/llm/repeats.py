@@ -179,8 +179,11 @@ def repeated_windows(df: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.struct("at", "marks")).alias("marked")))
 
 
-def drop_repeats(df: DataFrame) -> DataFrame:
-    """Add ``kept`` (the words outside repeated windows), ``n_words`` and ``n_removed``."""
+def drop_repeats(df: DataFrame, prefix: str = "") -> DataFrame:
+    """Add ``kept`` (the words outside repeated windows), ``n_words`` and ``n_removed``.
+
+    Their names begin with ``prefix``, which keeps them apart from columns of ``df``; columns of the same name are replaced.
+    """
     def keep(texts: pa.Array, marked: pa.Array) -> pa.Array:
         out = []
         for text, passages_of in zip(texts.to_pylist(), marked.to_pylist()):
@@ -194,10 +197,12 @@ def drop_repeats(df: DataFrame) -> DataFrame:
             out.append({"kept": b" ".join(w for w, g in zip(words, gone) if not g).decode() if passages_of else b" ".join(words).decode(),
                         "n_words": len(words), "n_removed": int(gone.sum())})
         return pa.array(out, pa.struct([("kept", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
+    names = {field: prefix + field for field in ("kept", "n_words", "n_removed")}
     marked = repeated_windows(df).withColumnRenamed("doc_id", "__of")
     result = F.arrow_udf(keep, "kept string, n_words long, n_removed long")("text", "__marked")
     return (df.join(marked.withColumnRenamed("marked", "__marked"), F.col("doc_id") == F.col("__of"), "left")
-            .withColumn("__result", result).select(*df.columns, "__result.*"))
+            .withColumn("__result", result).select(*[c for c in df.columns if c not in names.values()],
+                                                   *[F.col("__result")[field].alias(name) for field, name in names.items()]))
 
 
 def run_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -205,6 +205,29 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_main_text_leaves_inline_adverts_out():
+    page = ("<article><p>Some <span class='advert'>Buy <span>this</span> <b>now</b></span>text, <em class=promo>cheap</em>whole."
+            "<p><span class=ad>Never closed<p>Next <span class='additional'>one</span>.</article>")
+    assert main_text.main_text(page) == "Some text, whole. Next one."
+
+
+def test_main_text_of_a_deeply_nested_page():
+    page = "<div>" * 60_000 + "<p>Deep, deep down.</p>" * 3
+    assert main_text.main_text(page) == " ".join(["Deep, deep down."] * 3)
+
+
+def test_added_columns_do_not_clash_with_given_ones(spark, docs):
+    names = ["size", "source_size", "target", "shards", "kept", "n_words", "n_removed"]
+    more = docs.withColumns({name: F.lit("given") for name in names})
+    assert mixing.mix_sources(more).where("size > 0 and size(shards) > 0").count() > 0
+    mixed = mixing.mixed_documents(more)
+    assert mixed.columns == more.columns and mixed.where("target = 'given' and size = 'given'").count() == mixed.count() > 0
+    plain, cut = (repeats.drop_repeats(df).select("doc_id", "n_removed") for df in (docs, more))
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, cut.collect()))
+    kept = corpus_pipeline.cut_repeats(spark, more.withColumn("n_chars", F.lit(0).cast("long")), "")
+    assert kept.where("kept = 'given'").count() == kept.count() > 0
+
+
 def test_main_text_keeps_all_sections_and_the_lead():
     long, short = "<p>" + "Many words, with commas, stand here. " * 12 + "</p>", "<p>A short section.</p>"
     links = "<div><p><a href=x>" + "Another, page, to read " * 9 + "</a></p></div>"
