@@ -31,8 +31,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that other documents share; those left without a word go."""
-    kept = repeats.drop_repeats(docs).where("n_removed < n_words or n_words = 0")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    kept = repeats.drop_repeats(docs, "__").where("__n_removed < __n_words or __n_words = 0")
+    text = F.when(F.col("__n_removed") > 0, F.col("__kept")).otherwise(F.col("text"))
     return (kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .select(*docs.columns))
 
