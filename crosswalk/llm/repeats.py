@@ -3,12 +3,15 @@
 Every window of ``WINDOW`` words belongs to the shard of its anchor, the
 smallest hash among its ``ANCHOR``-word runs, so equal windows meet in one shard
 whatever document they come from.  Neighbouring windows with one anchor travel
-together as a passage; equal passages are counted before they are shuffled.
-Only where different passages share an anchor, or one repeats itself, are their words gathered: each
+together as a passage; passages whose anchor occurs once cannot repeat and go
+first, equal ones are counted before they are shuffled.  Only where different
+passages share an anchor, or one repeats itself, are their words gathered: each
 shard indexes them with an FM-index over a wavelet matrix, streams them through
-backward search and marks the windows that occur more than once.
+backward search and marks the windows that occur more than once.  Windows of an
+anchor with very many passages are dealt once more, by their smallest runs.
 
-NULL texts have no words.  A text shorter than a window loses nothing.
+NULL texts have no words.  A text shorter than a window loses nothing.  Texts
+with a NULL id are not compared and lose nothing.
 Repeated rows are copies of each other and lose all windows.
 """
 
@@ -20,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswalk.llm.words import mix, runs_inside, text_slices, window_hashes, word_hashes, word_spans
-from crosswalk.operators.graph import cut_lineage
+from crosswalk.llm.tables import written
 
 WINDOW = 35
 ANCHOR = 5
 MOST_WINDOWS = 31
 INDEX_WORDS = 200_000
+CROWD = 2_000  # passages of one anchor, beyond which its windows are dealt once more
+DEAL_RUNS = 4  # smallest runs that decide where such a window goes
 BORDER = 0  # stands between passages, so that no match runs from one into the next
 
 
@@ -118,41 +123,54 @@ def passages(df: DataFrame) -> DataFrame:
     return df.mapInArrow(rows, "doc_id long, at long, n long, anchor long, content long, echoes boolean")
 
 
+def _deals(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of windows with the same smallest runs starts in a passage, and a hash of those runs."""
+    runs = np.lib.stride_tricks.sliding_window_view(window_hashes(words, ANCHOR), WINDOW - ANCHOR + 1)
+    lowest = np.sort(runs, axis=1)[:, :DEAL_RUNS]
+    deal = window_hashes(lowest.ravel(), DEAL_RUNS)[::DEAL_RUNS].view(np.int64)
+    starts = np.flatnonzero(np.append(True, deal[1:] != deal[:-1]))
+    return starts, deal[starts]
+
+
 def _cut_words(batches):
-    """The words of the passages wanted from each text."""
+    """The words of the passages wanted from each text; those of crowded anchors in pieces, ``shift`` windows into the passage."""
     for batch in batches:
         for first, end, offsets, raw in text_slices(batch.column(0)):
             starts, ends, first_word = word_spans(raw, offsets)
-            words = word_hashes(raw, starts, ends).view(np.int64)
-            rows = [w | {"words": words[first_word[i] + w["at"]:][:w["n"] + WINDOW - 1]}
-                    for i, wanted in enumerate(batch.column(1).slice(first, end - first).to_pylist()) for w in wanted]
-            yield pa.RecordBatch.from_arrays([pa.array([r["anchor"] for r in rows], pa.int64()), pa.array([r["content"] for r in rows], pa.int64()),
-                                              pa.array([r["copies"] for r in rows], pa.int64()),
-                                              pa.array([r["words"] for r in rows], pa.list_(pa.int64()))],
-                                             ["anchor", "content", "copies", "words"])
+            words = word_hashes(raw, starts, ends)
+            rows = []
+            for i, wanted in enumerate(batch.column(1).slice(first, end - first).to_pylist()):
+                for w in wanted or ():
+                    own = words[first_word[i] + w["at"]:][:w["n"] + WINDOW - 1]
+                    shifts, deals = _deals(own) if w["crowded"] else ([0], [0])
+                    for shift, stop, deal in zip(shifts, [*shifts[1:], w["n"]], deals):
+                        rows.append((w["anchor"], deal, w["content"], shift, w["copies"], own[shift:stop + WINDOW - 1].view(np.int64)))
+            columns = list(zip(*rows)) or [()] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns[:5]] + [pa.array(columns[5], pa.list_(pa.int64()))],
+                                             ["anchor", "deal", "content", "shift", "copies", "words"])
 
 
 def _search_shard(batches):
-    """Mark the repeated windows of passages that come in order of anchor."""
+    """Mark the repeated windows of passages that come in order of anchor and deal."""
     def marked(rows):
-        sizes = np.array([len(r[3]) + 1 for r in rows])
-        words = np.concatenate([np.append(r[3], BORDER) for r in rows])
-        index = PassageIndex(words, np.repeat([r[2] for r in rows], sizes))
+        sizes = np.array([len(r[5]) + 1 for r in rows])
+        words = np.concatenate([np.append(r[5], BORDER) for r in rows])
+        index = PassageIndex(words, np.repeat([r[4] for r in rows], sizes))
         windows = sizes - WINDOW
         text = np.repeat(np.arange(len(rows)), windows)
         within = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
         many = index.occurrences((np.cumsum(sizes) - sizes)[text] + within, WINDOW) > 1
-        marks = np.bincount(text, many * 2.0**within, len(rows)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
+        marks = np.bincount(text, many * 2.0**within, len(rows)).astype(np.int64) << np.array([r[3] for r in rows])
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.int64()),
                                            pa.array(marks)], ["anchor", "content", "marks"])
     held, size = [], 0
     for batch in batches:
-        for row in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
-            if size >= INDEX_WORDS and row[0] != held[-1][0]:
+        for row in zip(*(batch.column(i).to_pylist() for i in range(5)), batch.column(5)):
+            if size >= INDEX_WORDS and row[:2] != held[-1][:2]:
                 yield marked(held)
                 held, size = [], 0
-            held.append((*row[:3], row[3].values.to_numpy()))
-            size += len(held[-1][3])
+            held.append((*row[:5], row[5].values.to_numpy()))
+            size += len(held[-1][5])
     if held:
         yield marked(held)
 
@@ -160,18 +178,23 @@ def _search_shard(batches):
 def repeated_windows(df: DataFrame) -> DataFrame:
     """(doc_id, marked): the passages of each text that hold repeated windows, as (at, marks)."""
     docs = df.select("doc_id", "text")
-    found = cut_lineage(passages(docs))
-    kinds = cut_lineage(found.groupBy("anchor", "content").agg(
+    cut = written(passages(docs.where("doc_id is not null")))
+    shared = written(cut.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("echoes").alias("echoes"))
+                     .where("n > 1 or echoes").select("anchor"))
+    found = written(cut.join(shared, "anchor"))
+    kinds = written(found.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "at", "n")).alias("one"),
         F.max("echoes").alias("echoes")))
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("echoes").alias("echoes")).where("kinds > 1 or echoes").select("anchor")
-    mixed = kinds.join(several, "anchor")
-    wanted = mixed.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("anchor", "content", "copies", "one.at", "one.n")).alias("wanted"))
-    words = docs.join(wanted, "doc_id").select("text", "wanted").mapInArrow(
-        _cut_words, "anchor long, content long, copies long, words array<long>")
-    searched = (words.repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(_search_shard, "anchor long, content long, marks long").where("marks != 0"))
+    several = written(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("echoes").alias("echoes"))
+                      .where("kinds > 1 or echoes").select("anchor", (F.col("kinds") > CROWD).alias("crowded")))
+    wanted = kinds.join(several, "anchor").groupBy(F.col("one.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("anchor", "content", "copies", "one.at", "one.n", "crowded")).alias("wanted"))
+    # an outer join, like the one that later takes the marks to the texts, so that both read one shuffle of the texts
+    words = docs.join(wanted, "doc_id", "left").select(F.when(F.col("wanted").isNotNull(), F.col("text")), "wanted").mapInArrow(
+        _cut_words, "anchor long, deal long, content long, shift long, copies long, words array<long>")
+    searched = (words.repartition("anchor", "deal").sortWithinPartitions("anchor", "deal")
+                .mapInArrow(_search_shard, "anchor long, content long, marks long").where("marks != 0")
+                .groupBy("anchor", "content").agg(F.bit_or("marks").alias("marks")))
     plain = (kinds.where("copies > 1").join(several, "anchor", "left_anti")
              .select("anchor", "content", F.expr("shiftleft(1L, int(one.n)) - 1").alias("marks")))
     marks = searched.unionByName(plain)

@@ -86,12 +86,19 @@ def test_signatures_estimate_weighted_overlap():
     assert abs((both[0] == both[1]).mean() - less.sum() / count.sum()) < 0.15
 
 
-def test_repeated_windows_match_counts(docs, texts):
+@pytest.mark.parametrize("crowd", [0, 2000])
+def test_repeated_windows_match_counts(spark, texts, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    stock, shared = prose(20), prose(40)
+    texts = texts + [f"{prose(30)} {stock} {prose(30)}" for _ in range(40)] + [f"{prose(9)} {shared} {stock} {prose(9)}" for _ in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(None, texts[5])], "doc_id long, text string")
     words = [(t or "").encode().split() for t in texts]
     seen = Counter(tuple(w[i:i + 35]) for w in words for i in range(len(w) - 34))
-    for row in repeats.drop_repeats(docs).collect():
-        w = words[row.doc_id]
-        gone = {j for i in range(len(w) - 34) if seen[tuple(w[i:i + 35])] > 1 for j in range(i, i + 35)}
+    rows = repeats.drop_repeats(docs).collect()
+    assert len(rows) == len(texts) + 1
+    for row in rows:
+        w = words[5 if row.doc_id is None else row.doc_id]
+        gone = {j for i in range(len(w) - 34) if row.doc_id is not None and seen[tuple(w[i:i + 35])] > 1 for j in range(i, i + 35)}
         assert (row.n_words, row.n_removed) == (len(w), len(gone))
         assert row.kept.encode() == b" ".join(x for j, x in enumerate(w) if j not in gone)
 
