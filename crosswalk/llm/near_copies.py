@@ -10,9 +10,10 @@ time and only up to the time by which all registers are met.
 Signatures are banded, each bucket's members are compared with leaders drawn
 anew in every round, and a pair counts only if the bags themselves overlap by
 ``SIMILAR``.  Rounds go on while they join classes, so members of one class cost
-comparisons in proportion to their number.  In buckets that still hold several
-classes then, every pair across classes is compared, unless the bags' sizes
-alone rule it out.
+comparisons in proportion to their number.  A round only lets each class take the
+smallest name within a few links; what that leaves apart is joined once, after
+the last round.  In buckets that still hold several classes then, every pair
+across classes is compared, unless the bags' sizes alone rule it out.
 
 Texts of the same words are copies, also those without words (NULL among
 them); texts below five words are one shingle.  NULL ids take no part.
@@ -27,8 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosswalk.llm.tables import written
 from crosswalk.llm.words import mix, runs_inside, text_slices, window_hashes, word_hashes, word_spans
-from crosswalk.operators.graph import connected_components, cut_lineage
+from crosswalk.operators.graph import connected_components
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -140,26 +142,52 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     linked = links.select(F.col("low").alias("u"), F.col("high").alias("v")).distinct()
     joined = connected_components(linked, linked.select(F.col("u").alias("node"))).select(
         F.col("node").alias("component"), F.col("component").alias("into"))
-    return cut_lineage(classes.join(joined, "component", "left").select("node", F.coalesce("into", "component").alias("component")))
+    return _renamed(classes, joined)
+
+
+def _renamed(classes: DataFrame, names: DataFrame) -> DataFrame:
+    return written(classes.join(names, "component", "left").select("node", F.coalesce("into", "component").alias("component")))
+
+
+def _drawn_together(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes after each took the smallest name within two links, and the name that this one took."""
+    ends = links.select("low", "high").distinct()
+    both = written(ends.select(F.col("low").alias("component"), F.col("high").alias("next")).unionByName(
+        ends.select(F.col("high").alias("component"), F.col("low").alias("next"))))
+    near = written(both.groupBy("component").agg(F.least("component", F.min("next")).alias("into")))
+    far = written(both.join(near.select(F.col("component").alias("next"), "into"), "next")
+                  .groupBy("component").agg(F.least("component", F.min("into")).alias("into")))
+    after = far.select(F.col("component").alias("into"), F.col("into").alias("then"))
+    return _renamed(classes, written(far.join(after, "into", "left").select("component", F.coalesce("then", "into").alias("into"))))
+
+
+def _left_apart(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The links whose ends still stand in different classes, between these classes."""
+    low = classes.select(F.col("node").alias("low"), F.col("component").alias("a"))
+    high = classes.select(F.col("node").alias("high"), F.col("component").alias("b"))
+    return written(links.select("low", "high").distinct().join(low, "low").join(high, "high").where("a != b")
+                   .select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct())
 
 
 def _swept(docs: DataFrame, buckets: DataFrame, classes: DataFrame, tested: DataFrame | None) -> DataFrame:
     """Classes after comparing all members of different classes that share a bucket."""
     def members() -> DataFrame:
-        return buckets.join(classes, F.col("doc_id") == F.col("node")).select("bucket", "doc_id", "size", "component")
-    mixed = cut_lineage(members().groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-                        .where("low < high").select("bucket", "n"))
-    buckets = cut_lineage(buckets.join(mixed.select("bucket"), "bucket"))
-    parts = 1 + int(mixed.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0) // (2 * SWEEP_PAIRS)
+        return buckets.join(classes, F.col("doc_id") == F.col("node")).drop("node")
+    kinds = written(members().groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")))
+    # the members of a bucket's largest class are only compared with the others, never with each other
+    mixed = written(kinds.groupBy("bucket").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"))
+                    .where("all > main.n").select("bucket", "all", F.col("main.n").alias("n_main"), F.col("main.component").alias("main")))
+    buckets = written(buckets.join(mixed.select("bucket", "main"), "bucket"))
+    parts = 1 + int(mixed.agg(F.sum(F.expr("(all - n_main) * all"))).first()[0] or 0) // SWEEP_PAIRS
     for part in range(parts):
         one = members()
         two = one.select("bucket", F.col("doc_id").alias("v"), F.col("size").alias("size_v"), F.col("component").alias("of"))
-        pairs = (one.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part).withColumnRenamed("doc_id", "u").join(two, "bucket")
-                 .where("u > v and component != of").where(F.least("size", "size_v") >= SIMILAR * F.greatest("size", "size_v") - 1e-6)
-                 .select("u", "v", F.least("component", "of").alias("low"), F.greatest("component", "of").alias("high")).distinct())
+        pairs = (one.where("component != main").where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part).join(two, "bucket")
+                 .where("component != of").where(F.least("size", "size_v") >= SIMILAR * F.greatest("size", "size_v") - 1e-6)
+                 .select(F.greatest("doc_id", "v").alias("u"), F.least("doc_id", "v").alias("v"), F.least("component", "of").alias("low"), F.greatest("component", "of").alias("high")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["u", "v"], "left_anti")
-        found = cut_lineage(_verified(docs, cut_lineage(pairs)))
+        found = written(_verified(docs, written(pairs)))
         if not found.isEmpty():
             classes = _merged(classes, found)
     return classes
@@ -168,19 +196,19 @@ def _swept(docs: DataFrame, buckets: DataFrame, classes: DataFrame, tested: Data
 def near_copy_classes(df: DataFrame) -> DataFrame:
     """(doc_id, class_id): class_id is the smallest doc_id among the text's near copies."""
     docs = df.where("doc_id is not null").select("doc_id", "text")
-    signed = cut_lineage(sign(docs))
+    signed = written(sign(docs))
     # what is joined to a group of any size is written first, so that Spark can split the group
-    firsts = cut_lineage(signed.groupBy("words_md5").agg(F.min(F.struct("doc_id", "size", "bands")).alias("one")).select("words_md5", "one.*"))
+    firsts = written(signed.groupBy("words_md5").agg(F.min(F.struct("doc_id", "size", "bands")).alias("one")).select("words_md5", "one.*"))
     buckets = firsts.select("doc_id", "size", F.explode("bands").alias("bucket"))
-    shared = cut_lineage(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"))
-    buckets = cut_lineage(buckets.join(shared, "bucket"))
+    shared = written(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"))
+    buckets = written(buckets.join(shared, "bucket"))
     classes = buckets.select(F.col("doc_id").alias("node")).distinct().withColumn("component", F.col("node"))
-    tested = None
+    tested = links = None
     for turn in range(1_000_000):
         members = buckets.join(classes, F.col("doc_id") == F.col("node")).select("bucket", "doc_id", "component")
         drawn = [F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", "bucket", F.lit(turn * LEADERS + i)))
                  for i in range(LEADERS if turn else 1)]
-        leaders = cut_lineage(members.groupBy("bucket").agg(
+        leaders = written(members.groupBy("bucket").agg(
             F.array_distinct(F.array(*drawn)).alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low < high").select("bucket", "leaders"))
         pairs = (members.join(leaders, "bucket").select("doc_id", "component", F.inline("leaders").alias("other", "of"))
@@ -192,17 +220,21 @@ def near_copy_classes(df: DataFrame) -> DataFrame:
         chosen = pairs.select(F.greatest("doc_id", "other").alias("u"), F.least("doc_id", "other").alias("v"), "low", "high").distinct()
         if tested is not None:
             chosen = chosen.join(tested, ["u", "v"], "left_anti")
-        chosen = cut_lineage(chosen)
+        chosen = written(chosen)
         if chosen.isEmpty():
             break
-        found = cut_lineage(_verified(docs, chosen))
+        found = written(_verified(docs, chosen))
         tested = chosen.select("u", "v") if tested is None else tested.unionByName(chosen.select("u", "v"))
         if not found.isEmpty():
-            classes = _merged(classes, found)
+            classes = _drawn_together(classes, found)
+            links = found if links is None else links.unionByName(found)
         elif turn:
             break
+    apart = None if links is None else _left_apart(classes, links)
+    if apart is not None and not apart.isEmpty():
+        classes = _merged(classes, apart)
     classes = _swept(docs, buckets, classes, tested)
-    named = cut_lineage(firsts.join(classes, F.col("doc_id") == F.col("node"), "left")
+    named = written(firsts.join(classes, F.col("doc_id") == F.col("node"), "left")
                         .select("words_md5", F.coalesce("component", "doc_id").alias("class_id")))
     return signed.join(named, "words_md5").select("doc_id", "class_id")
 
