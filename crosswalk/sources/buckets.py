@@ -53,7 +53,8 @@ class BucketedTable:
         run_id = self.store.new_run_id()
         folder = self.store.table_path(self.table, run_id)
         merged = merge(self.read(touched), changes).withColumn(_BUCKET, self.bucket_of())
-        merged.repartition(_BUCKET).write.mode("errorifexists").partitionBy(_BUCKET).parquet(folder)
+        # a large bucket is split over several tasks, each with a file of its own
+        merged.hint("rebalance", F.col(_BUCKET)).write.mode("errorifexists").partitionBy(_BUCKET).parquet(folder)
         layout = StructType([*self.schema.fields, StructField(_BUCKET, IntegerType())])
         filled = self.store.spark.read.schema(layout).parquet(folder).select(_BUCKET).distinct().collect()
         new = {r[0]: f"{folder}/{_BUCKET}={r[0]}" for r in filled}
