@@ -9,8 +9,8 @@ time and only up to the time by which all registers are met.
 
 Signatures are banded, each bucket's members are compared with leaders drawn
 anew in every round, and a pair counts only if the bags themselves overlap by
-``SIMILAR``.  Rounds go on while they join classes, so members of one class cost
-comparisons in proportion to their number.  A round only lets each class take the
+``SIMILAR``.  Rounds go on while enough comparisons find a link, so members of one
+class cost comparisons in proportion to their number.  A round only lets each class take the
 smallest name within a few links; what that leaves apart is joined once, after
 the last round.  In buckets that still hold several classes then, every pair
 across classes is compared, unless the bags' sizes alone rule it out.
@@ -25,6 +25,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,9 @@ SIMILAR = 0.8
 BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
 LEADERS = 4  # of each bucket and round, after the first round
+WORTHWHILE = 0.01  # of a round's comparisons find a link, or the sweep takes over
 SWEEP_PAIRS = 50_000_000  # of bucket members, compared before classes are joined again
+PAIR_BYTES = 1 << 24  # of text whose shingles are held at once
 BROADCAST_PAIRS = 1_000_000  # two ids each, 16 MB
 
 
@@ -115,16 +118,31 @@ def sign(df: DataFrame) -> DataFrame:
     return df.mapInArrow(rows, "doc_id long, words_md5 binary, size long, bands array<long>")
 
 
+def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The sorted distinct shingles of each text and their counts."""
+    bags = []
+    for first, end, offsets, raw in text_slices(texts):
+        text, grams, counts = shingles(raw, offsets)
+        cuts = np.searchsorted(text, np.arange(end - first + 1))
+        bags += [(grams[i:j], counts[i:j]) for i, j in zip(cuts[:-1], cuts[1:])]
+    return bags
+
+
 def bag_overlap(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Weighted Jaccard similarity of two texts' shingle bags."""
-    out = []
-    for x, y in zip(a.to_pylist(), b.to_pylist()):
-        x, y = x.encode(), y.encode()
-        text, gram, count = shingles(np.frombuffer(x + y, np.uint8), np.array([0, len(x), len(x) + len(y)]))
-        cut = np.searchsorted(text, 1)
-        _, i, j = np.intersect1d(gram[:cut], gram[cut:], assume_unique=True, return_indices=True)
-        shared = np.minimum(count[:cut][i], count[cut:][j]).sum()
-        out.append(shared / max(count.sum() - shared, 1))
+    """Weighted Jaccard similarity of two texts' shingle bags; a text in several pairs is cut into shingles once."""
+    a, b, out = a.fill_null(""), b.fill_null(""), []
+    part = np.cumsum(pc.add(pc.binary_length(a), pc.binary_length(b)).to_numpy().astype(np.int64)) // PAIR_BYTES
+    cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(a)).tolist()
+    for first, end in zip(cuts[:-1], cuts[1:]):
+        texts = pa.concat_arrays([a.slice(first, end - first), b.slice(first, end - first)]).dictionary_encode()
+        bags, which = _bags(texts.dictionary), texts.indices.to_numpy()
+        for x, y in zip(which[:end - first], which[end - first:]):
+            (gram, count), (others, counts) = bags[x], bags[y]
+            at = np.searchsorted(others, gram)
+            inside = at < len(others)
+            at, gram, n = at[inside], gram[inside], count[inside]
+            shared = np.minimum(n, counts[at])[others[at] == gram].sum()
+            out.append(shared / max(count.sum() + counts.sum() - shared, 1))
     return pa.array(out, pa.float64())
 
 
@@ -228,7 +246,7 @@ def near_copy_classes(df: DataFrame) -> DataFrame:
         if not found.isEmpty():
             classes = _drawn_together(classes, found)
             links = found if links is None else links.unionByName(found)
-        elif turn:
+        if turn and found.count() < WORTHWHILE * chosen.count():
             break
     apart = None if links is None else _left_apart(classes, links)
     if apart is not None and not apart.isEmpty():

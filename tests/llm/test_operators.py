@@ -72,6 +72,18 @@ def test_near_copies_found_in_a_crowd_just_below_the_threshold(spark, monkeypatc
     assert dict(near_copies.near_copy_classes(df).collect()) == dict(enumerate(parent))
 
 
+def test_overlap_cuts_a_text_of_many_pairs_once(monkeypatch):
+    texts = [prose(90) for _ in range(4)] + ["", "one", "x " * 20]
+    texts += [texts[0] + " " + texts[1], "x " * 30]
+    bags = [Counter(zip(*(t.split()[k:] for k in range(5)))) or Counter(t.split()) for t in texts]
+    pairs, cut = [(i, j) for i in range(9) for j in range(9)], []
+    plain = near_copies.shingles
+    monkeypatch.setattr(near_copies, "shingles", lambda raw, offsets: cut.append(len(offsets) - 1) or plain(raw, offsets))
+    got = near_copies.bag_overlap(*(pa.array([texts[p[side]] for p in pairs]) for side in (0, 1))).to_pylist()
+    assert got == [(bags[i] & bags[j]).total() / max((bags[i] | bags[j]).total(), 1) for i, j in pairs]
+    assert sum(cut) == len(texts)
+
+
 def test_documents_without_an_id_stay(spark):
     df = spark.createDataFrame([(1, "one"), (2, "one"), (None, "one"), (None, "two")], "doc_id long, text string")
     kept = [tuple(row) for row in corpus_pipeline.keep_one_copy(spark, df, "").collect()]
