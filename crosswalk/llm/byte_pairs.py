@@ -1,7 +1,8 @@
 """Byte-level BPE: whole texts to token ids and back, from a rank file.
 
-Each match of the split pattern is encoded separately.  Its bytes are the
-leaves of a segment tree that holds, for every live part, the rank of the pair
+Each match of the split pattern is encoded separately.  Texts are cut into
+these pieces many at a time, and each different piece is looked up or merged
+once.  Its bytes are the leaves of a segment tree that holds, for every live part, the rank of the pair
 it forms with the next part; the root is the leftmost pair of the lowest rank.
 A merge updates only the leaves of the merged part and its live neighbours, so
 a piece of n bytes takes O(n log n) steps however long it is.  Short pieces are
@@ -15,12 +16,11 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +31,51 @@ from crosswalk.llm.words import text_slices
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 MEMORY_PIECES = 400_000
 NO_PAIR = 1 << 62
+LETTER, NUMBER, SPACE, OTHER = range(4)
 
 
 @lru_cache(maxsize=1)
-def split_pattern() -> regex.Pattern:
-    space = WHITE_SPACE
-    return regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{space}\p{{L}}\p{{N}}]+"
-                         rf"|[{space}]+(?![^{space}])|[{space}]+")
+def char_kinds() -> np.ndarray:
+    """Whether each code point is a letter, a number, white space or another character."""
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    for low, high in ((0, 0xD800), (0xE000, 0x110000)):  # without surrogates, which no text holds
+        every = "".join(map(chr, range(low, high)))
+        for kind, chars in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, f"[{WHITE_SPACE}]+")):
+            for run in regex.finditer(chars, every):
+                kinds[low + run.start():low + run.end()] = kind
+    return kinds
+
+
+def piece_starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """First byte of every match of the split pattern in texts that lie one after another.
+
+    The pattern is ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``.
+    Its matches are the runs of one kind of character, but the last space before
+    a run belongs to that run, other last white space stands alone, and a quote
+    that begins a match takes the ending of a contraction with it.
+    """
+    chars = np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)
+    n, at = len(chars), np.flatnonzero((raw & 0xC0) != 0x80)
+    if n == 0:
+        return at
+    kind = char_kinds()[chars]
+    first = np.zeros(n + 1, bool)  # of a text
+    first[np.searchsorted(at, offsets)] = True
+    starts = first[:-1].copy()
+    starts[1:] |= kind[1:] != kind[:-1]
+    after = np.flatnonzero(starts[1:] & ~first[1:-1] & (kind[:-1] == SPACE)) + 1
+    starts[after - 1] = True
+    starts[after] = chars[after - 1] != ord(" ")
+    quote = np.flatnonzero(starts & (chars == ord("'")))
+    quote = quote[~first[quote + 1]]
+    short = np.isin(chars[quote + 1], [ord(c) for c in "stmd"])
+    pair = quote[~short & ~first[np.minimum(quote + 2, n)]]
+    pair = pair[np.isin(chars[pair + 1].astype(np.int64) << 32 | chars[pair + 2], [ord(a) << 32 | ord(b) for a, b in ("re", "ve", "ll")])]
+    for taken, size in ((quote[short], 1), (pair, 2)):
+        starts[taken + 1] = False
+        end = taken + 1 + size
+        starts[end[end < n]] = True
+    return at[starts]
 
 
 class Codec:
@@ -53,26 +91,44 @@ class Codec:
         pairs = sorted((ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items()
                        for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
         self.pairs, self.merged = np.array([*pairs, (NO_PAIR, NO_PAIR)], np.int64).T.copy()
-        self.seen: dict[str, tuple[int, ...]] = {}
+        self.forget()
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text; pieces not met before are merged together."""
+    def forget(self) -> None:
+        self.seen, self.seen_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts that lie one after another, and how many each text has."""
+        starts = piece_starts(raw, offsets)
+        ends = np.append(starts, len(raw)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(raw)]).dictionary_encode()
         if len(self.seen) > MEMORY_PIECES:
-            self.seen.clear()
-        split = [split_pattern().findall(text) for text in texts]
-        by_width: dict[int, list[str]] = {}
-        for piece in set(chain.from_iterable(split)).difference(self.seen):
-            raw = piece.encode()
-            if raw in self.ranks:
-                self.seen[piece] = (self.ranks[raw],)
-            else:
-                by_width.setdefault(1 << (len(raw) - 1).bit_length(), []).append(piece)
-        for width, pieces in by_width.items():
-            # a long piece takes many steps, which pay off for many pieces at once only
-            merge = self.merge_together if width <= 64 else lambda long, _: map(self.merge_alone, long)
-            self.seen.update(zip(pieces, merge([p.encode() for p in pieces], width)))
-        for pieces in split:
-            yield np.fromiter(chain.from_iterable(map(self.seen.__getitem__, pieces)), np.int32)
+            self.forget()
+        place = pc.index_in(pieces.dictionary, self.seen)
+        new = pieces.dictionary.filter(place.is_null())
+        place = place.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.seen) + np.arange(len(new))
+        self.seen = pa.concat_arrays([self.seen, new])
+        self.seen_ids = pa.concat_arrays([self.seen_ids, self.merge(new)])
+        ids = self.seen_ids.take(pa.array(place[pieces.indices.to_numpy()]))
+        ids_before = ids.offsets.to_numpy()[np.searchsorted(starts, offsets)]
+        return ids.flatten().to_numpy(), np.diff(ids_before)
+
+    def merge(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece; those that are no token themselves are merged, many of about one length at a time."""
+        whole = pc.index_in(pieces, self.tokens)
+        size = pc.binary_length(pieces).to_numpy()
+        width = np.where(whole.is_valid(), 0, 1 << np.frexp(size - 1)[1].astype(np.int64))
+        order, merged = [np.zeros(0, np.int64)], [pa.array([], pa.list_(pa.int32()))]
+        for w in np.unique(width):
+            order.append(np.flatnonzero(width == w))
+            some = pieces.take(pa.array(order[-1]))
+            if w == 0:
+                merged.append(pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32), whole.take(pa.array(order[-1]))))
+            elif w <= 64:
+                merged.append(self.merge_together(some.to_pylist(), int(w)))
+            else:  # a long piece takes many steps, which pay off for many pieces at once only
+                merged.append(pa.array(map(self.merge_alone, some.to_pylist()), pa.list_(pa.int32())))
+        return pa.concat_arrays(merged).take(pa.array(np.argsort(np.concatenate(order))))
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each two tokens form, NO_PAIR where they form none."""
@@ -80,7 +136,7 @@ class Codec:
         at = np.searchsorted(self.pairs, key)
         return np.where(self.pairs[at] == key, self.merged[at], NO_PAIR)
 
-    def merge_together(self, pieces: list[bytes], width: int) -> list[tuple[int, ...]]:
+    def merge_together(self, pieces: list[bytes], width: int) -> pa.ListArray:
         """Merge pieces of at most ``width`` bytes, one segment tree a row, all by one merge a step."""
         m = len(pieces)
         size = np.array([len(p) for p in pieces])
@@ -120,9 +176,8 @@ class Codec:
             live[rows, at] = True
             at = after[rows, at]
             rows, at = rows[at < size[rows]], at[at < size[rows]]
-        ids = part[live].tolist()
-        ends = np.cumsum(live.sum(1)).tolist()
-        return [tuple(ids[a:b]) for a, b in zip([0, *ends], ends)]
+        ends = np.append(0, np.cumsum(live.sum(1))).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, part[live].astype(np.int32))
 
     def merge_alone(self, piece: bytes) -> tuple[int, ...]:
         ranks = self.ranks
@@ -200,10 +255,9 @@ def encode_texts(df: DataFrame, ranks, text: str = "text", out: str = "ids") ->
     """Add column ``out``: the token ids of ``text`` as array<int>."""
     def ids_of(texts: pa.Array) -> pa.Array:
         codec = _codec_of(ranks)
-        rows = [ids for first, end, *_ in text_slices(texts)
-                for ids in codec.encode([t or "" for t in texts.slice(first, end - first).to_pylist()])]
-        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows or [np.zeros(0, np.int32)])))
+        parts = [codec.encode(raw, offsets) for _, _, offsets, raw in text_slices(texts)]
+        ids, counts = (np.concatenate([np.zeros(0, np.int32), *some]) for some in zip(*parts)) if parts else np.zeros((2, 0), np.int32)
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids)
     return df.withColumn(out, F.arrow_udf(ids_of, "array<int>")(F.col(text)))
 
 

@@ -127,6 +127,20 @@ def test_token_ids_match_and_round_trip(spark, docs, texts):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_texts_are_cut_into_pieces_together():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+        codec = byte_pairs.Codec({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)})
+    plain = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    draw = random.Random(3)
+    parts = ["'", "'s", "'re", "ll", "v", "e", " ", "\n", "\t", "\u3000", "7", "\u2167", "\xe9", "!", "\x1c", "\u5b57", "\u0301", "\U0001f600"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]  # made up for the test
+    texts += ["", "'", "a" * 300]
+    for _ in range(2):  # the second time every piece is known
+        offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+        ids, counts = codec.encode(np.frombuffer("".join(texts).encode(), np.uint8), offsets)
+        assert [row.tolist() for row in np.split(ids, np.cumsum(counts)[:-1])] == [plain.encode_ordinary(t) for t in texts]
+
+
 def test_toxicity_learns_a_word(spark):
     rows = [(prose(40) + (" Vile! " if i % 3 == 0 else " ") + prose(40), float(i % 3 == 0)) for i in range(900)]
     model = toxicity.train(spark.createDataFrame(rows[:600], "text string, label double"))
