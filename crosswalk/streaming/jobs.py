@@ -83,13 +83,31 @@ def maintain(result: DataFrame, store: SnapshotStore, table: str, keys: list[str
     otherwise it keeps running.  Returns the committed table.
     """
     kept = BucketedTable(store, table, keys, result.schema)
-    _process(result.writeStream.outputMode("update").foreachBatch(upsert_batches(kept)), checkpoint, once)
+    _process(result.sparkSession, result.writeStream.outputMode("update").foreachBatch(upsert_batches(kept)), checkpoint, once)
     return kept.read()
 
 
-def _process(writer, checkpoint: str, once: bool) -> None:
+# Keys and payloads grow with the log: RocksDB keeps them on disk, within a fixed memory per executor.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def _process(spark: SparkSession, writer, checkpoint: str, once: bool) -> None:
+    """Run a stream; a query takes its settings when it starts, so the session's own are put back."""
     writer = writer.option("checkpointLocation", checkpoint)
-    _run((writer.trigger(availableNow=True) if once else writer).start())
+    conf = spark.conf
+    before = {key: conf.get(key, None) for key in STATE_CONF}
+    try:
+        for key, value in STATE_CONF.items():
+            conf.set(key, value)
+        query = (writer.trigger(availableNow=True) if once else writer).start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
+    _run(query)
 
 
 SEEN = {source: f"{source}_seen" for source in SOURCE_COLUMNS}
@@ -145,7 +163,7 @@ def keep_journal_metadata(journal: DataFrame, journal_manual: DataFrame, log: Da
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         table.update(latest_payloads(batch), lambda journals, fetches: settled(_with_newer_records(journals, fetches)))
-    _process(log.writeStream.foreachBatch(fold), checkpoint, once)
+    _process(log.sparkSession, log.writeStream.foreachBatch(fold), checkpoint, once)
     return current_journals(store)
 
 

@@ -58,6 +58,18 @@ def test_latest_payloads_stream_resumes(spark, scratch_dir):
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_stream_state_is_kept_out_of_the_heap(spark, scratch_dir):
+    landing, checkpoint = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "checkpoint")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    own = spark.conf.get(provider)
+    _land(spark, BATCH_1, landing)
+    jobs.maintain(jobs.latest_payloads_stream(jobs.fetch_log_stream(spark, landing)),
+                  SnapshotStore(spark, os.path.join(scratch_dir, "tables")), "latest", ["issn_l", "source"], checkpoint)
+    with open(os.path.join(checkpoint, "offsets", "0"), encoding="utf-8") as settings:
+        assert "RocksDBStateStoreProvider" in settings.read()
+    assert spark.conf.get(provider) == own
+
+
 def test_hourly_counts_stream_counts_copies_once(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     store = SnapshotStore(spark, os.path.join(scratch_dir, "tables"))
