@@ -222,7 +222,8 @@ def drop_repeats(df: DataFrame, prefix: str = "") -> DataFrame:
         return pa.array(out, pa.struct([("kept", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
     names = {field: prefix + field for field in ("kept", "n_words", "n_removed")}
     marked = repeated_windows(df).withColumnRenamed("doc_id", "__of")
-    result = F.arrow_udf(keep, "kept string, n_words long, n_removed long")("text", "__marked")
+    # Spark would compute a deterministic function once more, in workers of its own, for every filter on its columns
+    result = F.arrow_udf(keep, "kept string, n_words long, n_removed long").asNondeterministic()("text", "__marked")
     return (df.join(marked.withColumnRenamed("marked", "__marked"), F.col("doc_id") == F.col("__of"), "left")
             .withColumn("__result", result).select(*[c for c in df.columns if c not in names.values()],
                                                    *[F.col("__result")[field].alias(name) for field, name in names.items()]))

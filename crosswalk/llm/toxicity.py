@@ -26,6 +26,7 @@ BUCKETS = 1 << 20
 _LAYOUT = pa.schema([("place", pa.int64()), ("y", pa.float64()), ("features", pa.list_(pa.int32()))])
 MAX_TRAINING_TEXTS = 20_000
 THRESHOLD = 0.3
+FEATURE_BYTES = 1 << 19  # of text whose features are held at once
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[[b for b in range(128) if not chr(b).isalnum()]] = 32
@@ -34,7 +35,7 @@ _FOLDED[65:91] += 32
 
 def text_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Per slice of texts: (first row, end row, feature of each hit, its text)."""
-    for first, end, offsets, raw in text_slices(column):
+    for first, end, offsets, raw in text_slices(column, FEATURE_BYTES):
         raw = _FOLDED[raw]
         starts, ends, first_word = word_spans(raw, offsets)
         words = word_hashes(raw, starts, ends)

@@ -115,6 +115,13 @@ def test_repeated_windows_match_counts(spark, texts, monkeypatch, crowd):
         assert row.kept.encode() == b" ".join(x for j, x in enumerate(w) if j not in gone)
 
 
+def test_words_are_kept_once_when_their_counts_are_filtered(docs):
+    left = repeats.drop_repeats(docs).where("n_removed < n_words")
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("ArrowEvalPython" in line for line in plan.splitlines()) == 1
+    assert left.count() == 9
+
+
 def test_token_ids_match_and_round_trip(spark, docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as lines:
@@ -141,6 +148,11 @@ def test_texts_are_cut_into_pieces_together():
         assert [row.tolist() for row in np.split(ids, np.cumsum(counts)[:-1])] == [plain.encode_ordinary(t) for t in texts]
 
 
+def test_toxicity_features_are_made_from_half_a_megabyte_at_once():
+    slices = [(first, end) for first, end, _, _ in toxicity.text_features(pa.array(["word " * 60_000] * 3))]
+    assert slices == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_toxicity_learns_a_word(spark):
     rows = [(prose(40) + (" Vile! " if i % 3 == 0 else " ") + prose(40), float(i % 3 == 0)) for i in range(900)]
     model = toxicity.train(spark.createDataFrame(rows[:600], "text string, label double"))
