@@ -90,6 +90,16 @@ def test_documents_without_an_id_stay(spark):
     assert sorted(kept, key=str) == [(1, "one"), (None, "one"), (None, "two")]
 
 
+def test_long_texts_are_signed_one_by_one(monkeypatch):
+    class Batches:
+        def mapInArrow(self, rows, schema):
+            return rows([pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": ["word " * 240_000] * 3})])
+    signed, plain = [], near_copies.signatures
+    monkeypatch.setattr(near_copies, "signatures", lambda *bags: signed.append(bags[-1]) or plain(*bags))
+    assert sum(batch.num_rows for batch in near_copies.sign(Batches())) == 3
+    assert signed == [1, 1, 1]
+
+
 def test_signatures_estimate_weighted_overlap():
     gram = np.arange(1, 401, dtype=np.uint64)
     count = np.array([1 + i % 4 for i in range(400)])
